@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.operators import weblog
+from dumpling.operators import sketches, weblog
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
 from dumpling.session import list_dirs, path_exists
 from dumpling.sources.lines import read_access_log
@@ -166,3 +166,28 @@ def ip_hit_totals_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     for day in days:
         merge_day(spark, hits, day, root)
     return current_totals(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Bounded-memory summaries
+
+
+def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with more than 0.1% of all hits, with estimated hits: ``ip, est_hits``."""
+    ips = client_ips(spark, data_dir)
+    return sketches.frequent_items(ips, "ip").withColumnRenamed("est", "est_hits")
+
+
+def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of arrival: exact hits and an estimate of distinct addresses.
+
+    Returns ``hour, n_hits, n_clients``. Each hour keeps one fixed-size
+    HyperLogLog sketch per task, so a busy hour costs no more memory than a
+    quiet one.
+    """
+    hits = weblog.client_ips_with_time(read_access_log(spark, data_dir))
+    hour = F.timestamp_micros(F.floor(F.unix_micros("received_at") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    return hits.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_hits"),
+        sketches.distinct_estimate("ip").alias("n_clients"),
+    )
