@@ -13,22 +13,32 @@ from pyspark.sql import functions as F
 
 from dumpling.functions.text import client_address, is_blank
 from dumpling.operators.ordering import with_positions
-from dumpling.sources.lines import distinct_hits
 
 
 def hits_with_address(log: DataFrame) -> DataFrame:
-    """Every distinct hit with its address (NULL when the line has none)."""
-    return distinct_hits(log).withColumn("ip", client_address(F.col("line")))
+    """Every distinct hit with all its columns and its address (NULL when the line has none).
+
+    Copies of a hit are identical rows, so ``distinct`` is exact; it hashes
+    whole rows, so use it only where every column is needed.
+    """
+    return log.distinct().withColumn("ip", client_address(F.col("line")))
 
 
 def client_ips(log: DataFrame) -> DataFrame:
-    """One row per hit whose line has an address: ``hit_id, ip``."""
-    return hits_with_address(log).where(F.col("ip").isNotNull()).select("hit_id", "ip")
+    """One row per hit whose line has an address: ``hit_id, ip``.
+
+    The address is extracted before de-duplication, so the shuffle carries
+    only ``(hit_id, ip)`` rather than whole log lines; copies of a hit share
+    their line and hence their address, which keeps this exact.
+    """
+    ip = client_address(F.col("line"))
+    return log.select("hit_id", ip.alias("ip")).where(F.col("ip").isNotNull()).distinct()
 
 
 def client_ips_with_time(log: DataFrame) -> DataFrame:
     """Like :func:`client_ips`, with the arrival time: ``hit_id, ip, received_at``."""
-    return hits_with_address(log).where(F.col("ip").isNotNull()).select("hit_id", "ip", "received_at")
+    ip = client_address(F.col("line"))
+    return log.select("hit_id", ip.alias("ip"), "received_at").where(F.col("ip").isNotNull()).distinct()
 
 
 def quarantine_reason(line: Column) -> Column:
@@ -41,18 +51,12 @@ def quarantined_hits(log: DataFrame) -> DataFrame:
 
     ``reason`` is ``empty`` for a line of only spaces, tabs, CR, LF, vertical
     tabs and form feeds, else ``no_address``. Every hit is either here or in
-    :func:`client_ips`.
+    :func:`client_ips`. Only rows without an address are de-duplicated.
     """
     return (
-        hits_with_address(log)
-        .where(F.col("ip").isNull())
-        .select(
-            "hit_id",
-            "received_at",
-            "server",
-            "line",
-            quarantine_reason(F.col("line")).alias("reason"),
-        )
+        log.where(client_address(F.col("line")).isNull())
+        .distinct()
+        .select("hit_id", "received_at", "server", "line", quarantine_reason(F.col("line")).alias("reason"))
     )
 
 

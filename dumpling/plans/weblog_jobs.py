@@ -70,21 +70,14 @@ def log_line_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str |
     """Hits whose line has no client address, kept in their own table with a reason.
 
     Reports how many hits were kept (they have an address) and how many were
-    quarantined, counted in the same pass that writes the quarantine table.
+    quarantined; the quarantined count is taken while the table is written.
     """
     out = output_folder(spark, output_dir, "log_line_quarantine")
-    hits = weblog.hits_with_address(read_access_log(spark, data_dir))
-    hits, obs = observe_counts(
-        hits,
-        "quarantine",
-        kept=F.count(F.col("ip")),
-        quarantined=F.count(F.when(F.col("ip").isNull(), F.lit(1))),
-    )
-    hits.where(F.col("ip").isNull()).select(
-        "hit_id", "received_at", "server", "line",
-        weblog.quarantine_reason(F.col("line")).alias("reason"),
-    ).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    write_report(spark, f"{out}/report", dict(obs.get))
+    log = read_access_log(spark, data_dir)
+    quarantined, obs = observe_counts(weblog.quarantined_hits(log), "quarantine", quarantined=F.count(F.lit(1)))
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    kept = weblog.client_ips(log).count()
+    write_report(spark, f"{out}/report", {"kept": kept, "quarantined": obs.get.get("quarantined", 0)})
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -58,13 +58,3 @@ def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the access log: one row per delivered hit."""
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
 
-
-def distinct_hits(log: DataFrame) -> DataFrame:
-    """One row per hit: a hit delivered twice arrives as identical rows with one ``hit_id``.
-
-    Copies share every column, so keeping any one of them is exact. The
-    de-duplication shuffles on ``hit_id``, which is uniformly spread even when
-    one client sends a large share of all hits.
-    """
-    return log.dropDuplicates(["hit_id"])
-
