@@ -134,12 +134,12 @@ def link_graph(records: DataFrame, titles: DataFrame) -> DataFrame:
     the link target and ``exists`` whether some title element equals it.
     Links of pages without a title have no source and are left out.
     """
-    pages = records.select("file", "pos", "record", record_title(F.col("record")).alias("src"))
-    links = wiki_links(pages.where(F.col("src").isNotNull())).join(
-        pages.select("file", "pos", "src"), ["file", "pos"]
+    found = F.regexp_extract_all(F.col("record"), F.lit(LINK_PATTERN), 1)
+    links = records.select(record_title(F.col("record")).alias("src"), F.explode(found).alias("raw")).where(
+        F.col("src").isNotNull()
     )
     known = titles.select(F.col("title").alias("dst")).distinct().withColumn("exists", F.lit(True))
-    return links.select("src", F.col("target").alias("dst")).join(known, "dst", "left").select(
+    return links.select("src", fold_whitespace(F.col("raw")).alias("dst")).join(known, "dst", "left").select(
         "src", "dst", F.coalesce(F.col("exists"), F.lit(False)).alias("exists")
     )
 

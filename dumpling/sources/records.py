@@ -168,14 +168,15 @@ def tagged_records(
     """
     spans = tagged_spans(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
     last_byte_chunk = _chunk(F.col("end") - 1, chunk_bytes)
+    spans = spans.withColumn("last_chunk", last_byte_chunk)
     if unterminated == "keep":
-        # Open records run to their file's last chunk; only file and offset are read for it.
+        # An open record runs to its file's last chunk. There is at most one per file, so only
+        # those few rows meet the per-file table (which reads just file and offset).
         file_last = lines.groupBy("file").agg(_chunk(F.max("offset"), chunk_bytes).alias("file_last_chunk"))
-        spans = spans.join(file_last, "file", "left").withColumn(
-            "last_chunk", F.coalesce(last_byte_chunk, F.col("file_last_chunk"))
+        open_spans = spans.where(F.col("end").isNull()).drop("last_chunk").join(file_last, "file").select(
+            "file", "start", "end", F.col("file_last_chunk").alias("last_chunk")
         )
-    else:
-        spans = spans.withColumn("last_chunk", last_byte_chunk)
+        spans = spans.where(F.col("end").isNotNull()).unionByName(open_spans)
 
     rec = F.struct("start", "end", "last_chunk")
     anchors = spans.select(
