@@ -13,6 +13,10 @@ before it in the file is an end marker (or there is none), and the record ends
 at the next end marker. That turns the scan into window functions over the
 markers, which are few compared with the lines.
 
+The markers and the record extents are small (about two rows per record)
+and are checkpointed once, so the lines are read twice in all: once for the
+markers and once for the text.
+
 Nothing here partitions by file alone: one file may hold a large share of all
 lines. Markers and lines are grouped by ``(file, chunk)``, where a chunk is a
 fixed range of byte offsets, and state crosses chunk borders through a small
@@ -27,6 +31,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dumpling.session import work_dir
+
 DEFAULT_CHUNK_BYTES = 32 * 1024 * 1024
 
 
@@ -87,7 +93,11 @@ def tagged_spans(
     """
     if unterminated not in ("keep", "drop"):
         raise ValueError("unterminated must be 'keep' or 'drop'")
+    work_dir(lines.sparkSession)
+    # Markers are about two rows per record; saving them once lets the window and the
+    # per-chunk summary below share one scan of the lines instead of one each.
     ev = marker_events(lines, start, end).withColumn("chunk", _chunk(F.col("pos"), chunk_bytes))
+    ev = ev.checkpoint(eager=True)
     in_chunk = Window.partitionBy("file", "chunk").orderBy("pos")
     ev = ev.select(
         "file",
@@ -123,7 +133,8 @@ def tagged_spans(
     )
     if unterminated == "drop":
         opened = opened.where(F.col("end").isNotNull())
-    return opened
+    # One row per record, read several times by the caller: saved once.
+    return opened.checkpoint(eager=True)
 
 
 def _segments(lines: DataFrame, start: str, end: str, chunk_bytes: int) -> DataFrame:
