@@ -41,9 +41,14 @@ def frequent_items(df: DataFrame, column: str, *, support: float = 0.001, slack:
     )
 
 
-def distinct_estimate(column: str, rsd: float = 0.005):
-    """HyperLogLog++ estimate of distinct values; ``rsd`` 0.005 keeps 3% at several standard errors."""
-    return F.approx_count_distinct(column, rsd).cast("bigint")
+def distinct_estimate(column: str, lg_k: int = 16):
+    """HyperLogLog estimate of distinct values (DataSketches, ``2**lg_k`` buckets).
+
+    With ``lg_k`` 16 the relative standard error is about 0.4%, so an error
+    of 3% lies beyond seven standard errors. Sketches merge across tasks, so
+    memory per group is fixed whatever the cardinality.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("bigint")
 
 
 def quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_000) -> DataFrame:
