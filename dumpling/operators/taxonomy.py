@@ -109,19 +109,34 @@ def taxon_links(records: DataFrame) -> DataFrame:
     return named.select("file", "pos", "title", navigation_links(F.col("record")).alias("links"))
 
 
-def build_graph(page_links: DataFrame, initial_rank: float = 0.1) -> DataFrame:
+def normalized_titles(page_links: DataFrame) -> DataFrame:
+    """Titles written like links: every space and colon turned into ``_``.
+
+    Links are rewritten this way but titles are not, so a multi-word title is
+    never reached by a link; normalising the titles as well joins them up.
+    """
+    return page_links.withColumn("title", F.translate(F.col("title"), " :", "__"))
+
+
+def build_graph(page_links: DataFrame, initial_rank: float = 0.1, *, normalize_titles: bool = False) -> DataFrame:
     """One node per distinct title: ``title, rank, links`` (merged links, sorted by bytes, repeats kept).
 
     A title's merged list is one row by definition, so it must fit in memory;
-    the lists of the pages sharing a title are gathered by one grouping.
+    the lists of the pages sharing a title are gathered by one grouping. With
+    ``normalize_titles`` titles get the same underscores as links.
     """
+    if normalize_titles:
+        page_links = normalized_titles(page_links)
     return page_links.groupBy("title").agg(
         F.array_sort(F.flatten(F.collect_list("links"))).alias("links")
     ).select("title", F.lit(float(initial_rank)).alias("rank"), "links")
 
 
-def build_graph_weighted(page_links: DataFrame, rank_per_line: float = 0.1) -> DataFrame:
+def build_graph_weighted(page_links: DataFrame, rank_per_line: float = 0.1, *,
+                         normalize_titles: bool = False) -> DataFrame:
     """Like :func:`build_graph`, with starting rank ``rank_per_line`` times the title's number of lines."""
+    if normalize_titles:
+        page_links = normalized_titles(page_links)
     return page_links.groupBy("title").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.array_sort(F.flatten(F.collect_list("links"))).alias("links"),

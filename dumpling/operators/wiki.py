@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dumpling.functions.text import LINK_PATTERN, bytes_len, fold_after_prefix, fold_whitespace, strip_whitespace
 from dumpling.operators.counts import keys_in_several_rows
 from dumpling.operators.ordering import with_positions
-from dumpling.sources.records import DEFAULT_CHUNK_BYTES, tagged_records
+from dumpling.sources.records import DEFAULT_CHUNK_BYTES, tagged_records, tagged_values
 
 PAGE_START, PAGE_END = "<page>", "</page>"
 TITLE_START, TITLE_END = "<title>", "</title>"
@@ -52,11 +52,6 @@ def page_size_histogram(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy("n_bytes").agg(F.count(F.lit(1)).alias("n_pages"))
 
 
-def _inner_text(record: Column, start: str, end: str) -> Column:
-    """The text between a record's start and end markers."""
-    return record.substr(F.lit(len(start) + 1), F.length(record) - F.lit(len(start) + len(end)))
-
-
 def title_elements(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
     """Every ``<title>…</title>`` pair of the dump files: ``file, pos, title``.
 
@@ -65,8 +60,8 @@ def title_elements(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES)
     is folded once, with ``^`` meaning the start of the value. A ``<title>``
     left open at the end of a file gives no row.
     """
-    pairs = tagged_records(lines, TITLE_START, TITLE_END, unterminated="drop", chunk_bytes=chunk_bytes)
-    return pairs.select("file", "pos", fold_whitespace(_inner_text(F.col("record"), TITLE_START, TITLE_END)).alias("title"))
+    values = tagged_values(lines, TITLE_START, TITLE_END, unterminated="drop", chunk_bytes=chunk_bytes)
+    return values.select("file", "pos", F.col("value").alias("title"))
 
 
 def page_titles(titles: DataFrame) -> DataFrame:

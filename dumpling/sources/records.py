@@ -31,6 +31,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dumpling.functions.text import fold_whitespace
 from dumpling.session import work_dir
 
 DEFAULT_CHUNK_BYTES = 32 * 1024 * 1024
@@ -249,3 +250,23 @@ def tagged_records(
     return whole.unionByName(stitched).select(
         "file", "pos", "record", F.col("end").isNotNull().alias("closed")
     )
+
+
+def tagged_values(
+    lines: DataFrame,
+    start: str,
+    end: str,
+    *,
+    fold: bool = True,
+    unterminated: str = "drop",
+    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+) -> DataFrame:
+    """The text between the markers of each tagged record: ``file, pos, value``.
+
+    With ``fold`` the value is folded once by the dump reader's whitespace
+    rule, with ``^`` meaning the start of the value.
+    """
+    records = tagged_records(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
+    inner_len = F.length("record") - F.lit(len(start)) - F.when(F.col("closed"), F.lit(len(end))).otherwise(F.lit(0))
+    value = F.col("record").substr(F.lit(len(start) + 1), inner_len)
+    return records.select("file", "pos", (fold_whitespace(value) if fold else value).alias("value"))

@@ -25,6 +25,15 @@ def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", com
     writer.text(path)
 
 
+def sort_by_key(df: DataFrame, key: str, num_files: int = 1) -> DataFrame:
+    """Rows range-partitioned into ``num_files`` parts, each sorted by ``key``.
+
+    Written out, the part files hold consecutive key ranges in name order, so
+    the output is in ascending key order as a whole without a single-task sort.
+    """
+    return df.repartitionByRange(num_files, key).sortWithinPartitions(key)
+
+
 def pair_line(key: Column, value: Column) -> Column:
     """``key TAB value`` as one string column."""
     return F.concat_ws("\t", key.cast("string"), value.cast("string")).alias("value")

@@ -248,3 +248,27 @@ def test_search_state_parsing(spark):
     text_ = "7\ta,b,,a|2147483647|WHITE|\n8\t|Integer.MAX_VALUE|GRAY|x|extra\n9 a|1|GRAY|\n10\t|1|gray|\n"
     got = sorted(tuple(r)[2:] for r in parse_search_state(lines_df(spark, text_)).collect())
     assert got == [("7", ["a", "b", "a"], None, "WHITE", None), ("8", [], None, "GRAY", "x")]
+
+
+def test_normalized_titles_meet_their_links(spark):
+    rows = spark.createDataFrame([("A b", ["C_d"]), ("C d", ["A_b"])], "title string, links array<string>")
+    plain = {r.title for r in taxonomy.build_graph(rows).collect()}
+    joined = {r.title for r in taxonomy.build_graph(rows, normalize_titles=True).collect()}
+    assert plain == {"A b", "C d"} and joined == {"A_b", "C_d"}
+
+
+def test_tagged_values_fold_the_value(spark):
+    from dumpling.sources.records import tagged_values
+
+    lines = lines_df(spark, "<t>  a\n b</t> <t>\tc</t>\n")
+    assert sorted(r.value for r in tagged_values(lines, "<t>", "</t>").collect()) == [" a b", " c"]
+
+
+def test_sort_by_key_writes_ordered_parts(spark, tmp_path):
+    from dumpling.sources.writers import sort_by_key
+
+    df = spark.createDataFrame([(str(i % 97), i) for i in range(500)], "key string, n bigint")
+    out = str(tmp_path / "sorted")
+    sort_by_key(df, "key", num_files=4).write.parquet(out)
+    keys = [r.key for r in sort_by_key(spark.read.parquet(out), "key", 1).collect()]
+    assert keys == sorted(keys)
