@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.session import list_dirs, path_exists, work_dir
+from dumpling.session import list_dirs, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_snapshot_lines
 from dumpling.sources.writers import write_ranked_graph
 
 FORMULAS = ("reference", "standard")
 # A source's link list is cut into salts of this many entries, so a hub's edges spread over many tasks.
 DEFAULT_EDGES_PER_SALT = 65536
+# Edges per partition of the static edge table.
+EDGES_PER_PARTITION = 2_000_000
 
 
 def _coefficient(damping: float, n: int, formula: str) -> float:
@@ -147,7 +149,8 @@ def run_pagerank(
         n = nodes.count()
     coef = _coefficient(damping, n, formula)
     teleport = (1.0 - damping) / n
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_edges = nodes.agg(F.sum(F.size("links"))).first()[0] or 0
+    partitions = partitions_for(n_edges, EDGES_PER_PARTITION)
     edges, salts = _static_edges(nodes, edges_per_salt, partitions)
     titles = nodes.select("title")
     ranks = nodes.select("title", "rank")

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.plans.common import observe_counts
-from dumpling.session import list_dirs, path_exists, work_dir
+from dumpling.session import list_dirs, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_search_state
 from dumpling.sources.writers import write_search_state
 
 STATE_COLUMNS = ["id", "neighbors", "distance", "color", "parent"]
+# State rows per partition between levels.
+ROWS_PER_PARTITION = 2_000_000
 
 
 def color_rank(color: Column) -> Column:
@@ -161,8 +163,9 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     """
     spark = state.sparkSession
     work_dir(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    current = _with_hidden_rows(state).repartition(partitions, "id").checkpoint(eager=True)
+    start = _with_hidden_rows(state).checkpoint(eager=True)
+    partitions = partitions_for(start.count(), ROWS_PER_PARTITION)
+    current = start.repartition(partitions, "id").checkpoint(eager=True)
     gray = current.where(F.col("color") == "GRAY").limit(1).count()
     level = first_level
     done = 0

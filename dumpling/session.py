@@ -40,6 +40,11 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/dumpling-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def partitions_for(rows: int, rows_per_partition: int) -> int:
+    """Number of partitions that keeps about ``rows_per_partition`` rows in each."""
+    return max(1, -(-int(rows) // int(rows_per_partition)))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
