@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dumpling.session import work_dir
+from dumpling.session import materialize, work_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -22,7 +22,7 @@ def with_positions(df: DataFrame, *order: Column | str, pos_col: str = "pos") ->
     """
     work_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

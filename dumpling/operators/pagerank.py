@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.session import list_dirs, partitions_for, path_exists, work_dir
+from dumpling.session import list_dirs, materialize, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_snapshot_lines
 from dumpling.sources.writers import write_ranked_graph
 
@@ -113,7 +113,7 @@ def _static_edges(nodes: DataFrame, edges_per_salt: int, partitions: int) -> tup
         (F.lit(1.0) / F.size("links")).alias("inv_degree"),
     )
     edges = exploded.select("src", (F.col("i") / F.lit(edges_per_salt)).cast("int").alias("salt"), "dst", "inv_degree")
-    edges = edges.repartition(partitions, "src", "salt").checkpoint(eager=True)
+    edges = materialize(edges.repartition(partitions, "src", "salt"))
     salts = nodes.where(F.size("links") > 0).select(
         F.col("title").alias("src"),
         F.ceil(F.size("links") / F.lit(edges_per_salt)).cast("int").alias("n_salts"),
@@ -144,7 +144,7 @@ def run_pagerank(
     spark = graph.sparkSession
     work_dir(spark)
     nodes = graph.where(F.col("links").isNotNull()).select("title", "rank", "links")
-    nodes = nodes.repartition("title").checkpoint(eager=True)
+    nodes = materialize(nodes.repartition("title"))
     if n is None:
         n = nodes.count()
     coef = _coefficient(damping, n, formula)

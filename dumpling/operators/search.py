@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.plans.common import observe_counts
-from dumpling.session import list_dirs, partitions_for, path_exists, work_dir
+from dumpling.session import list_dirs, materialize, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_search_state
 from dumpling.sources.writers import write_search_state
 
@@ -163,14 +163,14 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     """
     spark = state.sparkSession
     work_dir(spark)
-    start = _with_hidden_rows(state).checkpoint(eager=True)
+    start = materialize(_with_hidden_rows(state))
     partitions = partitions_for(start.count(), ROWS_PER_PARTITION)
-    current = start.repartition(partitions, "id").checkpoint(eager=True)
+    current = materialize(start.repartition(partitions, "id"))
     gray = current.where(F.col("color") == "GRAY").limit(1).count()
     level = first_level
     done = 0
     while gray > 0 and (max_levels is None or done < max_levels):
-        current = _level(current).checkpoint(eager=True)
+        current = materialize(_level(current))
         visible, obs = observe_counts(
             current.where("present").select(*STATE_COLUMNS),
             f"search-level-{level}",

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -34,6 +35,21 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, save it to the checkpoint directory and cut its lineage.
+
+    A reliable checkpoint survives the loss of executors. Spark writes the
+    checkpoint in a second pass over the data, so the rows are persisted for
+    that pass and released afterwards; the result reads the checkpoint files
+    and keeps the partitioning and order ``df`` had.
+    """
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder path under the work folder that no earlier run has used."""
     base = work_dir(spark).rstrip("/")

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpling.functions.text import fold_whitespace
-from dumpling.session import work_dir
+from dumpling.session import materialize, work_dir
 
 DEFAULT_CHUNK_BYTES = 32 * 1024 * 1024
 
@@ -98,7 +98,7 @@ def tagged_spans(
     # Markers are about two rows per record; saving them once lets the window and the
     # per-chunk summary below share one scan of the lines instead of one each.
     ev = marker_events(lines, start, end).withColumn("chunk", _chunk(F.col("pos"), chunk_bytes))
-    ev = ev.checkpoint(eager=True)
+    ev = materialize(ev)
     in_chunk = Window.partitionBy("file", "chunk").orderBy("pos")
     ev = ev.select(
         "file",
@@ -135,7 +135,7 @@ def tagged_spans(
     if unterminated == "drop":
         opened = opened.where(F.col("end").isNotNull())
     # One row per record, read several times by the caller: saved once.
-    return opened.checkpoint(eager=True)
+    return materialize(opened)
 
 
 def _segments(lines: DataFrame, start: str, end: str, chunk_bytes: int) -> DataFrame:

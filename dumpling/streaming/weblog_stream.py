@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dumpling.functions.text import client_address
-from dumpling.session import list_dirs, path_exists, work_dir
+from dumpling.session import list_dirs, materialize, path_exists, work_dir
 from dumpling.sources.lines import ACCESS_LOG_SCHEMA
 
 DEDUP_DELAY = "1 hour"
@@ -163,7 +163,7 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
             counts = open_counts.unionByName(counts).groupBy("window_start", "ip").agg(F.sum("hits").alias("hits"))
         batch_max = rows.agg(F.max("rt_us")).first()[0]
         seen = max([t for t in (carried_us, batch_max) if t is not None], default=None)
-        counts = counts.checkpoint(eager=True)
+        counts = materialize(counts)
         if seen is None:
             closes = F.lit(False)
         else:
