@@ -52,10 +52,11 @@ def _line_text() -> Column:
 
 
 def marker_events(lines: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per occurrence of either marker: ``file, pos, is_start``.
+    """One row per occurrence of either marker: ``file, pos, is_start, line_end``.
 
-    ``pos`` is the byte offset of the marker's first byte in its file. Only
-    lines that contain a marker reach the positional work.
+    ``pos`` is the byte offset of the marker's first byte in its file and
+    ``line_end`` the offset just past its line's LF. Only lines that contain a
+    marker reach the positional work.
     """
     pattern = _alternation(start, end)
     has_marker = F.col("line").contains(start) | F.col("line").contains(end)
@@ -66,6 +67,7 @@ def marker_events(lines: DataFrame, start: str, end: str) -> DataFrame:
         F.split(text, pattern, -1).alias("_pieces"),
         F.regexp_extract_all(text, F.lit(pattern), 0).alias("_marks"),
         F.lit(start).alias("_start"),
+        "line",
     )
     # Position of marker i: the bytes of the pieces before it and of the markers before it.
     positions = F.expr(
@@ -73,7 +75,8 @@ def marker_events(lines: DataFrame, start: str, end: str) -> DataFrame:
         "'pos', offset"
         " + aggregate(slice(_pieces, 1, i + 1), 0L, (a, p) -> a + octet_length(p))"
         " + aggregate(slice(_marks, 1, i), 0L, (a, x) -> a + octet_length(x)),"
-        "'is_start', m = _start))"
+        "'is_start', m = _start,"
+        "'line_end', offset + octet_length(line) + 1))"
     )
     return found.select("file", F.inline(positions))
 
@@ -86,10 +89,12 @@ def tagged_spans(
     unterminated: str = "keep",
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
 ) -> DataFrame:
-    """Byte extents of the records: ``file, start, end``.
+    """Byte extents of the records: ``file, start, end, start_line_end``.
 
     ``end`` is the exclusive byte end of the end marker, or NULL for a record
-    whose end marker never comes (it then runs to the end of its file). With
+    whose end marker never comes (it then runs to the end of its file);
+    ``start_line_end`` is where the line of the start marker ends, so a record
+    lies on one line when ``end <= start_line_end``. With
     ``unterminated="drop"`` such records are left out.
     """
     if unterminated not in ("keep", "drop"):
@@ -105,6 +110,7 @@ def tagged_spans(
         "chunk",
         "pos",
         "is_start",
+        "line_end",
         F.lag("is_start").over(in_chunk).alias("prev_is_start"),
         F.min(F.when(~F.col("is_start"), F.col("pos")))
         .over(in_chunk.rowsBetween(1, Window.unboundedFollowing))
@@ -130,6 +136,7 @@ def tagged_spans(
             "file",
             F.col("pos").alias("start"),
             (F.coalesce(F.col("next_end"), F.col("carried_end")) + F.lit(len(end.encode("utf-8")))).alias("end"),
+            F.col("line_end").alias("start_line_end"),
         )
     )
     if unterminated == "drop":
@@ -171,12 +178,18 @@ def tagged_records(
     *,
     unterminated: str = "keep",
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    sparse: bool = False,
 ) -> DataFrame:
     """The records with their exact text: ``file, pos, record, closed``.
 
     ``pos`` is the byte offset of the record's first byte, ``record`` its text
     with both markers, CR and LF, and ``closed`` false for a record that runs
     to the end of its file. With ``unterminated="drop"`` those are left out.
+
+    ``sparse`` suits records that cover few lines of the files, such as title
+    elements: only the lines holding a marker, and the lines in chunks that a
+    record spanning several lines covers, take part in the text assembly,
+    instead of every line. The rows are the same either way.
     """
     spans = tagged_spans(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
     last_byte_chunk = _chunk(F.col("end") - 1, chunk_bytes)
@@ -186,7 +199,7 @@ def tagged_records(
         # those few rows meet the per-file table (which reads just file and offset).
         file_last = lines.groupBy("file").agg(_chunk(F.max("offset"), chunk_bytes).alias("file_last_chunk"))
         open_spans = spans.where(F.col("end").isNull()).drop("last_chunk").join(file_last, "file").select(
-            "file", "start", "end", F.col("file_last_chunk").alias("last_chunk")
+            "file", "start", "end", "start_line_end", F.col("file_last_chunk").alias("last_chunk")
         )
         spans = spans.where(F.col("end").isNotNull()).unionByName(open_spans)
 
@@ -204,7 +217,18 @@ def tagged_records(
         "rec",
         F.lit(None).cast("string").alias("text"),
     )
-    segs = _segments(lines, start, end, chunk_bytes).select(
+    text_lines = lines
+    if sparse:
+        has_marker = F.col("line").contains(start) | F.col("line").contains(end)
+        several_lines = spans.where(F.col("end").isNull() | (F.col("end") > F.col("start_line_end")))
+        covered = several_lines.select(
+            "file", F.explode(F.sequence(_chunk(F.col("start"), chunk_bytes), F.col("last_chunk"))).alias("_chunk")
+        ).distinct()
+        inside = lines.where(~has_marker).withColumn("_chunk", _chunk(F.col("offset"), chunk_bytes)).join(
+            covered, ["file", "_chunk"], "left_semi"
+        ).drop("_chunk")
+        text_lines = lines.where(has_marker).unionByName(inside)
+    segs = _segments(text_lines, start, end, chunk_bytes).select(
         "file",
         "chunk",
         "pos",
@@ -260,13 +284,14 @@ def tagged_values(
     fold: bool = True,
     unterminated: str = "drop",
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    sparse: bool = True,
 ) -> DataFrame:
     """The text between the markers of each tagged record: ``file, pos, value``.
 
     With ``fold`` the value is folded once by the dump reader's whitespace
     rule, with ``^`` meaning the start of the value.
     """
-    records = tagged_records(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
+    records = tagged_records(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes, sparse=sparse)
     inner_len = F.length("record") - F.lit(len(start)) - F.when(F.col("closed"), F.lit(len(end))).otherwise(F.lit(0))
     value = F.col("record").substr(F.lit(len(start) + 1), inner_len)
     return records.select("file", "pos", (fold_whitespace(value) if fold else value).alias("value"))

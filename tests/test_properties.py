@@ -194,3 +194,13 @@ def test_record_scan_plan_has_no_python_or_product(spark, sf_small):
 def test_scan_prunes_columns(spark, sf_small):
     plan = weblog_jobs.client_ips(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan and "server" not in plan
+
+
+def test_sparse_title_scan_equals_dense(spark, sf_small):
+    lines = read_lines(spark, sf_small, "wiki_dump")
+    for chunk in (4096, 32 * 1024 * 1024):
+        dense = sorted(tuple(r) for r in tagged_records(lines, "<title>", "</title>", unterminated="drop",
+                                                        chunk_bytes=chunk).collect())
+        sparse = sorted(tuple(r) for r in tagged_records(lines, "<title>", "</title>", unterminated="drop",
+                                                         chunk_bytes=chunk, sparse=True).collect())
+        assert sparse == dense and dense

@@ -272,3 +272,17 @@ def test_sort_by_key_writes_ordered_parts(spark, tmp_path):
     sort_by_key(df, "key", num_files=4).write.parquet(out)
     keys = [r.key for r in sort_by_key(spark.read.parquet(out), "key", 1).collect()]
     assert keys == sorted(keys)
+
+
+def test_sparse_assembly_gives_the_same_records(spark):
+    from dumpling.sources.records import tagged_records
+
+    text_ = "<t>a</t> x <t>b\nc\nd</t>\nplain\n<t>e</t><t>open\nrest\n"
+    lines = lines_df(spark, text_)
+    for keep in ("keep", "drop"):
+        for chunk in (3, 8, 1000):
+            dense = sorted(tuple(r) for r in tagged_records(lines, "<t>", "</t>", unterminated=keep,
+                                                            chunk_bytes=chunk).collect())
+            sparse = sorted(tuple(r) for r in tagged_records(lines, "<t>", "</t>", unterminated=keep,
+                                                             chunk_bytes=chunk, sparse=True).collect())
+            assert sparse == dense
