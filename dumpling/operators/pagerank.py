@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.session import list_dirs, materialize, partitions_for, path_exists, work_dir
+from dumpling.session import fresh_path, list_dirs, materialize, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_snapshot_lines
 from dumpling.sources.writers import write_ranked_graph
 
@@ -92,16 +92,26 @@ def snapshot_path(run_dir: str, round_no: int) -> str:
     return f"{run_dir}/snapshots/round-{round_no:04d}"
 
 
+def complete_snapshot(spark: SparkSession, run_dir: str, round_no: int) -> str:
+    """The complete snapshot folder of a round (a retried round may sit in a sibling folder)."""
+    for name in list_dirs(spark, f"{run_dir}/snapshots"):
+        if name.startswith(f"round-{round_no:04d}") and path_exists(spark, f"{run_dir}/snapshots/{name}/_SUCCESS"):
+            return f"{run_dir}/snapshots/{name}"
+    raise ValueError(f"round {round_no} has no complete snapshot under {run_dir}")
+
+
 def latest_snapshot(spark: SparkSession, run_dir: str) -> int:
     """Number of the latest complete snapshot under ``run_dir`` (0 when there is none).
 
     A snapshot is complete when its folder holds Spark's ``_SUCCESS`` marker,
     which the write commits last, so a round that failed half-way is ignored.
     """
-    best = 0
+    best, where = 0, None
     for name in list_dirs(spark, f"{run_dir}/snapshots"):
         if name.startswith("round-") and path_exists(spark, f"{run_dir}/snapshots/{name}/_SUCCESS"):
-            best = max(best, int(name.split("-", 1)[1]))
+            number = int(name.split("-")[1])
+            if number > best:
+                best, where = number, f"{run_dir}/snapshots/{name}"
     return best
 
 
@@ -172,12 +182,12 @@ def run_pagerank(
             .alias("rank"),
             F.col("title").isNotNull().alias("is_node"),
         )
-        round_path = f"{run_dir}/ranks/round-{r:04d}"
-        scored.write.mode("overwrite").parquet(round_path)
+        round_path = fresh_path(spark, f"{run_dir}/ranks/round-{r:04d}")
+        scored.write.mode("errorifexists").parquet(round_path)
         scored = spark.read.parquet(round_path)
         result = scored.join(nodes.select("title", "links"), "title", "left").select("title", "rank", "links")
         if snapshots == "adjacency":
-            write_ranked_graph(result, snapshot_path(run_dir, r), mode="overwrite")
+            write_ranked_graph(result, fresh_path(spark, snapshot_path(run_dir, r)))
         ranks = scored.where("is_node").select("title", "rank")
     if result is None:
         raise ValueError("no rounds to run")
@@ -201,7 +211,7 @@ def resume_pagerank(
     last = latest_snapshot(spark, run_dir)
     if last == 0:
         raise ValueError(f"no complete snapshot under {run_dir}")
-    text = spark.read.text(snapshot_path(run_dir, last)).select(
+    text = spark.read.text(complete_snapshot(spark, run_dir, last)).select(
         F.input_file_name().alias("file"), F.lit(0).cast("long").alias("offset"), F.col("value").alias("line")
     )
     graph = parse_snapshot_lines(text)

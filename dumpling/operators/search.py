@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.plans.common import observe_counts
-from dumpling.session import list_dirs, materialize, partitions_for, path_exists, work_dir
+from dumpling.session import fresh_path, list_dirs, materialize, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_search_state
 from dumpling.sources.writers import write_search_state
 
@@ -147,10 +147,18 @@ def latest_level(spark: SparkSession, run_dir: str) -> int:
     best = -1
     for name in list_dirs(spark, f"{run_dir}/levels"):
         if name.startswith("level-") and path_exists(spark, f"{run_dir}/levels/{name}/_SUCCESS"):
-            best = max(best, int(name.split("-", 1)[1]))
+            best = max(best, int(name.split("-")[1]))
     return best
 
 
+def complete_level(spark: SparkSession, run_dir: str, level: int) -> str:
+    """The complete state folder of a level (a retried level may sit in a sibling folder)."""
+    for name in list_dirs(spark, f"{run_dir}/levels"):
+        if name.startswith(f"level-{level:04d}") and path_exists(spark, f"{run_dir}/levels/{name}/_SUCCESS"):
+            return f"{run_dir}/levels/{name}"
+    raise ValueError(f"level {level} has no complete state under {run_dir}")
+
+
 def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_levels: int | None = None) -> DataFrame:
     """Repeat levels from a merged state until no row is GRAY.
 
@@ -176,7 +184,7 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
             f"search-level-{level}",
             gray=F.count(F.when(F.col("color") == "GRAY", F.lit(1))),
         )
-        write_search_state(visible, level_path(run_dir, level), mode="overwrite")
+        write_search_state(visible, fresh_path(spark, level_path(run_dir, level)))
         gray = obs.get.get("gray", 0)
         level += 1
         done += 1
@@ -196,5 +204,5 @@ def resume_search(spark: SparkSession, run_dir: str) -> DataFrame:
     last = latest_level(spark, run_dir)
     if last < 0:
         raise ValueError(f"no complete level under {run_dir}")
-    state = merge_search_state(read_state_text(spark, level_path(run_dir, last)))
+    state = merge_search_state(read_state_text(spark, complete_level(spark, run_dir, last)))
     return run_search(state, run_dir, first_level=last + 1)

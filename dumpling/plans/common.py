@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.session import new_output_dir
+from dumpling.session import fresh_path, new_output_dir
 
 log = logging.getLogger("dumpling")
 
@@ -18,10 +18,15 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_output_dir(spark, job)
 
 
-def save_table(df: DataFrame, path: str, *, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the written table, so later steps read it once."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (or an unused sibling) and return the written table.
+
+    Later steps read the saved rows once instead of recomputing them; nothing
+    that already exists is replaced.
+    """
+    target = fresh_path(df.sparkSession, path)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
 
 
 def observe_counts(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -40,8 +45,8 @@ def write_report(spark: SparkSession, path: str, metrics: dict) -> dict:
     clean = {k: (v if isinstance(v, (int, float, str, bool)) or v is None else str(v)) for k, v in metrics.items()}
     log.info("%s %s", path, json.dumps(clean, sort_keys=True))
     spark.createDataFrame([(json.dumps(clean, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+        "errorifexists"
+    ).text(fresh_path(spark, path))
     return clean
 
 

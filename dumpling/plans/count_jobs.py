@@ -49,7 +49,7 @@ def merge_counts(spark: SparkSession, data_dir: str, *, folders: list[str] | Non
     out = output_folder(spark, output_dir, "merge_counts")
     folders = [LINK_COUNTS] if folders is None else folders
     merged = ops.merge_counts(ops.in_folders(_parsed(spark, data_dir), folders))
-    return save_table(merged, f"{out}/totals", mode="overwrite")
+    return save_table(merged, f"{out}/totals")
 
 
 def title_inlinks_from_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

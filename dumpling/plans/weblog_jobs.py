@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dumpling.operators import sketches, weblog
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
-from dumpling.session import list_dirs, path_exists
+from dumpling.session import fresh_path, list_dirs, path_exists
 from dumpling.sources.lines import read_access_log
 from dumpling.sources.writers import pair_line, write_lines
 
@@ -85,65 +85,79 @@ def log_line_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str |
 # Running per-address totals, merged one UTC day at a time.
 
 
+TOTALS_SCHEMA = "ip string, hits bigint, first_seen timestamp, last_seen timestamp"
+
+
 def _utc_day(ts_col):
     """UTC calendar day of a timestamp as a date, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
+COMMIT_SCHEMA = "day string, version int, changed boolean, totals string, ids string"
+
+
+def _commits(spark: SparkSession, root: str) -> list[dict]:
+    """Committed merges in version order, read from their commit records."""
+    found = []
     for name in list_dirs(spark, f"{root}/commits"):
-        if name.startswith("v") and path_exists(spark, f"{root}/commits/{name}/_SUCCESS"):
-            versions.append(int(name[1:]))
-    return sorted(versions)
+        folder = f"{root}/commits/{name}"
+        if name.startswith("v") and path_exists(spark, f"{folder}/_SUCCESS"):
+            found.extend(r.asDict() for r in spark.read.schema(COMMIT_SCHEMA).json(folder).collect())
+    return sorted(found, key=lambda c: c["version"])
 
 
 def merge_day(spark: SparkSession, hits: DataFrame, day, root: str) -> bool:
     """Merge one UTC day of hits (``hit_id, ip, received_at``) into the totals under ``root``.
 
     A hit id that an earlier merge already counted is skipped, so re-running a
-    day, or a repeat delivered on a later day, changes nothing. Each merge
-    writes a new totals version and the hit ids it counted, and only then a
-    commit marker naming the day; readers use the latest committed version, so
-    a merge that fails half-way leaves no trace. Returns whether anything
-    changed.
+    day, or a repeat delivered on a later day, changes nothing. A merge writes
+    new totals and the hit ids it counted to folders of their own, and only
+    then a commit record naming the day and both folders; readers follow the
+    latest commit, so a merge that fails half-way is ignored. Nothing is
+    overwritten or removed. Returns whether the totals changed.
     """
-    versions = _committed_versions(spark, root)
-    current = versions[-1] if versions else 0
+    commits = _commits(spark, root)
+    current = commits[-1] if commits else None
+    nxt = (current["version"] if current else 0) + 1
     batch = hits.where(_utc_day(F.col("received_at")) == F.lit(day))
-    if current:
-        seen = spark.read.parquet(f"{root}/merged_ids").where(F.col("version") <= current).select("hit_id")
-        batch = batch.join(seen, "hit_id", "left_anti")
-    batch = save_table(batch.select("hit_id", "ip", "received_at"), f"{root}/staging/v{current + 1}")
+    id_paths = [c["ids"] for c in commits if c["ids"]]
+    if id_paths:
+        batch = batch.join(spark.read.parquet(*id_paths).select("hit_id"), "hit_id", "left_anti")
+    batch = save_table(batch.select("hit_id", "ip", "received_at"), f"{root}/staging/v{nxt}")
     changed = not batch.isEmpty()
-    nxt = current + 1
+    ids_path = None
     if changed:
         totals = weblog.day_totals(batch)
         if current:
-            totals = weblog.merge_totals(spark.read.parquet(f"{root}/totals/v{current}"), totals)
-        totals.write.mode("overwrite").parquet(f"{root}/totals/v{nxt}")
-        batch.select("hit_id").write.mode("overwrite").parquet(f"{root}/merged_ids/version={nxt}")
+            totals = weblog.merge_totals(spark.read.parquet(current["totals"]), totals)
+        totals_path = fresh_path(spark, f"{root}/totals/v{nxt}")
+        totals.write.mode("errorifexists").parquet(totals_path)
+        ids_path = fresh_path(spark, f"{root}/merged_ids/v{nxt}")
+        batch.select("hit_id").write.mode("errorifexists").parquet(ids_path)
     elif current:
-        spark.read.parquet(f"{root}/totals/v{current}").write.mode("overwrite").parquet(f"{root}/totals/v{nxt}")
+        totals_path = current["totals"]
     else:
-        spark.createDataFrame([], "ip string, hits bigint, first_seen timestamp, last_seen timestamp") \
-            .write.mode("overwrite").parquet(f"{root}/totals/v{nxt}")
-    spark.createDataFrame([(str(day), nxt, changed)], "day string, version int, changed boolean") \
-        .coalesce(1).write.mode("overwrite").json(f"{root}/commits/v{nxt}")
+        totals_path = fresh_path(spark, f"{root}/totals/v{nxt}")
+        spark.createDataFrame([], TOTALS_SCHEMA).write.mode("errorifexists").parquet(totals_path)
+    record = [(str(day), nxt, changed, totals_path, ids_path)]
+    spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+        fresh_path(spark, f"{root}/commits/v{nxt:06d}")
+    )
     return changed
 
 
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
     """The merge log: one row per committed merge with its day, version and whether it changed totals."""
-    return spark.read.json(f"{root}/commits/v*", schema="day string, version int, changed boolean")
+    rows = [(c["day"], c["version"], c["changed"]) for c in _commits(spark, root)]
+    return spark.createDataFrame(rows, "day string, version int, changed boolean")
 
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed totals."""
-    versions = _committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], "ip string, hits bigint, first_seen timestamp, last_seen timestamp")
-    return spark.read.parquet(f"{root}/totals/v{versions[-1]}")
+    """The totals of the latest committed merge."""
+    commits = _commits(spark, root)
+    if not commits:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.parquet(commits[-1]["totals"])
 
 
 def ip_hit_totals_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None,

@@ -64,14 +64,15 @@ def page_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_size_histogram(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pages of each exact folded size (``n_bytes, n_pages``).
 
-    Writes ``n_bytes TAB n_pages`` lines in ascending size, replacing an
-    existing output folder, and reports the number of records read.
+    Writes ``n_bytes TAB n_pages`` lines in ascending size as a new output
+    that supersedes an earlier one (never removing it), and reports the
+    number of records read.
     """
     out = output_folder(spark, output_dir, "page_size_histogram")
     records, obs = _counted(_records(spark, data_dir), "page_size_records")
     hist = save_table(wiki.page_size_histogram(wiki.page_sizes(records)), f"{out}/table")
     write_lines(hist.orderBy("n_bytes").select(pair_line(F.col("n_bytes"), F.col("n_pages"))), f"{out}/text",
-                mode="overwrite")
+                mode="new")
     write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
     return hist
 
@@ -82,7 +83,7 @@ def page_titles(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     titles = save_table(wiki.page_titles(_titles(spark, data_dir)), f"{out}/table")
     text, obs = observe_counts(titles.orderBy("title").select(pair_line(F.col("title"), F.col("n"))),
                                "titles_written", titles=F.count(F.lit(1)))
-    write_lines(text, f"{out}/text", mode="overwrite")
+    write_lines(text, f"{out}/text", mode="new")
     write_report(spark, f"{out}/report", {"titles": obs.get.get("titles", 0)})
     return titles
 
@@ -95,14 +96,14 @@ def wiki_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Occurrences per link target (``target, n``).
 
-    Writes ``target TAB n`` lines in ascending target order, replacing an
-    existing output folder, and reports the number of records read.
+    Writes ``target TAB n`` lines in ascending target order as a new output
+    that supersedes an earlier one, and reports the number of records read.
     """
     out = output_folder(spark, output_dir, "link_counts")
     records, obs = _counted(_records(spark, data_dir), "link_records")
     counts = save_table(wiki.link_counts(wiki.wiki_links(records)), f"{out}/table")
     write_lines(counts.orderBy("target").select(pair_line(F.col("target"), F.col("n"))), f"{out}/text",
-                mode="overwrite")
+                mode="new")
     write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
     return counts
 
@@ -113,7 +114,7 @@ def dump_file_check(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     lines = _lines(spark, data_dir)
     report = save_table(wiki.dump_file_check(lines, wiki.dump_records(lines)), f"{out}/report")
     write_lines(report.where(~F.col("complete")).select(F.col("file").alias("value")).orderBy("value"),
-                f"{out}/incomplete", mode="overwrite")
+                f"{out}/incomplete", mode="new")
     return report
 
 
@@ -141,17 +142,17 @@ def inlink_histogram(spark: SparkSession, data_dir: str, *, output_dir: str | No
 def most_linked_titles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """From raw dump lines to the existing titles ranked by in-links: ``pos, n, title``.
 
-    Writes ``n TAB title`` lines in position order, replacing an existing
-    output folder, and reports the records read and rows written.
+    Writes ``n TAB title`` lines in position order as a new output that
+    supersedes an earlier one, and reports the records read and rows written.
     """
     out = output_folder(spark, output_dir, "most_linked_titles")
     lines = _lines(spark, data_dir)
     records, obs = _counted(wiki.dump_records(lines), "most_linked_records")
     inlinks = wiki.title_inlinks(wiki.title_elements(lines), wiki.link_counts(wiki.wiki_links(records)))
-    ranked = save_table(wiki.most_linked_titles(inlinks), f"{out}/table", mode="overwrite")
+    ranked = save_table(wiki.most_linked_titles(inlinks), f"{out}/table")
     text, written = observe_counts(ranked.orderBy("pos").select(pair_line(F.col("n"), F.col("title"))),
                                    "most_linked_rows", rows=F.count(F.lit(1)))
-    write_lines(text, f"{out}/text", mode="overwrite")
+    write_lines(text, f"{out}/text", mode="new")
     write_report(spark, f"{out}/report",
                  {"records": obs.get.get("records", 0), "rows_written": written.get.get("rows", 0)})
     return ranked

@@ -56,6 +56,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/dumpling-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_path(spark: SparkSession, path: str) -> str:
+    """``path`` when nothing is there yet, else an unused sibling ``path-<id>``.
+
+    Jobs write every output to a folder that does not exist yet, so they
+    never remove a folder that an earlier run or the caller left behind.
+    """
+    if not path_exists(spark, path):
+        return path
+    return f"{path}-{uuid.uuid4().hex[:8]}"
+
+
 def partitions_for(rows: int, rows_per_partition: int) -> int:
     """Number of partitions that keeps about ``rows_per_partition`` rows in each."""
     return max(1, -(-int(rows) // int(rows_per_partition)))

@@ -10,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dumpling.session import fresh_path
 
-def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", compression: str | None = None) -> None:
-    """Write a one-column string DataFrame as text lines.
 
-    ``mode="errorifexists"`` fails when the folder exists; ``"overwrite"``
-    replaces it.
+def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", compression: str | None = None) -> str:
+    """Write a one-column string DataFrame as text lines; returns the folder written.
+
+    ``mode="errorifexists"`` fails when the folder exists. ``mode="new"``
+    writes a replacement: to ``path`` when it is free, else to an unused
+    sibling, so an earlier output is superseded without being removed.
     """
     if len(lines.columns) != 1:
         raise ValueError("write_lines takes exactly one string column")
-    writer = lines.write.mode(mode)
+    target = fresh_path(lines.sparkSession, path) if mode == "new" else path
+    writer = lines.write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
-    writer.text(path)
+    writer.text(target)
+    return target
 
 
 def sort_by_key(df: DataFrame, key: str, num_files: int = 1) -> DataFrame:

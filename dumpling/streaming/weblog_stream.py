@@ -5,9 +5,9 @@ in arrival (``received_at``) order, and keep their progress and state under a
 run folder so that a stopped job restarts where it stopped:
 
 * Spark's checkpoint holds the source offsets and the de-duplication state;
-* every micro-batch writes its output under its own ``batch_id`` folder,
-  replacing that folder, so a batch that is replayed after a failure writes
-  the same rows again instead of adding them twice.
+* every micro-batch writes its output under its own ``batch_id`` folder; a
+  batch replayed after a failure finds its completed output and writes
+  nothing, so no row is added twice and nothing is ever overwritten.
 
 A hit delivered twice is one ``hit_id`` with identical rows (same arrival
 time), so de-duplicating on ``(hit_id, received_at)`` under a watermark on
@@ -16,12 +16,14 @@ time), so de-duplicating on ``(hit_id, received_at)`` under a watermark on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dumpling.functions.text import client_address
-from dumpling.session import list_dirs, materialize, path_exists, work_dir
+from dumpling.session import fresh_path, list_dirs, materialize, path_exists, work_dir
 from dumpling.sources.lines import ACCESS_LOG_SCHEMA
 
 DEDUP_DELAY = "1 hour"
@@ -61,7 +63,9 @@ def start_hits_per_ip(spark: SparkSession, landing_dir: str, run_dir: str, *, fi
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{run_dir}/totals/batch_id={batch_id}")
+        if _batch_done(spark, f"{run_dir}/totals", batch_id):
+            return
+        batch.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
 
     stream = counts.writeStream.outputMode("update")
     return _start_update(stream, run_dir, write_batch, available_now)
@@ -89,10 +93,26 @@ def request_time(line: Column) -> Column:
     return F.when(text != "", F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT)))
 
 
+def _attempt_path(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a batch's output.
+
+    Readers see ``batch_id`` (and ``attempt``) as partition columns. A failed
+    attempt leaves only Spark's hidden temporary files, which readers skip,
+    so nothing ever has to be removed.
+    """
+    return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether some attempt at the batch's output completed."""
+    folder = f"{root}/batch_id={batch_id}"
+    return any(path_exists(spark, f"{folder}/{a}/_SUCCESS") for a in list_dirs(spark, folder))
+
+
 def _latest_version(spark: SparkSession, root: str) -> int:
     best = -1
     for name in list_dirs(spark, root):
-        if name.startswith("batch_id=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if name.startswith("batch_id=") and _batch_done(spark, root, int(name.split("=", 1)[1])):
             best = max(best, int(name.split("=", 1)[1]))
     return best
 
@@ -143,7 +163,7 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
     state_root = f"{run_dir}/state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, f"{state_root}/batch_id={batch_id}/_SUCCESS"):
+        if _batch_done(spark, state_root, batch_id):
             return
         last = _latest_version(spark, state_root)
         open_counts = None
@@ -168,8 +188,8 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
             closes = F.lit(False)
         else:
             closes = F.unix_micros("window_start") + F.lit(HOUR_MICROS) <= F.lit(seen - lateness)
-        counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("overwrite").parquet(
-            f"{run_dir}/flagged/batch_id={batch_id}"
+        counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("errorifexists").parquet(
+            _attempt_path(f"{run_dir}/flagged", batch_id)
         )
         kept = counts.where(~closes).select(
             "window_start", "ip", "hits", F.lit(None).cast("long").alias("seen_us")
@@ -177,7 +197,7 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
         marker = spark.createDataFrame(
             [(None, None, None, seen)], "window_start timestamp, ip string, hits bigint, seen_us bigint"
         )
-        kept.unionByName(marker).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        kept.unionByName(marker).write.mode("errorifexists").parquet(_attempt_path(state_root, batch_id))
 
     return _start_update(hits.writeStream, run_dir, process, available_now)
 
@@ -191,12 +211,14 @@ def flush_windows(spark: SparkSession, run_dir: str, *, threshold: int = 100) ->
     prev = spark.read.parquet(f"{state_root}/batch_id={last}")
     prev.where(F.col("window_start").isNotNull() & (F.col("hits") > F.lit(threshold))).select(
         "window_start", "ip", "hits"
-    ).write.mode("overwrite").parquet(f"{run_dir}/flagged_at_end")
+    ).write.mode("errorifexists").parquet(fresh_path(spark, f"{run_dir}/flagged_at_end"))
 
 
 def flagged_windows(spark: SparkSession, run_dir: str) -> DataFrame:
     """All flagged (hour, address) rows written so far: ``window_start, ip, hits``."""
     flagged = spark.read.parquet(f"{run_dir}/flagged").select("window_start", "ip", "hits")
-    if path_exists(spark, f"{run_dir}/flagged_at_end/_SUCCESS"):
-        flagged = flagged.unionByName(spark.read.parquet(f"{run_dir}/flagged_at_end"))
+    for name in list_dirs(spark, run_dir):
+        if name.startswith("flagged_at_end") and path_exists(spark, f"{run_dir}/{name}/_SUCCESS"):
+            flagged = flagged.unionByName(spark.read.parquet(f"{run_dir}/{name}").select("window_start", "ip", "hits"))
+            break
     return flagged
