@@ -59,8 +59,9 @@ FROM (SELECT unnest(regexp_extract_all(text, '(?s)<title>.*?</title>')) AS t FRO
 PAGE_TITLES_SQL = f"SELECT title, 0::BIGINT AS n FROM ({TITLES})"
 
 WIKI_LINKS_SQL = rf"""
-SELECT file, pos, regexp_replace(raw, {FOLD}, ' ', 'g') AS target
-FROM (SELECT file, pos, unnest(regexp_extract_all(record, '(?s)\[\[(.*?)\]\]', 1)) AS raw FROM ({RECORDS}))
+SELECT file, pos, n, regexp_replace(raw, {FOLD}, ' ', 'g') AS target
+FROM (SELECT file, pos, unnest(range(len(found))) AS n, unnest(found) AS raw
+      FROM (SELECT file, pos, regexp_extract_all(record, '(?s)\[\[(.*?)\]\]', 1) AS found FROM ({RECORDS})))
 """
 
 LINK_COUNTS_SQL = f"SELECT target, count(*) AS n FROM ({WIKI_LINKS_SQL}) GROUP BY target"
