@@ -49,7 +49,7 @@ def arriving_hits(spark: SparkSession, landing_dir: str, *, files_per_batch: int
 
 
 def start_hits_per_ip(spark: SparkSession, landing_dir: str, run_dir: str, *, files_per_batch: int = 1,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the running count of hits per address.
 
     The aggregation state lives in Spark's state store; after each batch the
@@ -68,13 +68,28 @@ def start_hits_per_ip(spark: SparkSession, landing_dir: str, run_dir: str, *, fi
         batch.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
 
     stream = counts.writeStream.outputMode("update")
-    return _start_update(stream, run_dir, write_batch, available_now)
+    return _start_update(spark, stream, run_dir, write_batch, available_now, state_partitions)
 
 
-def _start_update(stream, run_dir: str, handler, available_now: bool) -> StreamingQuery:
+def _start_update(spark: SparkSession, stream, run_dir: str, handler, available_now: bool,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query with its checkpoint under ``run_dir``.
+
+    ``state_partitions`` sets how many partitions the query's state (and its
+    shuffles) use. Spark fixes that number when a query first starts and keeps
+    it in the checkpoint, so it is a sizing decision for the stream's whole
+    life; it is applied to the stream's own copy of the session only.
+    """
     writer = stream.foreachBatch(handler).option("checkpointLocation", f"{run_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def current_hits_per_ip(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -144,7 +159,7 @@ def _running_max_before(rows: DataFrame, carried_us: int | None) -> DataFrame:
 
 def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir: str, *, threshold: int = 100,
                                  lateness_hours: int = 2, files_per_batch: int = 1,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the hourly heavy-hitter job.
 
     A row is late, and ignored, when its request time is more than
@@ -163,13 +178,15 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
     state_root = f"{run_dir}/state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, state_root, batch_id):
+        # The batch belongs to the stream's own session, which carries its partition sizing.
+        session = batch.sparkSession
+        if _batch_done(session, state_root, batch_id):
             return
-        last = _latest_version(spark, state_root)
+        last = _latest_version(session, state_root)
         open_counts = None
         carried_us = None
         if last >= 0:
-            prev = spark.read.parquet(f"{state_root}/batch_id={last}")
+            prev = session.read.parquet(f"{state_root}/batch_id={last}")
             carried_us = prev.agg(F.max("seen_us")).first()[0]
             open_counts = prev.where(F.col("window_start").isNotNull()).select("window_start", "ip", "hits")
         rows = batch.where(F.col("ip").isNotNull()).select(
@@ -194,12 +211,12 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
         kept = counts.where(~closes).select(
             "window_start", "ip", "hits", F.lit(None).cast("long").alias("seen_us")
         )
-        marker = spark.createDataFrame(
+        marker = session.createDataFrame(
             [(None, None, None, seen)], "window_start timestamp, ip string, hits bigint, seen_us bigint"
         )
         kept.unionByName(marker).write.mode("errorifexists").parquet(_attempt_path(state_root, batch_id))
 
-    return _start_update(hits.writeStream, run_dir, process, available_now)
+    return _start_update(spark, hits.writeStream, run_dir, process, available_now, state_partitions)
 
 
 def flush_windows(spark: SparkSession, run_dir: str, *, threshold: int = 100) -> None:
