@@ -89,3 +89,40 @@ def test_count_parsing_matches_python(spark, texts):
     got = {r.offset: (r.key, r.n) for r in parse_counts(df).collect()}
     expected = {i: _count(t) for i, t in enumerate(texts) if _count(t) is not None}
     assert got == expected
+
+
+RANKS = st.lists(st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False).map(repr),
+    st.text(alphabet=st.sampled_from(list("0123456789.eE+- \tx")), max_size=8),
+), min_size=1, max_size=150)
+
+
+def _rank(text: str, default: float) -> float:
+    t = _java_trim(text)
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return default
+
+
+@SETTINGS
+@given(RANKS)
+def test_rank_text_matches_python(spark, ranks):
+    from dumpling.sources.graph_text import parse_ranked_graph
+
+    lines = [("g", i, f"T{i}\t{r}: a b") for i, r in enumerate(ranks) if ":" not in r]
+    df = spark.createDataFrame(lines, "file string, offset bigint, line string")
+    got = {r.offset: r.rank for r in parse_ranked_graph(df, default_rank=0.5).collect()}
+    for _, offset, line in lines:
+        rank_text = line.split("\t", 1)[1].split(":", 1)[0]
+        assert got[offset] == _rank(rank_text, 0.5)
+
+
+@SETTINGS
+@given(TEXTS)
+def test_tokens_match_python(spark, texts):
+    from dumpling.operators.text import tokens
+
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, offset bigint, line string")
+    got = sorted((r.offset, r.word) for r in tokens(df).collect())
+    expected = sorted((i, w) for i, t in enumerate(texts) for w in re.findall(r"[^ \t\n\r\f]+", t))
+    assert got == expected
