@@ -286,3 +286,16 @@ def test_sparse_assembly_gives_the_same_records(spark):
             sparse = sorted(tuple(r) for r in tagged_records(lines, "<t>", "</t>", unterminated=keep,
                                                              chunk_bytes=chunk, sparse=True).collect())
             assert sparse == dense
+
+
+def test_dump_file_check(spark):
+    complete = lines_df(spark, "<mediawiki>\n<page><title>A</title></page>\n<page>no title</page>\n </mediawiki> \r\n\n", "a.xml")
+    cut = lines_df(spark, "<mediawiki>\n<page><title>B</title></page>\n<page><title>C</title>\n", "b.xml")
+    empty = lines_df(spark, "<mediawiki>\n</mediawiki>\n", "c.xml")
+    lines = complete.unionByName(cut).unionByName(empty)
+    got = {r.file: tuple(r)[1:] for r in wiki.dump_file_check(lines, wiki.dump_records(lines)).collect()}
+    assert got == {
+        "a.xml": (5, 2, 0, 1, True),
+        "b.xml": (3, 2, 1, 0, False),
+        "c.xml": (2, 0, 0, 0, True),
+    }
