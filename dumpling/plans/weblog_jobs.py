@@ -98,11 +98,15 @@ COMMIT_SCHEMA = "day string, version int, changed boolean, totals string, ids st
 
 def _commits(spark: SparkSession, root: str) -> list[dict]:
     """Committed merges in version order, read from their commit records."""
-    found = []
-    for name in list_dirs(spark, f"{root}/commits"):
-        folder = f"{root}/commits/{name}"
-        if name.startswith("v") and path_exists(spark, f"{folder}/_SUCCESS"):
-            found.extend(r.asDict() for r in spark.read.schema(COMMIT_SCHEMA).json(folder).collect())
+    folders = [
+        f"{root}/commits/{name}"
+        for name in list_dirs(spark, f"{root}/commits")
+        if name.startswith("v") and path_exists(spark, f"{root}/commits/{name}/_SUCCESS")
+    ]
+    if not folders:
+        return []
+    # One row per committed merge, read in a single pass.
+    found = [r.asDict() for r in spark.read.schema(COMMIT_SCHEMA).json(folders).collect()]
     return sorted(found, key=lambda c: c["version"])
 
 
