@@ -7,7 +7,9 @@ scored, so it backs off to the word's share of all words, times :data:`BACKOFF`.
 Word pairs are partitioned by the hash of their first word and meet their counts
 there; those that back off go on to the partition of the second word and meet the word
 counts. Each partition adds up its part of a document's score. The pairs of many texts
-travel together as arrays, which takes far less room than a row for each pair.
+travel together, sorted and packed, which takes far less room than a row for each pair.
+Words are told apart by 48-bit hashes: among ten million different words, two share a
+hash about once in five corpora.
 """
 
 from __future__ import annotations
@@ -28,19 +30,32 @@ BACKOFF = 0.4
 #: Pairs seen less often than this back off.
 LEAST_COUNT = 2
 #: Word pairs in a partition. First words with over a quarter of that are spread by both words.
-PARTITION_PAIRS = 2_000_000
-_SLICE_CHARS = 5_000_000
+PARTITION_PAIRS = 1_500_000
+_SLICE_CHARS = 4_000_000
+_HASH_BYTES = 6
 #: Stands for the word before the first one of a text.
 _START = np.uint64(0)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+
+
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, _HASH_BYTES)
+    wide = np.zeros((len(packed), 8), dtype=np.uint8)
+    wide[:, :_HASH_BYTES] = packed
+    return wide.view("<u8").ravel()
+
+
 def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's predecessor, the word and its text."""
     words = find_words(texts)
-    before = np.concatenate([[_START], words.hashes[:-1]])[: len(words.hashes)]
+    hashes = words.hashes >> np.uint64(64 - 8 * _HASH_BYTES)
+    before = np.concatenate([[_START], hashes[:-1]])[: len(hashes)]
     starts = words.offsets[:-1][np.diff(words.offsets) > 0]
     before[starts] = _START
-    return before, words.hashes, np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    return before, hashes, np.repeat(np.arange(len(texts)), np.diff(words.offsets))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -69,6 +84,14 @@ def _count_of(keys: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.nd
     return np.where(keys[at] == values, counts[at], 0)
 
 
+def _occurrences(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of ``times`` over all entries with its key."""
+    if not len(keys):
+        return times
+    column = np.unique(keys, return_inverse=True)[1]
+    return np.bincount(column, weights=times)[column]
+
+
 def _flat(table: pa.Table, column: str) -> np.ndarray:
     return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
@@ -96,7 +119,7 @@ def _split_pairs(parts: int, hot: np.ndarray, schema: pa.Schema):
                 before, word, text, both = before[kept], word[kept], text[kept], both[kept]
                 spread = _count_of(hot, np.ones(len(hot), np.int64), before) > 0
                 target = np.where(spread, both, mix(before)) % np.uint64(parts)
-                by_part = np.argsort(target.astype(np.uint32), kind="stable")
+                by_part = np.lexsort((before, target))
                 ends = np.searchsorted(target[by_part], np.arange(parts + 1, dtype=np.uint64))
                 silent = np.setdiff1d(np.arange(len(texts)), text)
                 rows, used = [], []
@@ -107,7 +130,7 @@ def _split_pairs(parts: int, hot: np.ndarray, schema: pa.Schema):
                     present, local = np.unique(text[own], return_inverse=True)
                     members = np.concatenate([present, silent]) if p == 0 else present
                     rows.append(
-                        [ids.take(pa.array(members)), before[own].view(np.int64), word[own].view(np.int64), local, times[own]]
+                        [ids.take(pa.array(members)), _pack(before[own]), _pack(word[own]), local, times[own]]
                     )
                     used.append(p)
                 if rows:
@@ -122,15 +145,12 @@ def _score_pairs(parts: int, hot: np.ndarray, hot_counts: np.ndarray, schema: pa
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         own_part = key[0].as_py()
         ids = table.column("ids").combine_chunks().flatten()
-        before, word = (_flat(table, c).view(np.uint64) for c in ("before", "word"))
+        before, word = _unpack(table.column("before")), _unpack(table.column("word"))
         times = _flat(table, "times").astype(np.float64)
         in_row = table.column("ids").combine_chunks().value_lengths().to_numpy()
-        pairs_in_row = table.column("word").combine_chunks().value_lengths().to_numpy()
+        pairs_in_row = table.column("text").combine_chunks().value_lengths().to_numpy()
         text = _flat(table, "text") + np.repeat(np.cumsum(in_row) - in_row, pairs_in_row)
-        _, column = np.unique(mix(mix(before) + word), return_inverse=True)
-        count = np.bincount(column, weights=times)[column] if len(word) else times
-        _, column = np.unique(before, return_inverse=True)
-        begun = np.bincount(column, weights=times)[column] if len(word) else times
+        count, begun = _occurrences(mix(mix(before) + word), times), _occurrences(before, times)
         begun = np.maximum(begun, _count_of(hot, hot_counts, before))
         seen = count >= LEAST_COUNT
         score = np.where(seen, times * np.log10(np.maximum(count, 1) / np.maximum(begun, 1)), 0.0)
@@ -150,7 +170,7 @@ def _score_pairs(parts: int, hot: np.ndarray, hot_counts: np.ndarray, schema: pa
                         ids if mine else ids[:0],
                         totals if mine else totals[:0],
                         n_words if mine else n_words[:0],
-                        word[own].view(np.int64),
+                        _pack(word[own]),
                         ids.take(pa.array(text[own])),
                     ]
                 )
@@ -168,7 +188,7 @@ def _score_words(total_words: int, schema: pa.Schema):
             return schema.empty_table()
         known = counts.column("word").to_numpy().view(np.uint64)
         order = np.argsort(known)
-        words = _flat(table, "words").view(np.uint64)
+        words = _unpack(table.column("words"))
         n = _count_of(known[order], counts.column("n").to_numpy()[order], words)
         ids = pa.concat_arrays([table.column(c).combine_chunks().flatten() for c in ("ids", "word_ids")])
         score = np.concatenate([_flat(table, "totals"), np.log10(BACKOFF * np.maximum(n, 1) / max(total_words, 1))])
@@ -205,15 +225,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     hot = np.array([r["word"] for r in often], dtype=np.int64).view(np.uint64)
     hot_counts = np.array([r["followed"] for r in often], dtype=np.int64)
 
-    pair_type = f"part int, ids array<{name}>, before array<long>, word array<long>, text array<int>, times array<int>"
+    pair_type = f"part int, ids array<{name}>, before binary, word binary, text array<int>, times array<int>"
     pair_schema = pa.schema(
         [("part", pa.int32()), ("ids", pa.list_(arrow))]
-        + [(c, pa.list_(t)) for c, t in (("before", pa.int64()), ("word", pa.int64()), ("text", pa.int32()), ("times", pa.int32()))]
+        + [("before", pa.binary()), ("word", pa.binary()), ("text", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))]
     )
-    rest_type = f"part int, ids array<{name}>, totals array<double>, n_words array<long>, words array<long>, word_ids array<{name}>"
+    rest_type = f"part int, ids array<{name}>, totals array<double>, n_words array<int>, words binary, word_ids array<{name}>"
     rest_schema = pa.schema(
-        [("part", pa.int32()), ("ids", pa.list_(arrow)), ("totals", pa.list_(pa.float64())), ("n_words", pa.list_(pa.int64()))]
-        + [("words", pa.list_(pa.int64())), ("word_ids", pa.list_(arrow))]
+        [("part", pa.int32()), ("ids", pa.list_(arrow)), ("totals", pa.list_(pa.float64())), ("n_words", pa.list_(pa.int32()))]
+        + [("words", pa.binary()), ("word_ids", pa.list_(arrow))]
     )
     out_schema = pa.schema([("doc_id", arrow), ("total", pa.float64()), ("n_words", pa.int64())])
     pairs = docs.mapInArrow(_split_pairs(parts, hot, pair_schema), pair_type)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_500_000
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15 | 5
 
@@ -73,7 +73,7 @@ def _running_sums(codes: np.ndarray) -> np.ndarray:
     values = codes.astype(np.uint64) + np.uint64(1)
     values *= _MIX_1
     values ^= values >> np.uint64(29)
-    values *= _powers(1 << max(22, len(codes).bit_length()))[0][: len(codes)]
+    values *= _powers(1 << max(21, len(codes).bit_length()))[0][: len(codes)]
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     return sums
@@ -81,7 +81,7 @@ def _running_sums(codes: np.ndarray) -> np.ndarray:
 
 def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of spans of characters; equal spans have equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _powers(1 << max(22, (len(sums) - 1).bit_length()))[1][starts])
+    return mix((sums[ends] - sums[starts]) * _powers(1 << max(21, (len(sums) - 1).bit_length()))[1][starts])
 
 
 def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
