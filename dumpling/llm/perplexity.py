@@ -9,7 +9,7 @@ there; those that back off go on to the partition of the second word and meet th
 counts. Each partition adds up its part of a document's score. The pairs of many texts
 travel together, sorted and packed, which takes far less room than a row for each pair.
 Words are told apart by 48-bit hashes: among ten million different words, two share a
-hash about once in five corpora.
+hash about once in five corpora. Partial sums travel in single precision.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -168,7 +169,7 @@ def _score_pairs(parts: int, hot: np.ndarray, hot_counts: np.ndarray, schema: pa
                 rows.append(
                     [
                         ids if mine else ids[:0],
-                        totals if mine else totals[:0],
+                        (totals if mine else totals[:0]).astype(np.float32),
                         n_words if mine else n_words[:0],
                         _pack(word[own]),
                         ids.take(pa.array(text[own])),
@@ -180,8 +181,8 @@ def _score_pairs(parts: int, hot: np.ndarray, hot_counts: np.ndarray, schema: pa
     return run
 
 
-def _score_words(total_words: int, schema: pa.Schema):
-    """Add the scores of words that backed off to the sums of a partition."""
+def _score_words(parts: int, total_words: int, schema: pa.Schema):
+    """Add the scores of words that backed off to the sums of a partition, and send these on by document."""
 
     def run(table: pa.Table, counts: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -193,16 +194,33 @@ def _score_words(total_words: int, schema: pa.Schema):
         ids = pa.concat_arrays([table.column(c).combine_chunks().flatten() for c in ("ids", "word_ids")])
         score = np.concatenate([_flat(table, "totals"), np.log10(BACKOFF * np.maximum(n, 1) / max(total_words, 1))])
         n_words = np.concatenate([_flat(table, "n_words"), np.zeros(len(words), np.int64)])
-        coded = pc.dictionary_encode(ids)
-        place = coded.indices.to_numpy()
-        return pa.Table.from_arrays(
-            [
-                coded.dictionary,
-                pa.array(np.bincount(place, weights=score, minlength=len(coded.dictionary))),
-                pa.array(np.bincount(place, weights=n_words, minlength=len(coded.dictionary)).astype(np.int64)),
-            ],
-            schema=schema,
-        )
+        owners, totals, n_words = _sum_by_id(ids, score, n_words)
+        target = pd.util.hash_array(owners.to_numpy(zero_copy_only=False)) % np.uint64(parts)
+        order = np.argsort(target, kind="stable")
+        ends = np.searchsorted(target[order], np.arange(parts + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(ends)).tolist()
+        groups = [order[ends[p] : ends[p + 1]] for p in used]
+        rows = [[owners.take(pa.array(g)), totals[g].astype(np.float32), n_words[g]] for g in groups]
+        return pa.Table.from_arrays(_packed(rows, used, schema), schema=schema)
+
+    return run
+
+
+def _sum_by_id(ids: pa.Array, totals: np.ndarray, n_words: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct ids and their sums."""
+    coded = pc.dictionary_encode(ids)
+    place, size = coded.indices.to_numpy(), len(coded.dictionary)
+    sums = [np.bincount(place, weights=x, minlength=size) for x in (totals, n_words)]
+    return coded.dictionary, sums[0], sums[1].astype(np.int64)
+
+
+def _add_up(schema: pa.Schema):
+    """Add the parts of each document's score."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table.column("ids").combine_chunks().flatten()
+        sums = _sum_by_id(ids, _flat(table, "totals"), _flat(table, "n_words"))
+        return pa.Table.from_arrays([pa.array(x) for x in sums], schema=schema)
 
     return run
 
@@ -230,20 +248,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
         [("part", pa.int32()), ("ids", pa.list_(arrow))]
         + [("before", pa.binary()), ("word", pa.binary()), ("text", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))]
     )
-    rest_type = f"part int, ids array<{name}>, totals array<double>, n_words array<int>, words binary, word_ids array<{name}>"
+    rest_type = f"part int, ids array<{name}>, totals array<float>, n_words array<int>, words binary, word_ids array<{name}>"
     rest_schema = pa.schema(
-        [("part", pa.int32()), ("ids", pa.list_(arrow)), ("totals", pa.list_(pa.float64())), ("n_words", pa.list_(pa.int32()))]
+        [("part", pa.int32()), ("ids", pa.list_(arrow)), ("totals", pa.list_(pa.float32())), ("n_words", pa.list_(pa.int32()))]
         + [("words", pa.binary()), ("word_ids", pa.list_(arrow))]
     )
-    out_schema = pa.schema([("doc_id", arrow), ("total", pa.float64()), ("n_words", pa.int64())])
+    out_schema = pa.schema([("doc_id", arrow), ("log10_prob", pa.float64()), ("n_words", pa.int64())])
     pairs = docs.mapInArrow(_split_pairs(parts, hot, pair_schema), pair_type)
     rest = pairs.groupBy("part").applyInArrow(_score_pairs(parts, hot, hot_counts, rest_schema), rest_type)
     tables = counts.select("word", "n").mapInArrow(_with_part(parts), "part int, word long, n long")
-    sums = rest.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(
-        _score_words(total, out_schema), f"doc_id {name}, total double, n_words long"
-    )
-    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("log10_prob")).withColumn(
-        "mean_log10", F.when(F.col("n_words") > 0, F.col("log10_prob") / F.col("n_words"))
+    sum_type = f"part int, ids array<{name}>, totals array<float>, n_words array<int>"
+    sum_schema = pa.schema(list(rest_schema)[:4])
+    sums = rest.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(_score_words(parts, total, sum_schema), sum_type)
+    scored = sums.groupBy("part").applyInArrow(_add_up(out_schema), f"doc_id {name}, log10_prob double, n_words long")
+    return scored.select(
+        "doc_id", "n_words", "log10_prob", F.when(F.col("n_words") > 0, F.col("log10_prob") / F.col("n_words")).alias("mean_log10")
     )
 
 
