@@ -2,8 +2,9 @@
 
 The features are densities of a lexicon of abusive words, how close they stand to
 second-person pronouns, and rates of capitals, punctuation and obfuscated words.
-The lexicon is learned from a third of the labelled sample, the trees from the
-second third and the isotonic calibration from the last, so no step sees rows
+The lexicon is learned from the labelled sample. For training, each half of the
+sample gets the features of a lexicon learned from the other half, and a third of
+the rows is kept from the trees for the isotonic calibration, so no step sees rows
 that an earlier one was fitted to.
 """
 
@@ -143,25 +144,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_P
     """
     total = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     sample = saved(labelled_texts(docs, labels, "toxic", per_class), "toxicity-sample")
-    third = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3))
-    lexicon = learn_lexicon(sample.where(third == 0))
-    rows = saved(
-        add_text_columns(
-            sample.where(third > 0),
-            [StructField("features", ArrayType(DoubleType(), containsNull=False))],
-            lambda texts: [features(texts, lexicon).tolist()],
-            keep=["doc_id", "label"],
-        ),
-        "toxicity-features",
-    ).withColumn("features", array_to_vector("features"))
-    sizes = {(r["third"], r["label"]): r["count"] for r in rows.groupBy(third.alias("third"), "label").count().collect()}
+    half, third = (F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(n)) for n in (2, 3))
+    halves = [sample.where(half == h) for h in (0, 1)]
+    field = StructField("features", ArrayType(DoubleType(), containsNull=False))
+    made = []
+    for other, rows in zip(reversed(halves), halves):
+        known = learn_lexicon(other)
+        made.append(add_text_columns(rows, [field], lambda texts, known=known: [features(texts, known).tolist()], ["doc_id", "label"]))
+    rows = saved(made[0].union(made[1]), "toxicity-features").withColumn("features", array_to_vector("features"))
+    rows = rows.withColumn("part", F.when(third == 2, 2).otherwise(1))
+    sizes = {(r["part"], r["label"]): r["count"] for r in rows.groupBy("part", "label").count().collect()}
+    lexicon = learn_lexicon(sample)
     if any(not sizes.get((t, v)) for t in (1, 2) for v in (0, 1)):
         return ToxicityModel(lexicon, None, [], [])
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=15, maxDepth=4, stepSize=0.3, seed=7)
-    trees = trees.fit(rows.where(third == 1).repartition(2).cache())
+    trees = trees.fit(rows.where("part = 1").repartition(2).cache())
     # the sample holds as many toxic as clean texts; weights restore the shares among the labels
     weight = F.when(F.col("label") == 1, total[1] / sizes[2, 1]).otherwise(total[0] / sizes[2, 0])
-    judged = trees.transform(rows.where(third == 2)).select(
+    judged = trees.transform(rows.where("part = 2")).select(
         vector_to_array("probability")[1].alias("raw"), F.col("label").cast("double").alias("label"), weight.alias("w")
     )
     steps = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="w").fit(judged)
