@@ -14,12 +14,20 @@ from dumpling.operators.ordering import with_positions
 
 
 def union_counts(*tables: DataFrame) -> DataFrame:
-    """Bag union of count tables (``key, n``): nothing is merged or removed."""
+    """Bag union of count tables (``key, n``): nothing is merged or removed.
+
+    When some table holds merged totals with their ``n_rows``, the union keeps that
+    column, with 1 for rows that were never merged.
+    """
     if not tables:
         raise ValueError("union_counts needs at least one table")
-    out = tables[0].select("key", "n")
+    columns = ["key", "n"]
+    if any("n_rows" in t.columns for t in tables):
+        tables = tuple(t if "n_rows" in t.columns else t.withColumn("n_rows", F.lit(1).cast("long")) for t in tables)
+        columns.append("n_rows")
+    out = tables[0].select(*columns)
     for t in tables[1:]:
-        out = out.unionByName(t.select("key", "n"))
+        out = out.unionByName(t.select(*columns))
     return out
 
 

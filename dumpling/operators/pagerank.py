@@ -123,7 +123,7 @@ def _static_edges(nodes: DataFrame, edges_per_salt: int, partitions: int) -> tup
         (F.lit(1.0) / F.size("links")).alias("inv_degree"),
     )
     edges = exploded.select("src", (F.col("i") / F.lit(edges_per_salt)).cast("int").alias("salt"), "dst", "inv_degree")
-    edges = materialize(edges.repartition(partitions, "src", "salt"))
+    edges = materialize(edges.repartition(partitions, "src", "salt"), partitioned=True)
     salts = nodes.where(F.size("links") > 0).select(
         F.col("title").alias("src"),
         F.ceil(F.size("links") / F.lit(edges_per_salt)).cast("int").alias("n_salts"),
@@ -153,8 +153,10 @@ def run_pagerank(
     """
     spark = graph.sparkSession
     work_dir(spark)
+    if first_round == 1 and list_dirs(spark, f"{run_dir}/ranks"):
+        raise ValueError(f"{run_dir} holds another run; resume it or give this one its own folder")
     nodes = graph.where(F.col("links").isNotNull()).select("title", "rank", "links")
-    nodes = materialize(nodes.repartition("title"))
+    nodes = materialize(nodes.repartition(partitions_for(nodes.count(), EDGES_PER_PARTITION), "title"), partitioned=True)
     if n is None:
         n = nodes.count()
     coef = _coefficient(damping, n, formula)

@@ -171,6 +171,8 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     """
     spark = state.sparkSession
     work_dir(spark)
+    if first_level == 1 and list_dirs(spark, f"{run_dir}/levels"):
+        raise ValueError(f"{run_dir} holds another run; resume it or give this one its own folder")
     start = materialize(_with_hidden_rows(state))
     partitions = partitions_for(start.count(), ROWS_PER_PARTITION)
     current = materialize(start.repartition(partitions, "id"))

@@ -8,10 +8,10 @@ not validated: ``999``, ``010.0.0.1`` and ``300.1.1.1`` are addresses as written
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dumpling.functions.text import client_address, is_blank
+from dumpling.functions.text import client_address, is_blank, request_time
 from dumpling.operators.ordering import with_positions
 
 
@@ -115,3 +115,19 @@ def merge_totals(totals: DataFrame, batch: DataFrame) -> DataFrame:
         F.least(F.col("t.first_seen"), F.col("b.first_seen")).alias("first_seen"),
         F.greatest(F.col("t.last_seen"), F.col("b.last_seen")).alias("last_seen"),
     )
+
+
+def hourly_status_counts(log: DataFrame) -> DataFrame:
+    """Hits per UTC hour of request time and HTTP status class: ``hour, status_class, hits, share``.
+
+    The status is the first number of three digits after a closing quote. Hits without
+    a request time or a status are left out; ``share`` is the class's part of its hour.
+    """
+    status = F.regexp_extract("line", r'" ([1-5])[0-9]{2}(?: |\z)', 1)
+    hits = (
+        log.select("hit_id", F.date_trunc("hour", request_time(F.col("line"))).alias("hour"), status.alias("digit"))
+        .where("hour is not null and digit <> ''")
+        .distinct()
+    )
+    counts = hits.groupBy("hour", F.concat("digit", F.lit("xx")).alias("status_class")).agg(F.count("*").alias("hits"))
+    return counts.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("hour")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir.rstrip("/") if output_dir else new_output_dir(spark, job)
 
 
+def new_run(out: str) -> str:
+    """A folder for one run of an iterative job, so that a restart never meets another run's state.
+
+    Names sort by the time at which the runs began.
+    """
+    return f"{out}/run-{time.time_ns():020d}"
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (or an unused sibling) and return the written table.
 

@@ -44,11 +44,15 @@ def union_counts(spark: SparkSession, data_dir: str, *, folders: list[str] | Non
 
 
 def merge_counts(spark: SparkSession, data_dir: str, *, folders: list[str] | None = None,
-                 output_dir: str | None = None) -> DataFrame:
-    """One total per key over the chosen folders (``counts/linkcounts`` by default); written as a table."""
+                 totals: DataFrame | None = None, output_dir: str | None = None) -> DataFrame:
+    """One total per key over the chosen folders (``counts/linkcounts`` by default); written as a table.
+
+    ``totals``, an earlier result, is merged in, as if its rows had been read again.
+    """
     out = output_folder(spark, output_dir, "merge_counts")
     folders = [LINK_COUNTS] if folders is None else folders
-    merged = ops.merge_counts(ops.in_folders(_parsed(spark, data_dir), folders))
+    rows = ops.in_folders(_parsed(spark, data_dir), folders)
+    merged = ops.merge_counts(rows if totals is None else ops.union_counts(totals, rows))
     return save_table(merged, f"{out}/totals")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dumpling.operators import pagerank as pr
 from dumpling.operators import search
 from dumpling.operators.ordering import with_positions
-from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
+from dumpling.plans.common import new_run, observe_counts, output_folder, save_table, write_report
 from dumpling.sources.graph_text import parse_ranked_graph, parse_search_state
 from dumpling.sources.lines import read_lines
 from dumpling.sources.writers import pair_line, write_lines, write_search_state
@@ -114,7 +114,7 @@ def search_step(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def shortest_paths(spark: SparkSession, data_dir: str, *, output_dir: str | None = None,
                    max_levels: int | None = None) -> DataFrame:
     """Levels from the merged input state until no row is GRAY; every level's state is written as text."""
-    run_dir = output_folder(spark, output_dir, "shortest_paths")
+    run_dir = new_run(output_folder(spark, output_dir, "shortest_paths"))
     start = search.merge_search_state(_state_rows(spark, data_dir))
     return search.run_search(start, run_dir, max_levels=max_levels)
 
@@ -122,8 +122,8 @@ def shortest_paths(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def shortest_paths_resume(spark: SparkSession, data_dir: str, *, stop_after: int = 2,
                           output_dir: str | None = None) -> DataFrame:
     """A search stopped after ``stop_after`` levels and finished from that level's text alone."""
-    run_dir = output_folder(spark, output_dir, "shortest_paths_resume")
-    shortest_paths(spark, data_dir, output_dir=run_dir, max_levels=stop_after)
+    run_dir = new_run(output_folder(spark, output_dir, "shortest_paths_resume"))
+    search.run_search(search.merge_search_state(_state_rows(spark, data_dir)), run_dir, max_levels=stop_after)
     return search.resume_search(spark, run_dir)
 
 

@@ -202,3 +202,8 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_hits"),
         sketches.distinct_estimate("ip").alias("n_clients"),
     )
+
+
+def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per UTC hour and HTTP status class with the class's share: ``hour, status_class, hits, share``."""
+    return weblog.hourly_status_counts(read_access_log(spark, data_dir))

@@ -33,3 +33,17 @@ SELECT ip, count(*) AS hits, timezone('UTC', min(received_at)) AS first_seen,
        timezone('UTC', max(received_at)) AS last_seen
 FROM ({HITS_WITH_ADDRESS}) WHERE ip IS NOT NULL GROUP BY ip
 """
+
+HOURLY_STATUS_COUNTS_SQL = r"""
+WITH parsed AS (
+  SELECT hit_id,
+         try_strptime(regexp_extract(line, '\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]', 1), '%d/%b/%Y:%H:%M:%S') AS local,
+         regexp_extract(line, '\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} ([+-][0-9]{4})\]', 1) AS zone,
+         regexp_extract(line, '" ([1-5])[0-9]{2}( |$)', 1) AS digit
+  FROM (SELECT DISTINCT hit_id, line FROM access_log)),
+counted AS (
+  SELECT date_trunc('hour', local - to_minutes(CAST(zone[1] || '1' AS INT) * (60 * CAST(zone[2:3] AS INT) + CAST(zone[4:5] AS INT)))) AS hour,
+         digit || 'xx' AS status_class, count(*) AS hits
+  FROM parsed WHERE local IS NOT NULL AND digit <> '' GROUP BY ALL)
+SELECT hour, status_class, hits, hits / sum(hits) OVER (PARTITION BY hour) AS share FROM counted
+"""

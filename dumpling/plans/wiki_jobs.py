@@ -89,8 +89,8 @@ def page_titles(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def wiki_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link occurrence of every page record: ``file, pos, n, target``."""
-    return wiki.wiki_links(_records(spark, data_dir))
+    """Every link occurrence of every page record: ``file, pos, target``."""
+    return wiki.wiki_links(_records(spark, data_dir)).drop("n")
 
 
 def link_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -164,9 +164,10 @@ def red_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.red_links(counts, _titles(spark, data_dir))
 
 
-def wiki_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One edge per link occurrence from the linking page's title: ``src, dst, exists``."""
-    return wiki.link_graph(_records(spark, data_dir), _titles(spark, data_dir))
+def wiki_link_graph(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """One edge per link occurrence from the linking page's title, written as a table: ``src, dst, exists``."""
+    out = output_folder(spark, output_dir, "wiki_link_graph")
+    return save_table(wiki.link_graph(_records(spark, data_dir), _titles(spark, data_dir)), f"{out}/edges")
 
 
 def pagerank_on_wiki_links(spark: SparkSession, data_dir: str, *, rounds: int = 20, damping: float = 0.85,

@@ -35,18 +35,27 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partitioned: bool = False) -> DataFrame:
     """Compute ``df`` once, save it to the checkpoint directory and cut its lineage.
 
     A reliable checkpoint survives the loss of executors. Spark writes the
     checkpoint in a second pass over the data, so the rows are persisted for
     that pass and released afterwards; the result reads the checkpoint files
-    and keeps the partitioning and order ``df`` had.
+    and keeps the order ``df`` had. With ``partitioned`` it also keeps the
+    partitioning, so later joins on its keys do not shuffle it again; adaptive
+    execution, which would forget it, is off while the table is built.
     """
-    work_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
+    spark = df.sparkSession
+    work_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    if partitioned:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cached = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     return saved
 
 

@@ -10,8 +10,9 @@ run folder so that a stopped job restarts where it stopped:
   nothing, so no row is added twice and nothing is ever overwritten.
 
 A hit delivered twice is one ``hit_id`` with identical rows (same arrival
-time), so de-duplicating on ``(hit_id, received_at)`` under a watermark on
-``received_at`` is exact and keeps the state bounded.
+time). Each batch is compared with the hits that earlier batches accepted on
+the arrival days it touches, so a repeat is dropped and a hit that is
+delivered late is still counted, however late it lands.
 """
 
 from __future__ import annotations
@@ -22,26 +23,46 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dumpling.functions.text import client_address
+from dumpling.functions.text import client_address, request_time
 from dumpling.session import fresh_path, list_dirs, materialize, path_exists, work_dir
 from dumpling.sources.lines import ACCESS_LOG_SCHEMA
 
-DEDUP_DELAY = "1 hour"
-# The first [dd/Mon/yyyy:HH:MM:SS ±hhmm] of a line.
-REQUEST_TIME_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
-REQUEST_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 HOUR_MICROS = 3_600_000_000
+ACCEPTED_HIT = "hit_id bigint, received_at timestamp, ip string, rt_us bigint"
 
 
 def arriving_hits(spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1) -> DataFrame:
-    """The access log as a stream of distinct hits with their client address."""
+    """The access log as a stream of delivered hits with their client address; repeats included."""
     raw = (
         spark.readStream.schema(ACCESS_LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    distinct = raw.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["hit_id", "received_at"])
-    return distinct.withColumn("ip", client_address(F.col("line")))
+    return raw.select(
+        "hit_id",
+        "received_at",
+        client_address(F.col("line")).alias("ip"),
+        F.unix_micros(request_time(F.col("line"))).alias("rt_us"),
+    )
+
+
+def first_deliveries(batch: DataFrame, run_dir: str, batch_id: int) -> DataFrame:
+    """The hits of ``batch`` that no earlier batch delivered, saved under ``run_dir/hits``.
+
+    Only accepted hits of the same arrival days are read, and a batch replayed
+    after a failure gets the rows it saved before.
+    """
+    spark, root = batch.sparkSession, f"{run_dir}/hits"
+    schema = f"{ACCEPTED_HIT}, received_day date, batch_id bigint, attempt string"
+    if not _batch_done(spark, root, batch_id):
+        hits = batch.dropDuplicates(["hit_id", "received_at"]).withColumn("received_day", F.to_date("received_at"))
+        if list_dirs(spark, root):
+            days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
+            earlier = spark.read.schema(schema).parquet(root).where(F.col("received_day").isin(days))
+            earlier = earlier.where(F.col("batch_id") < F.lit(batch_id)).select("hit_id", "received_at")
+            hits = hits.join(earlier, ["hit_id", "received_at"], "left_anti")
+        hits.write.mode("errorifexists").partitionBy("received_day").parquet(_attempt_path(root, batch_id))
+    return spark.read.schema(schema).parquet(root).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id", "attempt")
 
 
 # ---------------------------------------------------------------------------
@@ -52,22 +73,18 @@ def start_hits_per_ip(spark: SparkSession, landing_dir: str, run_dir: str, *, fi
                       available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the running count of hits per address.
 
-    The aggregation state lives in Spark's state store; after each batch the
-    updated totals (``ip, hits``) are written to ``run_dir/totals/batch_id=N``.
+    After each batch the hits that it added (``ip, hits``) are written to
+    ``run_dir/totals/batch_id=N``; :func:`current_hits_per_ip` adds them up.
     """
-    counts = (
-        arriving_hits(spark, landing_dir, files_per_batch=files_per_batch)
-        .where(F.col("ip").isNotNull())
-        .groupBy("ip")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(spark, f"{run_dir}/totals", batch_id):
+        if _batch_done(batch.sparkSession, f"{run_dir}/totals", batch_id):
             return
-        batch.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
+        hits = first_deliveries(batch, run_dir, batch_id).where(F.col("ip").isNotNull())
+        added = hits.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+        added.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
 
-    stream = counts.writeStream.outputMode("update")
+    stream = arriving_hits(spark, landing_dir, files_per_batch=files_per_batch).writeStream
     return _start_update(spark, stream, run_dir, write_batch, available_now, state_partitions)
 
 
@@ -95,19 +112,13 @@ def _start_update(spark: SparkSession, stream, run_dir: str, handler, available_
 def current_hits_per_ip(spark: SparkSession, run_dir: str) -> DataFrame:
     """The latest total of every address: ``ip, hits``."""
     log = spark.read.parquet(f"{run_dir}/totals")
-    return log.groupBy("ip").agg(F.max_by("hits", "batch_id").alias("hits"))
+    return log.groupBy("ip").agg(F.sum("hits").alias("hits"))
 
 
 # ---------------------------------------------------------------------------
 # Hourly heavy hitters by request time, ignoring late rows
 
 
-def request_time(line: Column) -> Column:
-    """Request time of a log line in UTC, or NULL when the line has none."""
-    text = F.regexp_extract(line, REQUEST_TIME_PATTERN, 1)
-    return F.when(text != "", F.try_to_timestamp(text, F.lit(REQUEST_TIME_FORMAT)))
-
-
 def _attempt_path(root: str, batch_id: int) -> str:
     """A new folder for one attempt at writing a batch's output.
 
@@ -189,9 +200,8 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
             prev = session.read.parquet(f"{state_root}/batch_id={last}")
             carried_us = prev.agg(F.max("seen_us")).first()[0]
             open_counts = prev.where(F.col("window_start").isNotNull()).select("window_start", "ip", "hits")
-        rows = batch.where(F.col("ip").isNotNull()).select(
-            "ip", "received_at", F.unix_micros(request_time(F.col("line"))).alias("rt_us")
-        ).where(F.col("rt_us").isNotNull())
+        rows = first_deliveries(batch, run_dir, batch_id).where("ip is not null and rt_us is not null")
+        rows = rows.select("ip", "received_at", "rt_us")
         scored = _running_max_before(rows, carried_us)
         on_time = scored.where(F.col("m_us").isNull() | (F.col("rt_us") >= F.col("m_us") - F.lit(lateness)))
         hour = F.timestamp_micros(F.floor(F.col("rt_us") / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
@@ -205,9 +215,10 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
             closes = F.lit(False)
         else:
             closes = F.unix_micros("window_start") + F.lit(HOUR_MICROS) <= F.lit(seen - lateness)
-        counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("errorifexists").parquet(
-            _attempt_path(f"{run_dir}/flagged", batch_id)
-        )
+        if not _batch_done(session, f"{run_dir}/flagged", batch_id):
+            counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("errorifexists").parquet(
+                _attempt_path(f"{run_dir}/flagged", batch_id)
+            )
         kept = counts.where(~closes).select(
             "window_start", "ip", "hits", F.lit(None).cast("long").alias("seen_us")
         )

@@ -98,6 +98,17 @@ def test_hits_per_ip_counts_each_hit_once_across_restarts(spark, tmp_path):
     assert got == dict(expected)
 
 
+def test_hits_that_land_late_are_counted(spark, tmp_path):
+    landing, run_dir = str(tmp_path / "landing"), str(tmp_path / "run")
+    stamp = "02/Mar/2026:00:00:00 +0000"
+    on_time = [(i, BASE + dt.timedelta(hours=9, minutes=i), stamp, "10.0.0.1") for i in range(10)]
+    late = [(100 + i, BASE + dt.timedelta(minutes=i), stamp, "10.0.0.1") for i in range(5)]
+    for i, part in enumerate((on_time, late, late[:2] + on_time[:2])):
+        _deliver(spark, part, landing, f"part-{i}")
+        weblog_stream.start_hits_per_ip(spark, landing, run_dir).awaitTermination()
+    assert [tuple(r) for r in weblog_stream.current_hits_per_ip(spark, run_dir).collect()] == [("10.0.0.1", 15)]
+
+
 def test_request_time_reads_the_offset(spark):
     df = spark.createDataFrame([('1.2.3.4 - - [02/Mar/2026:02:30:00 +0200] "GET /"',)], "line string")
     got = df.select(F.unix_micros(weblog_stream.request_time(F.col("line")))).first()[0]
