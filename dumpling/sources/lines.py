@@ -68,7 +68,7 @@ def load_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     summed within each block and then over the few rows that describe the blocks, so
     they do not depend on how the files were split.
     """
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
