@@ -9,8 +9,9 @@ One level expands the frontier and merges the rows of each node:
   text), the least non-NULL distance, the least non-NULL parent among the rows
   at that distance, and the darkest colour (WHITE < GRAY < BLACK).
 
-:func:`run_search` repeats levels until no row is GRAY. The state stays
-hash-partitioned by id and checkpointed between levels, so a level shuffles
+:func:`run_search` repeats levels until no row is GRAY. Neighbour lists never
+change, so they are stored once; only distance, colour and parent are written
+again at each level. Both tables stay hash-partitioned by id, so a level shuffles
 only the proposals, which are reduced per target in each task first.
 """
 
@@ -83,9 +84,9 @@ def search_step(state: DataFrame) -> DataFrame:
     return merge_search_state(expand_frontier(state))
 
 
-def _proposals(state: DataFrame) -> DataFrame:
+def _proposals(state: DataFrame, lists: DataFrame) -> DataFrame:
     """Per target id: least proposed distance with its least parent, and whether anything was proposed."""
-    raw = state.where(F.col("color") == "GRAY").select(
+    raw = state.where(F.col("color") == "GRAY").join(lists, "id").select(
         F.explode("neighbors").alias("id"),
         (F.col("distance") + 1).alias("pd"),
         F.col("id").alias("pp"),
@@ -96,12 +97,13 @@ def _proposals(state: DataFrame) -> DataFrame:
     )
 
 
-def _level(state: DataFrame) -> DataFrame:
+def _level(state: DataFrame, lists: DataFrame) -> DataFrame:
     """One level on a state with one row per id, including hidden rows for ids only seen as neighbours.
 
-    A left join keeps the state's partitioning by id; only the proposals move.
+    ``lists`` holds the neighbours (``id, neighbors``) of the ids that have any. A left
+    join keeps the state's partitioning by id; only the proposals move.
     """
-    p = _proposals(state)
+    p = _proposals(state, lists)
     s = state.join(p, "id", "left")
     own_d = F.col("distance")
     new_d = F.least(own_d, F.col("best.pd"))
@@ -112,7 +114,6 @@ def _level(state: DataFrame) -> DataFrame:
     new_color = F.when(proposed, F.greatest(own_color, F.lit(1))).otherwise(own_color)
     return s.select(
         "id",
-        "neighbors",
         new_d.alias("distance"),
         color_name(new_color).alias("color"),
         F.least(own_parent, their_parent).alias("parent"),
@@ -138,6 +139,13 @@ def _with_hidden_rows(state: DataFrame) -> DataFrame:
     return state.select(*STATE_COLUMNS, F.lit(True).alias("present")).unionByName(hidden)
 
 
+def _visible(state: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows that the search has reached or was given, with their neighbour lists."""
+    none = F.array().cast("array<string>")
+    rows = state.where("present").join(lists, "id", "left")
+    return rows.withColumn("neighbors", F.coalesce("neighbors", none)).select(*STATE_COLUMNS)
+
+
 def level_path(run_dir: str, level: int) -> str:
     return f"{run_dir}/levels/level-{level:04d}"
 
@@ -163,7 +171,7 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     """Repeat levels from a merged state until no row is GRAY.
 
     ``state`` has one row per id (the merge of the input rows). After each
-    level the state is checkpointed (keeping its partitioning by id) and
+    level the changed columns are checkpointed (keeping their partitioning by id) and the state is
     written as search state text under ``run_dir/levels/level-NNNN``; the
     number of GRAY rows is counted while that text is written and ends the
     loop at zero. ``max_levels`` stops early, as when a run is interrupted.
@@ -175,14 +183,16 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
         raise ValueError(f"{run_dir} holds another run; resume it or give this one its own folder")
     start = materialize(_with_hidden_rows(state))
     partitions = partitions_for(start.count(), ROWS_PER_PARTITION)
-    current = materialize(start.repartition(partitions, "id"))
+    lists = start.where(F.size("neighbors") > 0).select("id", "neighbors")
+    lists = materialize(lists.repartition(partitions, "id"), partitioned=True)
+    current = materialize(start.drop("neighbors").repartition(partitions, "id"), partitioned=True)
     gray = current.where(F.col("color") == "GRAY").limit(1).count()
     level = first_level
     done = 0
     while gray > 0 and (max_levels is None or done < max_levels):
-        current = materialize(_level(current))
+        current = materialize(_level(current, lists), partitioned=True, partitions=partitions)
         visible, obs = observe_counts(
-            current.where("present").select(*STATE_COLUMNS),
+            _visible(current, lists),
             f"search-level-{level}",
             gray=F.count(F.when(F.col("color") == "GRAY", F.lit(1))),
         )
@@ -190,7 +200,7 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
         gray = obs.get.get("gray", 0)
         level += 1
         done += 1
-    return current.where("present").select(*STATE_COLUMNS)
+    return _visible(current, lists)
 
 
 def read_state_text(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,8 @@ its result as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,9 @@ def merge_day(spark: SparkSession, hits: DataFrame, day, root: str) -> bool:
     """Merge one UTC day of hits (``hit_id, ip, received_at``) into the totals under ``root``.
 
     A hit id that an earlier merge already counted is skipped, so re-running a
-    day, or a repeat delivered on a later day, changes nothing. A merge writes
+    day, also with repeats delivered since, changes nothing. All copies of a hit
+    carry the same ``received_at``, so a merge reads the log and the merged ids
+    of its own day only. It writes
     new totals and the hit ids it counted to folders of their own, and only
     then a commit record naming the day and both folders; readers follow the
     latest commit, so a merge that fails half-way is ignored. Nothing is
@@ -123,8 +127,9 @@ def merge_day(spark: SparkSession, hits: DataFrame, day, root: str) -> bool:
     commits = _commits(spark, root)
     current = commits[-1] if commits else None
     nxt = (current["version"] if current else 0) + 1
-    batch = hits.where(_utc_day(F.col("received_at")) == F.lit(day))
-    id_paths = [c["ids"] for c in commits if c["ids"]]
+    start = datetime.combine(date.fromisoformat(str(day)), time.min, UTC)
+    batch = hits.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1))))
+    id_paths = [c["ids"] for c in commits if c["ids"] and c["day"] == str(day)]
     if id_paths:
         batch = batch.join(spark.read.parquet(*id_paths).select("hit_id"), "hit_id", "left_anti")
     batch = save_table(batch.select("hit_id", "ip", "received_at"), f"{root}/staging/v{nxt}")

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,27 +39,42 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
-def materialize(df: DataFrame, partitioned: bool = False) -> DataFrame:
+@contextmanager
+def fixed_partitioning(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Plan without adaptive execution, which forgets how a table is partitioned.
+
+    With ``partitions``, shuffles also use that number, so that they meet the
+    partitioning of stored tables with as many partitions.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def materialize(df: DataFrame, partitioned: bool = False, partitions: int | None = None) -> DataFrame:
     """Compute ``df`` once, save it to the checkpoint directory and cut its lineage.
 
     A reliable checkpoint survives the loss of executors. Spark writes the
     checkpoint in a second pass over the data, so the rows are persisted for
     that pass and released afterwards; the result reads the checkpoint files
     and keeps the order ``df`` had. With ``partitioned`` it also keeps the
-    partitioning, so later joins on its keys do not shuffle it again; adaptive
-    execution, which would forget it, is off while the table is built.
+    partitioning, so later joins on its keys do not shuffle it again;
+    ``partitions`` is then the number of partitions of the tables that ``df`` joins.
     """
     spark = df.sparkSession
     work_dir(spark)
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    if partitioned:
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with fixed_partitioning(spark, partitions) if partitioned else nullcontext():
         cached = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
         saved = cached.checkpoint(eager=True)
         cached.unpersist()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     return saved
 
 
@@ -66,14 +85,25 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def fresh_path(spark: SparkSession, path: str) -> str:
-    """``path`` when nothing is there yet, else an unused sibling ``path-<id>``.
+    """``path`` when nothing is there yet, else an unused sibling ``path-<time>-<id>``.
 
     Jobs write every output to a folder that does not exist yet, so they
     never remove a folder that an earlier run or the caller left behind.
+    :func:`latest_path` finds the output that replaced the others.
     """
     if not path_exists(spark, path):
         return path
-    return f"{path}-{uuid.uuid4().hex[:8]}"
+    return f"{path}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_path(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete output that was written to ``path`` or in its place."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    own = re.compile(re.escape(name) + r"(-[0-9]{20}-[0-9a-f]{8})?")
+    found = [n for n in list_dirs(spark, folder) if own.fullmatch(n) and path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not found:
+        raise ValueError(f"no complete output at {path}")
+    return f"{folder}/{max(found)}"
 
 
 def partitions_for(rows: int, rows_per_partition: int) -> int:

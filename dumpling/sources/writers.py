@@ -18,7 +18,8 @@ def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", com
 
     ``mode="errorifexists"`` fails when the folder exists. ``mode="new"``
     writes a replacement: to ``path`` when it is free, else to an unused
-    sibling, so an earlier output is superseded without being removed.
+    sibling, so an earlier output is superseded without being removed;
+    readers find the newest one with :func:`dumpling.session.latest_path`.
     """
     if len(lines.columns) != 1:
         raise ValueError("write_lines takes exactly one string column")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from dumpling.operators import counts
+from dumpling.operators import counts, search
 from dumpling.operators import pagerank as pr
+from dumpling.plans import wiki_jobs
+from dumpling.plans.common import read_report
+from dumpling.session import fixed_partitioning, latest_path, materialize
 from dumpling.sources.lines import load_text_files
 
 
@@ -50,3 +55,34 @@ def test_rounds_do_not_shuffle_the_links(spark):
     ranks = spark.createDataFrame([("A", 0, 0.1)], "src string, salt int, rank double").repartition(3, "src", "salt")
     plan = edges.hint("merge").join(ranks, ["src", "salt"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_levels_shuffle_only_proposals(spark):
+    state = spark.createDataFrame(
+        [("1", 0, "GRAY", None, True), ("2", None, "WHITE", None, True)],
+        "id string, distance int, color string, parent string, present boolean",
+    )
+    lists = spark.createDataFrame([("1", ["2"])], "id string, neighbors array<string>")
+    state, lists = (materialize(df.repartition(3, "id"), partitioned=True) for df in (state, lists))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with fixed_partitioning(spark, 3):
+            level = search._level(state, lists)
+            plan = level._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1
+            assert {(r.id, r.distance, r.color, r.parent) for r in level.collect()} == {("1", 0, "BLACK", None), ("2", 1, "GRAY", "1")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_second_run_replaces_the_text(spark, sf_small, sf_mid, tmp_path):
+    out = str(tmp_path / "sizes")
+    for folder in (sf_mid, sf_small):
+        sizes = wiki_jobs.page_size_histogram(spark, folder, output_dir=out)
+    parts = sorted(Path(latest_path(spark, f"{out}/text")).glob("part-*"))
+    lines = [line for part in parts for line in part.read_text().splitlines()]
+    assert lines == [f"{r.n_bytes}\t{r.n_pages}" for r in sizes.orderBy("n_bytes").collect()]
+    assert read_report(spark, latest_path(spark, f"{out}/report")) == {"records": sum(r.n_pages for r in sizes.collect())}
+    with pytest.raises(ValueError, match="no complete output"):
+        latest_path(spark, f"{out}/tex")
