@@ -31,6 +31,8 @@ RECALL = 0.999
 MAX_HASHES = 96
 #: Most n-grams and texts in one block of candidates; a task holds two blocks.
 BLOCK_NGRAMS, BLOCK_TEXTS = 1_500_000, 1_500
+#: Tasks over which the members of one large group of candidates are spread.
+GROUP_TASKS = 64
 _COLUMNS_AT_ONCE = 4_096
 
 
@@ -133,8 +135,12 @@ def _verify(similarity: float, n: int):
         sets, ids = [sets[i] for i in use], [ids[i] for i in use]
         copies = table.column("copies").to_numpy()[use].astype(np.float64)
         block, low, high = (table.column(c).to_numpy()[use] for c in ("block", "low", "high"))
+        id_type = table.schema.field("doc_id").type
+        schema = pa.schema(
+            [("set_id", pa.binary()), ("first_id", id_type), ("root", pa.binary()), ("root_first_id", id_type), ("links", pa.int64())]
+        )
         if not use:
-            return pa.table({"set_id": pa.array([], pa.binary()), "root": pa.array([], pa.binary()), "links": pa.array([], pa.int64())})
+            return schema.empty_table()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         pairs = linked(sets, similarity, left, right)
         if low[0] == high[0]:
@@ -149,13 +155,9 @@ def _verify(similarity: float, n: int):
             if pairs.size:
                 root[left] = np.minimum(root[left], np.where(pairs, root[right][None], len(ids)).min(1))
                 root[right] = np.minimum(root[right], np.where(pairs, root[left][:, None], len(ids)).min(0))
-        return pa.table(
-            {
-                "set_id": pa.array(ids, pa.binary()),
-                "root": pa.array([ids[i] for i in root], pa.binary()),
-                "links": pa.array(links.astype(np.int64)),
-            }
-        )
+        first = table.column("doc_id").take(pa.array(use))
+        columns = [ids, first, [ids[i] for i in root], first.take(pa.array(root)), links.astype(np.int64)]
+        return pa.table(columns, schema=schema)
 
     return run
 
@@ -174,6 +176,7 @@ def near_duplicates(
     are their own class. Rows with a null id are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     sketch = saved(_sketch(docs, n, *band_shape(similarity, recall)), "ngram-sketch")
     sets = saved(
         sketch.where("set_id is not null")
@@ -188,29 +191,34 @@ def near_duplicates(
     blocks = groups.groupBy("root").agg(
         F.greatest(F.ceil(F.sum("n_grams") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks")
     )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    # most groups fit in one block; the few larger ones meet their members in many tasks
+    large = blocks.where("blocks > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_TASKS - 1))))
+    place = F.xxhash64("set_id")
     members = (
-        groups.join(blocks, "root")
-        .withColumn("block", block)
+        groups.withColumn("part", F.pmod(F.shiftright(place, 32), F.lit(GROUP_TASKS)).cast("int"))
+        .join(large, ["root", "part"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(place, F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("root", "set_id", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("first_id").alias("doc_id"))
     )
     verified = saved(
         docs.join(members, "doc_id")
         .groupBy("root", "low", "high")
-        .applyInArrow(_verify(similarity, n), "set_id binary, root binary, links long"),
+        .applyInArrow(_verify(similarity, n), f"set_id binary, first_id {id_type}, root binary, root_first_id {id_type}, links long"),
         "ngram-links",
     )
-    classes = components(verified.select(F.col("set_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "set_id")
+    # nodes begin with their document's id, so the least node of a class names the class
+    classes = components(
+        verified.select(F.struct("first_id", "set_id").alias("a"), F.struct(F.col("root_first_id").alias("first_id"), F.col("root").alias("set_id")).alias("b"))
+    ).select("node.set_id", F.col("root.first_id").alias("class_id"))
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
     judged = (
         sets.select("set_id", "first_id", "copies")
         .join(classes, "set_id", "left")
         .join(links, "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
     )
-    least = judged.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    judged = judged.join(least, "root").select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    judged = judged.select("set_id", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return sketch.select("doc_id", "set_id").join(judged, "set_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
