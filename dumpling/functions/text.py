@@ -34,6 +34,11 @@ def fold_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, FOLD_PATTERN, " ")
 
 
+def fold_inside(col: Column) -> Column:
+    """Fold whitespace in text that something precedes, so that leading spaces stay."""
+    return F.regexp_replace(col, r"[\r\n] *|\t", " ")
+
+
 def fold_after_prefix(col: Column, prefix_chars: int) -> Column:
     """Keep the first ``prefix_chars`` characters and fold the rest.
 
@@ -72,6 +77,34 @@ def bytes_len(col: Column) -> Column:
     return F.octet_length(col).cast("bigint")
 
 
+# An XML entity or character reference.
+REFERENCE_PATTERN = r"&(?:amp|lt|gt|quot|apos|#[0-9]{1,7}|#x[0-9A-Fa-f]{1,6});"
+_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+
+
+def decode_references(col: Column) -> Column:
+    """Decode XML entities and character references once, so ``&amp;lt;`` gives ``&lt;``.
+
+    References to no character (zero, surrogates, beyond U+10FFFF) stay as written.
+    """
+
+    def decoded(ref: Column) -> Column:
+        digits = F.regexp_extract(ref, "#x?([0-9A-Fa-f]+)", 1)
+        code = F.when(ref.startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        out = F.when(valid, character).otherwise(ref)
+        for name, char in _ENTITIES.items():
+            out = F.when(ref == name, F.lit(char)).otherwise(out)
+        return out
+
+    between = F.split(col, REFERENCE_PATTERN, -1)
+    refs = F.transform(F.regexp_extract_all(col, F.lit(REFERENCE_PATTERN), 0), decoded)
+    joined = F.array_join(F.transform(F.arrays_zip(between.alias("a"), refs.alias("b")),
+                                      lambda p: F.concat(p["a"], F.coalesce(p["b"], F.lit("")))), "")
+    return F.when(col.contains("&"), joined).otherwise(col)
+
+
 # The first [dd/Mon/yyyy:HH:MM:SS ±hhmm] of a line.
 REQUEST_TIME_PATTERN = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 REQUEST_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dumpling.plans.common import observe_counts
 from dumpling.session import fresh_path, list_dirs, materialize, partitions_for, path_exists, work_dir
 from dumpling.sources.graph_text import parse_search_state
-from dumpling.sources.writers import write_search_state
+from dumpling.sources.writers import fits_search_state_line, write_search_state
 
 STATE_COLUMNS = ["id", "neighbors", "distance", "color", "parent"]
 # State rows per partition between levels.
@@ -159,6 +159,12 @@ def latest_level(spark: SparkSession, run_dir: str) -> int:
     return best
 
 
+def _table_of(level_folder: str) -> str:
+    """Where the table of a level lies whose text is in ``level_folder``."""
+    folder, name = level_folder.rsplit("/levels/", 1)
+    return f"{folder}/level-tables/{name}"
+
+
 def complete_level(spark: SparkSession, run_dir: str, level: int) -> str:
     """The complete state folder of a level (a retried level may sit in a sibling folder)."""
     for name in list_dirs(spark, f"{run_dir}/levels"):
@@ -174,7 +180,8 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     level the changed columns are checkpointed (keeping their partitioning by id) and the state is
     written as search state text under ``run_dir/levels/level-NNNN``; the
     number of GRAY rows is counted while that text is written and ends the
-    loop at zero. ``max_levels`` stops early, as when a run is interrupted.
+    loop at zero. If some id or neighbour cannot stand in such text, each level is
+    also written as a table, from which the search then resumes. ``max_levels`` stops early, as when a run is interrupted.
     Returns the final state (``id, neighbors, distance, color, parent``).
     """
     spark = state.sparkSession
@@ -182,7 +189,9 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
     if first_level == 1 and list_dirs(spark, f"{run_dir}/levels"):
         raise ValueError(f"{run_dir} holds another run; resume it or give this one its own folder")
     start = materialize(_with_hidden_rows(state))
-    partitions = partitions_for(start.count(), ROWS_PER_PARTITION)
+    fits = fits_search_state_line(F.col("id"), F.col("neighbors"))
+    rows, unfit = start.agg(F.count(F.lit(1)), F.count(F.when(~fits, F.lit(1)))).first()
+    partitions = partitions_for(rows, ROWS_PER_PARTITION)
     lists = start.where(F.size("neighbors") > 0).select("id", "neighbors")
     lists = materialize(lists.repartition(partitions, "id"), partitioned=True)
     current = materialize(start.drop("neighbors").repartition(partitions, "id"), partitioned=True)
@@ -196,7 +205,12 @@ def run_search(state: DataFrame, run_dir: str, *, first_level: int = 1, max_leve
             f"search-level-{level}",
             gray=F.count(F.when(F.col("color") == "GRAY", F.lit(1))),
         )
-        write_search_state(visible, fresh_path(spark, level_path(run_dir, level)))
+        target = fresh_path(spark, level_path(run_dir, level))
+        if unfit:
+            # written first, so that a complete text always has its table
+            visible.write.mode("errorifexists").parquet(_table_of(target))
+            visible = spark.read.parquet(_table_of(target))
+        write_search_state(visible, target)
         gray = obs.get.get("gray", 0)
         level += 1
         done += 1
@@ -212,9 +226,13 @@ def read_state_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resume_search(spark: SparkSession, run_dir: str) -> DataFrame:
-    """Continue a stopped search from its latest complete level text alone."""
+    """Continue a stopped search from what its latest complete level has written."""
     last = latest_level(spark, run_dir)
     if last < 0:
         raise ValueError(f"no complete level under {run_dir}")
-    state = merge_search_state(read_state_text(spark, complete_level(spark, run_dir, last)))
+    folder = complete_level(spark, run_dir, last)
+    if path_exists(spark, _table_of(folder)):
+        state = spark.read.parquet(_table_of(folder))
+    else:
+        state = merge_search_state(read_state_text(spark, folder))
     return run_search(state, run_dir, first_level=last + 1)

@@ -117,6 +117,32 @@ def merge_totals(totals: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each address: ``ip, started_at, ended_at, hits``.
+
+    A hit that comes more than ``gap_minutes`` after the address's last one starts a
+    new session. Hits less than that apart in one slot of the clock share a session
+    anyway, so they are summed first: an address brings one row per slot to its window,
+    however many hits it has. Hits without an address or a request time are left out.
+    """
+    line, gap = F.col("line"), gap_minutes * 60_000_000
+    hits = log.select("hit_id", client_address(line).alias("ip"), request_time(line).alias("at"))
+    slots = (
+        hits.where("ip is not null and at is not null")
+        .distinct()
+        .groupBy("ip", F.floor(F.unix_micros("at") / F.lit(gap)).alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("hits"))
+    )
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    sessions = slots.withColumn("new", F.when(pause <= gap, 0).otherwise(1)).withColumn(
+        "session", F.sum("new").over(in_order)
+    )
+    return sessions.groupBy("ip", "session").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("hits").alias("hits")
+    ).drop("session")
+
+
 def hourly_status_counts(log: DataFrame) -> DataFrame:
     """Hits per UTC hour of request time and HTTP status class: ``hour, status_class, hits, share``.
 

@@ -11,15 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dumpling.functions.text import LINK_PATTERN, bytes_len, fold_after_prefix, fold_whitespace, strip_whitespace
+from dumpling.functions.text import (
+    LINK_PATTERN,
+    bytes_len,
+    decode_references,
+    fold_after_prefix,
+    fold_whitespace,
+    strip_whitespace,
+)
 from dumpling.operators.counts import keys_in_several_rows
 from dumpling.operators.ordering import with_positions
-from dumpling.sources.records import DEFAULT_CHUNK_BYTES, tagged_records, tagged_values
+from dumpling.sources.records import DEFAULT_CHUNK_BYTES, folded_record_sizes, tagged_records, tagged_values
 
 PAGE_START, PAGE_END = "<page>", "</page>"
 TITLE_START, TITLE_END = "<title>", "</title>"
 # The first title element inside a page record.
 RECORD_TITLE_PATTERN = r"(?s)<title>(.*?)</title>"
+# Namespaces that have a title prefix; all but Talk also have one for their talk pages.
+NAMESPACE_PATTERN = r"^(Talk|(?:User|Project|File|Template|Help|Category)(?: talk)?):"
 
 
 def dump_records(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
@@ -47,6 +56,24 @@ def page_sizes(records: DataFrame) -> DataFrame:
     return records.select("file", "pos", bytes_len(folded).alias("n_bytes"))
 
 
+def dump_page_sizes(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """The rows of :func:`page_sizes` straight from dump lines, without shuffling their text."""
+    return folded_record_sizes(lines, PAGE_START, PAGE_END, chunk_bytes=chunk_bytes)
+
+
+def namespace_page_counts(records: DataFrame) -> DataFrame:
+    """Pages and folded bytes per namespace: ``namespace, n_pages, n_bytes``.
+
+    The namespace is the one whose name and colon start the page's title, with case;
+    the empty string stands for the main one, which also takes pages without a title.
+    """
+    namespace = F.regexp_extract(F.coalesce(record_title(F.col("record")), F.lit("")), NAMESPACE_PATTERN, 1)
+    size = bytes_len(fold_after_prefix(F.col("record"), len(PAGE_START)))
+    return records.groupBy(namespace.alias("namespace")).agg(
+        F.count(F.lit(1)).alias("n_pages"), F.sum(size).alias("n_bytes")
+    )
+
+
 def page_size_histogram(sizes: DataFrame) -> DataFrame:
     """Number of records of each exact size: ``n_bytes, n_pages``."""
     return sizes.groupBy("n_bytes").agg(F.count(F.lit(1)).alias("n_pages"))
@@ -122,6 +149,58 @@ def red_links(counts: DataFrame, titles: DataFrame) -> DataFrame:
     return counts.join(titles.select(F.col("title").alias("target")), "target", "left_anti")
 
 
+def _upper_first(col: Column) -> Column:
+    """``col`` with its first character in upper case, if that is a single character too."""
+    upper = F.upper(F.substring(col, 1, 1))
+    return F.when(F.length(upper) == 1, F.concat(upper, col.substr(F.lit(2), F.length(col)))).otherwise(col)
+
+
+def canonical_title(title: Column) -> Column:
+    """The page name that a title or link target stands for.
+
+    References are decoded, the label after ``|`` and the anchor after ``#`` cut off,
+    underscores are spaces, runs of spaces count as one and outer ones not at all, and
+    the first letter is in upper case, as is the one after a namespace's colon.
+    """
+
+    def after_namespace(name: Column) -> Column:
+        prefix = F.regexp_extract(name, NAMESPACE_PATTERN, 0)
+        return F.concat(prefix, _upper_first(name.substr(F.length(prefix) + 1, F.length(name))))
+
+    name = F.substring_index(F.substring_index(decode_references(title), "|", 1), "#", 1)
+    name = F.trim(F.regexp_replace(F.translate(name, "_", " "), " +", " "))
+    # the lambdas keep Spark from repeating the whole expression wherever a step uses its input twice
+    return F.transform(F.transform(F.array(name), _upper_first), after_namespace)[0]
+
+
+def canonical_link_counts(counts: DataFrame, titles: DataFrame) -> DataFrame:
+    """Links per page name and whether the page exists: ``target, n, exists``.
+
+    ``counts`` are the :func:`link_counts` of targets as written. Links to no page
+    name, such as ``[[#History]]``, are left out.
+    """
+    named = counts.groupBy(canonical_title(F.col("target")).alias("target")).agg(F.sum("n").alias("n"))
+    known = titles.select(canonical_title(F.col("title")).alias("target")).distinct().withColumn("exists", F.lit(True))
+    return named.where("target <> ''").join(known, "target", "left").select(
+        "target", "n", F.coalesce("exists", F.lit(False)).alias("exists")
+    )
+
+
+def orphan_pages(records: DataFrame, titles: DataFrame) -> DataFrame:
+    """Page names that no other page links to: ``title``.
+
+    Titles and links are compared as :func:`canonical_title` gives them. Links from a
+    page to itself do not count; those of a page without a title do.
+    """
+    found = F.regexp_extract_all(F.col("record"), F.lit(LINK_PATTERN), 1)
+    links = records.select(record_title(F.col("record")).alias("src"), F.explode(found).alias("raw")).distinct()
+    linked = links.select(
+        canonical_title(F.col("src")).alias("src"), canonical_title(fold_whitespace(F.col("raw"))).alias("title")
+    ).where("src is null or src <> title")
+    names = titles.select(canonical_title(F.col("title")).alias("title")).where("title <> ''").distinct()
+    return names.join(linked.select("title").distinct(), "title", "left_anti")
+
+
 def link_graph(records: DataFrame, titles: DataFrame) -> DataFrame:
     """The directed link graph: one edge per link occurrence, ``src, dst, exists``.
 

@@ -11,7 +11,7 @@ from dumpling.operators import search, taxonomy
 from dumpling.operators.ordering import with_positions
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
 from dumpling.sources.lines import read_lines
-from dumpling.sources.writers import pair_line, write_lines, write_ranked_graph
+from dumpling.sources.writers import fits_adjacency_line, pair_line, write_lines, write_ranked_graph
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,17 @@ def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_taxon_graph(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The graph of the XML dump (``title, rank, links``), also written as adjacency text."""
+    """The graph of the XML dump (``title, rank, links``), also written as adjacency text.
+
+    Rows that no adjacency line can hold are only in the table; the report counts them.
+    """
     out = output_folder(spark, output_dir, "taxon_graph")
-    graph = save_table(_graph(spark, data_dir), f"{out}/table")
-    write_ranked_graph(graph, f"{out}/text")
+    fits = fits_adjacency_line(F.col("title"), F.col("links"))
+    graph, obs = observe_counts(_graph(spark, data_dir), "taxon_graph", rows=F.count(F.lit(1)),
+                                not_in_text=F.count(F.when(~fits, F.lit(1))))
+    graph = save_table(graph, f"{out}/table")
+    write_ranked_graph(graph.where(fits), f"{out}/text")
+    write_report(spark, f"{out}/report", dict(obs.get))
     return graph
 
 

@@ -10,3 +10,9 @@ TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY n DESC, word) AS pos, word, n
 FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100
 """
+
+WORD_INDEX_SQL = f"""
+SELECT word, file, count(*) AS n,
+       count(*) * ln((SELECT count(DISTINCT file) FROM corpus_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM ({TOKENS_SQL}) GROUP BY word, file
+"""

@@ -212,3 +212,8 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per UTC hour and HTTP status class with the class's share: ``hour, status_class, hits, share``."""
     return weblog.hourly_status_counts(read_access_log(spark, data_dir))
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each client address, split where it pauses for over 30 minutes: ``ip, started_at, ended_at, hits``."""
+    return weblog.client_sessions(read_access_log(spark, data_dir))

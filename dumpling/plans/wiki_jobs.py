@@ -58,7 +58,12 @@ def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folded byte size of each record: ``file, pos, n_bytes``."""
-    return wiki.page_sizes(_records(spark, data_dir))
+    return wiki.dump_page_sizes(_lines(spark, data_dir))
+
+
+def namespace_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages and folded bytes per namespace, judged by title prefix: ``namespace, n_pages, n_bytes``."""
+    return wiki.namespace_page_counts(_records(spark, data_dir))
 
 
 def page_size_histogram(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +74,8 @@ def page_size_histogram(spark: SparkSession, data_dir: str, *, output_dir: str |
     number of records read.
     """
     out = output_folder(spark, output_dir, "page_size_histogram")
-    records, obs = _counted(_records(spark, data_dir), "page_size_records")
-    hist = save_table(wiki.page_size_histogram(wiki.page_sizes(records)), f"{out}/table")
+    sizes, obs = _counted(wiki.dump_page_sizes(_lines(spark, data_dir)), "page_size_records")
+    hist = save_table(wiki.page_size_histogram(sizes), f"{out}/table")
     write_lines(hist.orderBy("n_bytes").select(pair_line(F.col("n_bytes"), F.col("n_pages"))), f"{out}/text",
                 mode="new")
     write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
@@ -164,6 +169,17 @@ def red_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.red_links(counts, _titles(spark, data_dir))
 
 
+def canonical_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links per page, however its name is spelled in them, and whether it exists: ``target, n, exists``."""
+    counts = wiki.link_counts(wiki.wiki_links(_records(spark, data_dir)))
+    return wiki.canonical_link_counts(counts, _titles(spark, data_dir))
+
+
+def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that no other page links to: ``title``."""
+    return wiki.orphan_pages(_records(spark, data_dir), _titles(spark, data_dir))
+
+
 def wiki_link_graph(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """One edge per link occurrence from the linking page's title, written as a table: ``src, dst, exists``."""
     out = output_folder(spark, output_dir, "wiki_link_graph")
@@ -195,7 +211,7 @@ def pagerank_on_wiki_links(spark: SparkSession, data_dir: str, *, rounds: int =
 
 def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of folded page sizes: ``q, n_bytes`` (actual sizes)."""
-    return sketches.quantiles(wiki.page_sizes(_records(spark, data_dir)), "n_bytes", SIZE_QUANTILES)
+    return sketches.quantiles(wiki.dump_page_sizes(_lines(spark, data_dir)), "n_bytes", SIZE_QUANTILES)
 
 
 def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:

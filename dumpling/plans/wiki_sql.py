@@ -98,6 +98,46 @@ SELECT file, n_lines, coalesce(n_records, 0) AS n_records, coalesce(n_unclosed,
 FROM per_file LEFT JOIN per_record USING (file)
 """
 
+NAMESPACES = "'^(Talk|(?:User|Project|File|Template|Help|Category)(?: talk)?):'"
+
+NAMESPACE_PAGE_COUNTS_SQL = f"""
+SELECT regexp_extract(regexp_replace(regexp_extract(record, '(?s)<title>(.*?)</title>', 1), {FOLD}, ' ', 'g'),
+                      {NAMESPACES}, 1) AS namespace,
+       count(*) AS n_pages, sum(n_bytes)::BIGINT AS n_bytes
+FROM ({RECORDS}) JOIN ({PAGE_SIZES_SQL}) USING (file, pos) GROUP BY ALL
+"""
+
+
+def canonical(name: str) -> str:
+    """The page name behind a title or link target; character references are decoded for the named entities only."""
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        name = f"replace({name}, '{entity}', '{char}')"
+    name = f"split_part(split_part({name}, '|', 1), '#', 1)"
+    name = f"trim(regexp_replace(replace({name}, '_', ' '), ' +', ' ', 'g'), ' ')"
+    name = f"upper({name}[1]) || {name}[2:]"
+    prefix = f"regexp_extract({name}, {NAMESPACES})"
+    rest = f"substr({name}, length({prefix}) + 1)"
+    return f"{prefix} || CASE WHEN {prefix} = '' THEN {rest} ELSE upper({rest}[1]) || {rest}[2:] END"
+
+
+CANONICAL_LINK_COUNTS_SQL = f"""
+SELECT name AS target, sum(n)::BIGINT AS n, name IN (SELECT {canonical("title")} FROM ({TITLES})) AS exists
+FROM (SELECT {canonical("target")} AS name, n FROM ({LINK_COUNTS_SQL})) WHERE name <> '' GROUP BY name
+"""
+
+ORPHAN_PAGES_SQL = rf"""
+WITH pages AS (
+  SELECT record, CASE WHEN regexp_matches(record, '(?s)<title>.*?</title>') THEN
+           regexp_replace(regexp_extract(record, '(?s)<title>(.*?)</title>', 1), {FOLD}, ' ', 'g') END AS title
+  FROM ({RECORDS})),
+links AS (
+  SELECT title AS src, regexp_replace(unnest(regexp_extract_all(record, '(?s)\[\[(.*?)\]\]', 1)), {FOLD}, ' ', 'g') AS dst
+  FROM pages),
+named AS (SELECT {canonical("src")} AS src, {canonical("dst")} AS dst FROM links)
+SELECT DISTINCT name AS title FROM (SELECT {canonical("title")} AS name FROM ({TITLES}))
+WHERE name <> '' AND name NOT IN (SELECT dst FROM named WHERE src IS NULL OR src <> dst)
+"""
+
 WIKI_LINK_GRAPH_SQL = rf"""
 WITH pages AS (
   SELECT file, pos, record,

@@ -31,7 +31,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dumpling.functions.text import fold_whitespace
+from dumpling.functions.text import bytes_len, fold_inside, fold_whitespace
 from dumpling.session import materialize, work_dir
 
 DEFAULT_CHUNK_BYTES = 32 * 1024 * 1024
@@ -146,7 +146,9 @@ def tagged_spans(
 
 
 def _segments(lines: DataFrame, start: str, end: str, chunk_bytes: int) -> DataFrame:
-    """The file text cut at every marker boundary: ``file, chunk, pos, text``.
+    """The file text cut at every marker boundary: ``file, offset, chunk, pos, text``.
+
+    ``offset`` is that of the segment's line.
 
     A line without markers is one segment; a marker is a segment of its own.
     Every record begins and ends on a segment boundary.
@@ -167,29 +169,25 @@ def _segments(lines: DataFrame, start: str, end: str, chunk_bytes: int) -> DataF
         ),
     )
     whole = F.array(F.struct(F.col("offset").alias("pos"), text.alias("text")))
-    segs = lines.select("file", F.inline(F.when(has_marker, placed).otherwise(whole)))
+    segs = lines.select("file", "offset", F.inline(F.when(has_marker, placed).otherwise(whole)))
     return segs.where(F.col("text") != "").withColumn("chunk", _chunk(F.col("pos"), chunk_bytes))
 
 
-def tagged_records(
+def _record_segments(
     lines: DataFrame,
     start: str,
     end: str,
+    content: Column,
     *,
-    unterminated: str = "keep",
-    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    unterminated: str,
+    chunk_bytes: int,
     sparse: bool = False,
 ) -> DataFrame:
-    """The records with their exact text: ``file, pos, record, closed``.
+    """The segments inside records: ``file, chunk, pos, content, rec``.
 
-    ``pos`` is the byte offset of the record's first byte, ``record`` its text
-    with both markers, CR and LF, and ``closed`` false for a record that runs
-    to the end of its file. With ``unterminated="drop"`` those are left out.
-
-    ``sparse`` suits records that cover few lines of the files, such as title
-    elements: only the lines holding a marker, and the lines in chunks that a
-    record spanning several lines covers, take part in the text assembly,
-    instead of every line. The rows are the same either way.
+    ``content`` is what the caller needs of a segment, an expression over the columns of
+    :func:`_segments`; nothing else of the text is shuffled. ``rec`` holds the record's
+    ``start``, ``end`` and ``last_chunk``.
     """
     spans = tagged_spans(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
     last_byte_chunk = _chunk(F.col("end") - 1, chunk_bytes)
@@ -215,7 +213,6 @@ def tagged_records(
         F.greatest(F.col("start"), F.col("chunk") * F.lit(chunk_bytes)).alias("pos"),
         F.lit(0).alias("kind"),
         "rec",
-        F.lit(None).cast("string").alias("text"),
     )
     text_lines = lines
     if sparse:
@@ -234,26 +231,53 @@ def tagged_records(
         "pos",
         F.lit(1).alias("kind"),
         F.lit(None).cast(anchors.schema["rec"].dataType).alias("rec"),
-        "text",
+        content.alias("content"),
     )
+    anchors = anchors.withColumn("content", F.lit(None).cast(segs.schema["content"].dataType))
     # Each segment belongs to the latest record anchor at or before it in its chunk.
     upto_here = (
         Window.partitionBy("file", "chunk")
         .orderBy("pos", "kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    owned = (
+    return (
         anchors.unionByName(segs)
-        .select("file", "chunk", "pos", "kind", "text", F.last("rec", ignorenulls=True).over(upto_here).alias("rec"))
+        .select("file", "chunk", "pos", "kind", "content", F.last("rec", ignorenulls=True).over(upto_here).alias("rec"))
         .where(
             (F.col("kind") == 1)
             & F.col("rec").isNotNull()
             & (F.col("rec.end").isNull() | (F.col("pos") < F.col("rec.end")))
         )
+        .drop("kind")
+    )
+
+
+def tagged_records(
+    lines: DataFrame,
+    start: str,
+    end: str,
+    *,
+    unterminated: str = "keep",
+    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    sparse: bool = False,
+) -> DataFrame:
+    """The records with their exact text: ``file, pos, record, closed``.
+
+    ``pos`` is the byte offset of the record's first byte, ``record`` its text
+    with both markers, CR and LF, and ``closed`` false for a record that runs
+    to the end of its file. With ``unterminated="drop"`` those are left out.
+
+    ``sparse`` suits records that cover few lines of the files, such as title
+    elements: only the lines holding a marker, and the lines in chunks that a
+    record spanning several lines covers, take part in the text assembly,
+    instead of every line. The rows are the same either way.
+    """
+    owned = _record_segments(
+        lines, start, end, F.col("text"), unterminated=unterminated, chunk_bytes=chunk_bytes, sparse=sparse
     )
     # Join each record's segments within a chunk; the grouping keeps the (file, chunk) partitioning.
     pieces = owned.groupBy("file", "chunk", "rec").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "text"))).alias("parts")
+        F.array_sort(F.collect_list(F.struct("pos", "content"))).alias("parts")
     )
     pieces = pieces.select(
         "file",
@@ -261,7 +285,7 @@ def tagged_records(
         F.col("rec.start").alias("pos"),
         F.col("rec.end").alias("end"),
         (_chunk(F.col("rec.start"), chunk_bytes) == F.col("rec.last_chunk")).alias("one_chunk"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("record"),
+        F.array_join(F.transform("parts", lambda p: p["content"]), "").alias("record"),
     )
     whole = pieces.where("one_chunk").select("file", "pos", "end", "record")
     # Records that cross a chunk border are stitched from their pieces, in chunk order.
@@ -276,6 +300,31 @@ def tagged_records(
     )
 
 
+def folded_record_sizes(
+    lines: DataFrame, start: str, end: str, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """UTF-8 size of each record once folded after its start marker: ``file, pos, n_bytes``.
+
+    Same as measuring the folded records of :func:`tagged_records`, unterminated ones
+    included, but every segment is measured where it is read, so only numbers are
+    shuffled. Spaces at the start of a line belong to the line break before them; those
+    right after the record's start marker fold into one.
+    """
+    text = F.col("text")
+    spaces = F.length(text) - F.length(F.ltrim(text))
+    at_line_start = F.col("pos") == F.col("offset")
+    size = F.struct(
+        bytes_len(fold_inside(F.when(at_line_start, F.ltrim(text)).otherwise(text))).alias("n_bytes"),
+        F.when(at_line_start, 0).otherwise(spaces).alias("spaces"),
+    )
+    segments = _record_segments(lines, start, end, size, unterminated="keep", chunk_bytes=chunk_bytes)
+    after_marker = F.col("pos") == F.col("rec.start") + F.lit(len(start.encode("utf-8")))
+    saved = F.when(after_marker, F.greatest(F.col("content.spaces") - 1, F.lit(0))).otherwise(0)
+    return segments.groupBy("file", F.col("rec.start").alias("pos")).agg(
+        F.sum(F.col("content.n_bytes") - saved).alias("n_bytes")
+    )
+
+
 def tagged_values(
     lines: DataFrame,
     start: str,

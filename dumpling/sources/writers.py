@@ -71,6 +71,11 @@ def adjacency_line(title: Column, rank: Column, links: Column) -> Column:
     return F.when(links.isNull(), without).otherwise(with_links).alias("value")
 
 
+def fits_adjacency_line(title: Column, links: Column) -> Column:
+    """Whether a line can hold the row: no tab or LF in the title, no space, LF or empty text among the links."""
+    return ~title.rlike(r"[\t\n]") & ~F.exists(links, lambda x: (x == "") | x.rlike(r"[ \n]"))
+
+
 def write_ranked_graph(graph: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write ``title, rank, links`` rows as adjacency lines."""
     write_lines(graph.select(adjacency_line(F.col("title"), F.col("rank"), F.col("links"))), path, mode=mode)
@@ -91,6 +96,11 @@ def search_state_line() -> Column:
     ).alias("value")
 
 
+def fits_search_state_line(state_id: Column, neighbors: Column) -> Column:
+    """Whether a line can hold the row: the id has no tab, pipe or line break, the neighbours no comma either."""
+    return ~state_id.rlike(r"[\t|\r\n]") & ~F.exists(neighbors, lambda x: (x == "") | x.rlike(r"[,|\r\n]"))
+
+
 def write_search_state(state: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write search state rows in the text format that ``read_search_state`` reads."""
     write_lines(state.select(search_state_line()), path, mode=mode)

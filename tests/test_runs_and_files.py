@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from dumpling.operators import counts, search
+from dumpling.operators import counts, search, weblog, wiki
 from dumpling.operators import pagerank as pr
-from dumpling.plans import wiki_jobs
+from dumpling.plans import taxonomy_jobs, wiki_jobs
 from dumpling.plans.common import read_report
 from dumpling.session import fixed_partitioning, latest_path, materialize
+from dumpling.sources.graph_text import parse_ranked_graph
 from dumpling.sources.lines import load_text_files
+from tests.conftest import lines_df
 
 
 def test_text_offsets_do_not_depend_on_splits(spark, tmp_path):
@@ -86,3 +88,57 @@ def test_a_second_run_replaces_the_text(spark, sf_small, sf_mid, tmp_path):
     assert read_report(spark, latest_path(spark, f"{out}/report")) == {"records": sum(r.n_pages for r in sizes.collect())}
     with pytest.raises(ValueError, match="no complete output"):
         latest_path(spark, f"{out}/tex")
+
+
+def test_a_resumed_search_keeps_links_with_separators(spark, tmp_path):
+    rows = [("A", ["D|d", "B,b"], 0, "GRAY", None), ("D|d", ["E"], None, "WHITE", None), ("E", [], None, "WHITE", None)]
+    schema = "id string, neighbors array<string>, distance int, color string, parent string"
+    state = spark.createDataFrame(rows, schema)
+    whole = search.run_search(state, str(tmp_path / "whole"))
+    search.run_search(state, str(tmp_path / "stopped"), max_levels=1)
+    resumed = search.resume_search(spark, str(tmp_path / "stopped"))
+    got = {r.id: (r.neighbors, r.distance, r.parent) for r in resumed.collect()}
+    assert got == {r.id: (r.neighbors, r.distance, r.parent) for r in whole.collect()}
+    assert got["E"] == ([], 2, "D|d") and got["B,b"] == ([], 1, "A")
+
+
+def test_page_sizes_shuffle_no_text(spark):
+    text = "x<page>   a\r\n   b\tc  <page>  d\n</page>  <page>\n  e\r  f</page>\n <page>  tail ü\n\n  "
+    lines = lines_df(spark, text)
+    want = {tuple(r) for r in wiki.page_sizes(wiki.dump_records(lines)).collect()}
+    for chunk_bytes in (7, 1 << 20):
+        sizes = wiki.dump_page_sizes(lines, chunk_bytes=chunk_bytes)
+        assert {tuple(r) for r in sizes.collect()} == want and len(want) == 3
+    plan = sizes._jdf.queryExecution().optimizedPlan()
+    windows = [line for line in plan.toString().splitlines() if "Window [" in line]
+    assert windows and not any("text#" in line or "line#" in line for line in windows)
+
+
+def test_graph_text_holds_every_row_that_a_line_can(spark, sf_mid, tmp_path):
+    graph = taxonomy_jobs.build_taxon_graph(spark, sf_mid, output_dir=str(tmp_path / "graph"))
+    rows = {(r.title, r.rank, tuple(r.links)) for r in graph.collect()}
+    text = parse_ranked_graph(load_text_files(spark, str(tmp_path / "graph" / "text")))
+    read = {(r.title, r.rank, tuple(r.links)) for r in text.collect()}
+    report = read_report(spark, str(tmp_path / "graph" / "report"))
+    assert read <= rows and report == {"rows": len(rows), "not_in_text": len(rows) - len(read)}
+
+
+def test_canonical_titles(spark):
+    names = {
+        "ab_Cd|x": "Ab Cd", "Ab Cd#History": "Ab Cd", " Ab  Cd ": "Ab Cd", "category:ab": "Category:Ab",
+        "Category:ab": "Category:Ab", "user talk:é": "User talk:É", "#History": "", "ßa": "ßa",
+        "a&amp;amp;b": "A&amp;b", "&#233;&#x4E2D;&lt;": "É中<", "&#0;x": "&", "": "",
+    }
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r.name: r.c for r in df.select("name", wiki.canonical_title(df["name"]).alias("c")).collect()}
+    assert got == names
+
+
+def test_sessions_end_after_a_pause(spark):
+    # log lines made up for the test
+    times = ["00:00:00", "00:30:00", "01:00:01", "01:00:01", "23:59:00"]
+    line = '192.0.2.1 - - [02/Mar/2026:{} +0000] "GET / HTTP/1.1" 200 1 "-" "-"'
+    rows = [(i, line.format(t)) for i, t in enumerate(times)] * 2 + [(99, "no address")]
+    got = weblog.client_sessions(spark.createDataFrame(rows, "hit_id long, line string"))
+    found = sorted((f"{r.started_at:%H:%M:%S}", f"{r.ended_at:%H:%M:%S}", r.hits) for r in got.collect())
+    assert found == [("00:00:00", "00:30:00", 2), ("01:00:01", "01:00:01", 2), ("23:59:00", "23:59:00", 1)]
