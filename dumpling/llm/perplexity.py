@@ -1,25 +1,23 @@
 """Language-model scores of documents by stupid backoff over the corpus's own counts.
 
-The probability of a word after another is the share of that pair among the pairs
-that begin alike. A pair that occurs only once has no evidence besides the text being
-scored, so it backs off to the word's share of all words, times :data:`BACKOFF`.
-
-Word pairs are partitioned by the hash of their first word and meet their counts
-there; those that back off go on to the partition of the second word and meet the word
-counts. Each partition adds up its part of a document's score. The pairs of many texts
-travel together, sorted and packed, which takes far less room than a row for each pair.
-Words are told apart by 48-bit hashes: among ten million different words, two share a
-hash about once in five corpora. Partial sums travel in single precision.
+The probability of a word after the words before it is the share of that n-gram among
+the n-grams that begin alike. An n-gram that occurs only once has no evidence besides
+the text being scored, so it backs off to the n-gram without its first word, times
+:data:`BACKOFF`, and at last to the word's share of all words.
+
+Wherever an n-gram has a count, so have the shorter ones at its end. The score of a
+word is therefore a sum: that of the word alone, and for each longer n-gram with a count
+what it adds to the one below it. These gains are computed once for each n-gram of the
+corpus and joined to the n-grams of the texts, whose sums are the scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,201 +26,108 @@ from dumpling.llm.storage import saved
 from dumpling.llm.texts import find_words, mix, slices
 
 BACKOFF = 0.4
-#: Pairs seen less often than this back off.
+#: Words in the longest n-gram.
+LONGEST = 2
+#: N-grams seen less often than this back off.
 LEAST_COUNT = 2
-#: Word pairs in a partition. First words with over a quarter of that are spread by both words.
-PARTITION_PAIRS = 1_500_000
-_SLICE_CHARS = 4_000_000
-_HASH_BYTES = 6
-#: Stands for the word before the first one of a text.
-_START = np.uint64(0)
-
-
-def _pack(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+#: N-grams that occur more often meet their gain in several tasks, with about so many rows in each.
+ROWS_TOGETHER = 100_000
+#: Stands for each word before the first one of a text.
+_START = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    packed = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, _HASH_BYTES)
-    wide = np.zeros((len(packed), 8), dtype=np.uint8)
-    wide[:, :_HASH_BYTES] = packed
-    return wide.view("<u8").ravel()
-
-
-def _pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's predecessor, the word and its text."""
+def _ngrams(texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The text of each word; for each length, the n-grams that end at the words, and these without their last word."""
     words = find_words(texts)
-    hashes = words.hashes >> np.uint64(64 - 8 * _HASH_BYTES)
-    before = np.concatenate([[_START], hashes[:-1]])[: len(hashes)]
-    starts = words.offsets[:-1][np.diff(words.offsets) > 0]
-    before[starts] = _START
-    return before, hashes, np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n, followed``: for each word hash, its occurrences and those before another word."""
+    lengths = np.diff(words.offsets)
+    starts = words.offsets[:-1][lengths > 0]
+    grams, contexts, start = [words.hashes], [np.zeros_like(words.hashes)], _START
+    for _ in range(1, LONGEST):
+        context = np.roll(grams[-1], 1)
+        context[starts] = start
+        contexts.append(context)
+        grams.append(mix(context) + words.hashes)
+        start = mix(np.array([start]))[0] ^ _START
+    return np.repeat(np.arange(len(texts)), lengths), grams, contexts
+
+
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """``gram, size, context, ending, n, followed`` for each n-gram of the texts.
+
+    ``context`` is the n-gram without its last word and ``ending`` without its first;
+    ``followed`` counts the occurrences before another word. The places before the
+    first word of a text count as followed only.
+    """
+    names = ["gram", "size", "context", "ending", "n", "followed"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, "text", _SLICE_CHARS):
-                before, word, _ = _pairs(texts)
-                found, column = np.unique(np.concatenate([word, before]), return_inverse=True)
-                n = np.bincount(column[: len(word)], minlength=len(found))
-                followed = np.bincount(column[len(word) :], minlength=len(found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(followed)], names=["word", "n", "followed"]
-                )
-
-    counted = docs.select("text").mapInArrow(run, "word long, n long, followed long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("followed").alias("followed"))
-
-
-def _count_of(keys: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The counts of ``values`` in a table with sorted ``keys``; 0 for others."""
-    if not len(keys):
-        return np.zeros(len(values), dtype=np.int64)
-    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-    return np.where(keys[at] == values, counts[at], 0)
-
-
-def _occurrences(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """For each entry, the sum of ``times`` over all entries with its key."""
-    if not len(keys):
-        return times
-    column = np.unique(keys, return_inverse=True)[1]
-    return np.bincount(column, weights=times)[column]
-
-
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-
-def _packed(rows: list[list[np.ndarray]], parts: list[int], schema: pa.Schema) -> list[pa.Array]:
-    columns = [pa.array(parts, schema.field(0).type)]
-    return columns + [pa.array([r[i] for r in rows], schema.field(i + 1).type) for i in range(len(schema) - 1)]
+            for _, texts in slices(batch, "text"):
+                _, grams, contexts = _ngrams(texts)
+                endings = [np.zeros_like(grams[0]), *grams]
+                for i, own in enumerate(grams):
+                    before = contexts[i + 1] if i + 1 < LONGEST else own[:0]
+                    found, first, column = np.unique(np.concatenate([own, before]), return_index=True, return_inverse=True)
+                    n = np.bincount(column[: len(own)], minlength=len(found))
+                    followed = np.bincount(column[len(own) :], minlength=len(found))
+                    at = np.where(n > 0, first, 0)
+                    parts = [np.where(n > 0, x[at], 0).astype(np.uint64) for x in (contexts[i], endings[i])] if len(own) else [found, found]
+                    columns = [found.view(np.int64), np.full(len(found), i + 1), *[x.view(np.int64) for x in parts], n, followed]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
+
+    counted = docs.select("text").mapInArrow(run, ", ".join(f"{x} long" for x in names))
+    return counted.groupBy("gram").agg(*[F.first(x).alias(x) for x in names[1:4]], *[F.sum(x).alias(x) for x in names[4:]])
+
+
+def ngram_gains(docs: DataFrame) -> DataFrame:
+    """``gram, size, n, gain``: what each word and each longer n-gram with a count adds to a text's score."""
+    counts = saved(ngram_counts(docs).where((F.col("size") == 1) | (F.col("n") >= LEAST_COUNT) | (F.col("followed") >= LEAST_COUNT)), "ngram-counts")
+    words = counts.where("size = 1 and n > 0")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    backed_off = (F.lit(LONGEST) - F.col("size")) * log10(BACKOFF)
+    begun = counts.select(F.col("gram").alias("context"), F.col("followed").alias("begun"))
+    longer = counts.where((F.col("size") > 1) & (F.col("n") >= LEAST_COUNT)).join(begun, "context")
+    scored = saved(
+        words.withColumn("begun", F.lit(total))
+        .unionByName(longer.select(*words.columns, "begun"))
+        .select("gram", "size", "ending", "n", (F.log10(F.col("n") / F.col("begun")) + backed_off).alias("score")),
+        "ngram-scores",
+    )
+    below = scored.where(F.col("size") < LONGEST).select(F.col("gram").alias("ending"), F.col("score").alias("below"))
+    gained = scored.where("size > 1").join(below, "ending").select("gram", "size", "n", (F.col("score") - F.col("below")).alias("gain"))
+    return scored.where("size = 1").select("gram", "size", "n", F.col("score").alias("gain")).union(gained)
 
 
-def _split_pairs(parts: int, hot: np.ndarray, schema: pa.Schema):
-    """Send the word pairs of each slice of texts to their partitions, equal ones of a text once."""
+def text_ngrams(docs: DataFrame) -> DataFrame:
+    """``doc_id, gram, times``: the n-grams of each text, equal ones once."""
+    kind = docs.schema["doc_id"].dataType
+    schema = pa.schema([("doc_id", to_arrow_type(kind)), ("gram", pa.int64()), ("times", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text", _SLICE_CHARS):
-                ids = part.column("doc_id")
-                before, word, text = _pairs(texts)
-                both = mix(mix(before) + word)
-                order = np.argsort(both, kind="stable")
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (np.diff(both[order]) != 0) | (np.diff(text[order]) != 0)
-                first = np.flatnonzero(new)
-                times = np.diff(np.append(first, len(order)))
-                kept = order[first]
-                before, word, text, both = before[kept], word[kept], text[kept], both[kept]
-                spread = _count_of(hot, np.ones(len(hot), np.int64), before) > 0
-                target = np.where(spread, both, mix(before)) % np.uint64(parts)
-                by_part = np.lexsort((before, target))
-                ends = np.searchsorted(target[by_part], np.arange(parts + 1, dtype=np.uint64))
-                silent = np.setdiff1d(np.arange(len(texts)), text)
-                rows, used = [], []
-                for p in range(parts):
-                    own = by_part[ends[p] : ends[p + 1]]
-                    if not len(own) and (p or not len(silent)):
-                        continue
-                    present, local = np.unique(text[own], return_inverse=True)
-                    members = np.concatenate([present, silent]) if p == 0 else present
-                    rows.append(
-                        [ids.take(pa.array(members)), _pack(before[own]), _pack(word[own]), local, times[own]]
-                    )
-                    used.append(p)
-                if rows:
-                    yield pa.RecordBatch.from_arrays(_packed(rows, used, schema), schema=schema)
-
-    return run
-
-
-def _score_pairs(parts: int, hot: np.ndarray, hot_counts: np.ndarray, schema: pa.Schema):
-    """Score the pairs of a partition that have a count, and send the other words on."""
-
-    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        own_part = key[0].as_py()
-        ids = table.column("ids").combine_chunks().flatten()
-        before, word = _unpack(table.column("before")), _unpack(table.column("word"))
-        times = _flat(table, "times").astype(np.float64)
-        in_row = table.column("ids").combine_chunks().value_lengths().to_numpy()
-        pairs_in_row = table.column("text").combine_chunks().value_lengths().to_numpy()
-        text = _flat(table, "text") + np.repeat(np.cumsum(in_row) - in_row, pairs_in_row)
-        count, begun = _occurrences(mix(mix(before) + word), times), _occurrences(before, times)
-        begun = np.maximum(begun, _count_of(hot, hot_counts, before))
-        seen = count >= LEAST_COUNT
-        score = np.where(seen, times * np.log10(np.maximum(count, 1) / np.maximum(begun, 1)), 0.0)
-        totals = np.bincount(text, weights=score, minlength=len(ids))
-        n_words = np.bincount(text, weights=times, minlength=len(ids)).astype(np.int64)
-        rest = np.flatnonzero(~seen)
-        target = mix(word[rest]) % np.uint64(parts)
-        order = np.argsort(target.astype(np.uint32), kind="stable")
-        ends = np.searchsorted(target[order], np.arange(parts + 1, dtype=np.uint64))
-        rows, used = [], []
-        for p in range(parts):
-            own = rest[order[ends[p] : ends[p + 1]]]
-            mine = p == own_part
-            if len(own) or mine:
-                rows.append(
-                    [
-                        ids if mine else ids[:0],
-                        (totals if mine else totals[:0]).astype(np.float32),
-                        n_words if mine else n_words[:0],
-                        _pack(word[own]),
-                        ids.take(pa.array(text[own])),
-                    ]
-                )
-                used.append(p)
-        return pa.Table.from_arrays(_packed(rows, used, schema), schema=schema)
-
-    return run
-
-
-def _score_words(parts: int, total_words: int, schema: pa.Schema):
-    """Add the scores of words that backed off to the sums of a partition, and send these on by document."""
-
-    def run(table: pa.Table, counts: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return schema.empty_table()
-        known = counts.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        words = _unpack(table.column("words"))
-        n = _count_of(known[order], counts.column("n").to_numpy()[order], words)
-        ids = pa.concat_arrays([table.column(c).combine_chunks().flatten() for c in ("ids", "word_ids")])
-        score = np.concatenate([_flat(table, "totals"), np.log10(BACKOFF * np.maximum(n, 1) / max(total_words, 1))])
-        n_words = np.concatenate([_flat(table, "n_words"), np.zeros(len(words), np.int64)])
-        owners, totals, n_words = _sum_by_id(ids, score, n_words)
-        target = pd.util.hash_array(owners.to_numpy(zero_copy_only=False)) % np.uint64(parts)
-        order = np.argsort(target, kind="stable")
-        ends = np.searchsorted(target[order], np.arange(parts + 1, dtype=np.uint64))
-        used = np.flatnonzero(np.diff(ends)).tolist()
-        groups = [order[ends[p] : ends[p + 1]] for p in used]
-        rows = [[owners.take(pa.array(g)), totals[g].astype(np.float32), n_words[g]] for g in groups]
-        return pa.Table.from_arrays(_packed(rows, used, schema), schema=schema)
-
-    return run
-
-
-def _sum_by_id(ids: pa.Array, totals: np.ndarray, n_words: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct ids and their sums."""
-    coded = pc.dictionary_encode(ids)
-    place, size = coded.indices.to_numpy(), len(coded.dictionary)
-    sums = [np.bincount(place, weights=x, minlength=size) for x in (totals, n_words)]
-    return coded.dictionary, sums[0], sums[1].astype(np.int64)
-
-
-def _add_up(schema: pa.Schema):
-    """Add the parts of each document's score."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids = table.column("ids").combine_chunks().flatten()
-        sums = _sum_by_id(ids, _flat(table, "totals"), _flat(table, "n_words"))
-        return pa.Table.from_arrays([pa.array(x) for x in sums], schema=schema)
-
-    return run
+            for part, texts in slices(batch, "text"):
+                text, grams, _ = _ngrams(texts)
+                for own in grams:
+                    order = np.argsort(own, kind="stable")
+                    new = np.ones(len(order), dtype=bool)
+                    new[1:] = (np.diff(own[order]) != 0) | (np.diff(text[order]) != 0)
+                    first = np.flatnonzero(new)
+                    kept, times = order[first], np.diff(np.append(first, len(order)))
+                    ids = part.column("doc_id").take(pa.array(text[kept]))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(own[kept].view(np.int64)), pa.array(times, pa.int32())], schema=schema)
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind.simpleString()}, gram long, times int")
+
+
+def spread(grams: DataFrame, gains: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``salt``, which deals the rows of a frequent n-gram to several copies of its gain."""
+    copies = F.ceil(F.col("n") / ROWS_TOGETHER).cast("int")
+    frequent = gains.where(F.col("n") > ROWS_TOGETHER).select("gram", copies.alias("copies"))
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int"), F.lit(0))
+    return (
+        grams.join(F.broadcast(frequent), "gram", "left").withColumn("salt", salt).drop("copies"),
+        gains.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1))),
+    )
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -233,47 +138,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored as one text in several parts; rows with a null id are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    kind = docs.schema["doc_id"].dataType
-    name, arrow = kind.simpleString(), to_arrow_type(kind)
-    counts = saved(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    parts = max(1, -(-total // PARTITION_PAIRS))
-    often = counts.where(F.col("followed") > PARTITION_PAIRS // 4).select("word", "followed").collect()
-    often.sort(key=lambda r: r["word"] % 2**64)
-    hot = np.array([r["word"] for r in often], dtype=np.int64).view(np.uint64)
-    hot_counts = np.array([r["followed"] for r in often], dtype=np.int64)
-
-    pair_type = f"part int, ids array<{name}>, before binary, word binary, text array<int>, times array<int>"
-    pair_schema = pa.schema(
-        [("part", pa.int32()), ("ids", pa.list_(arrow))]
-        + [("before", pa.binary()), ("word", pa.binary()), ("text", pa.list_(pa.int32())), ("times", pa.list_(pa.int32()))]
+    grams, gains = spread(text_ngrams(docs), saved(ngram_gains(docs), "ngram-gains"))
+    parts = grams.join(gains, ["gram", "salt"]).select(
+        "doc_id", F.when(F.col("size") == 1, F.col("times")).otherwise(0).cast("long").alias("n_words"), (F.col("times") * F.col("gain")).alias("score")
     )
-    rest_type = f"part int, ids array<{name}>, totals array<float>, n_words array<int>, words binary, word_ids array<{name}>"
-    rest_schema = pa.schema(
-        [("part", pa.int32()), ("ids", pa.list_(arrow)), ("totals", pa.list_(pa.float32())), ("n_words", pa.list_(pa.int32()))]
-        + [("words", pa.binary()), ("word_ids", pa.list_(arrow))]
-    )
-    out_schema = pa.schema([("doc_id", arrow), ("log10_prob", pa.float64()), ("n_words", pa.int64())])
-    pairs = docs.mapInArrow(_split_pairs(parts, hot, pair_schema), pair_type)
-    rest = pairs.groupBy("part").applyInArrow(_score_pairs(parts, hot, hot_counts, rest_schema), rest_type)
-    tables = counts.select("word", "n").mapInArrow(_with_part(parts), "part int, word long, n long")
-    sum_type = f"part int, ids array<{name}>, totals array<float>, n_words array<int>"
-    sum_schema = pa.schema(list(rest_schema)[:4])
-    sums = rest.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(_score_words(parts, total, sum_schema), sum_type)
-    scored = sums.groupBy("part").applyInArrow(_add_up(out_schema), f"doc_id {name}, log10_prob double, n_words long")
-    return scored.select(
-        "doc_id", "n_words", "log10_prob", F.when(F.col("n_words") > 0, F.col("log10_prob") / F.col("n_words")).alias("mean_log10")
-    )
-
-
-def _with_part(parts: int):
-    """Give each word count the partition that words backing off go to."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = mix(batch.column("word").to_numpy().view(np.uint64)) % np.uint64(parts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part.astype(np.int32)), batch.column("word"), batch.column("n")], names=["part", "word", "n"]
-            )
-
-    return run
+    # a row for each text, so that those without words are kept
+    parts = parts.union(docs.select("doc_id", F.lit(0).cast("long"), F.lit(0.0)))
+    scored = parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log10_prob"))
+    return scored.withColumn("mean_log10", F.when(F.col("n_words") > 0, F.col("log10_prob") / F.col("n_words")))
