@@ -27,7 +27,7 @@ from dumpling.llm.texts import find_words, mix, slices
 
 BACKOFF = 0.4
 #: Words in the longest n-gram.
-LONGEST = 2
+LONGEST = 3
 #: N-grams seen less often than this back off.
 LEAST_COUNT = 2
 #: N-grams that occur more often meet their gain in several tasks, with about so many rows in each.
