@@ -1,14 +1,17 @@
 """Licence scan: passages of a text compared with licence notices.
 
-Lines and blank-line separated paragraphs are the passages. Their words are
-normalised, and a passage is compared with a notice by the Dice coefficient of their
-sets of word pairs. The coefficient can only reach the threshold when the two sets
-are of similar size, so each passage meets few notices, and passages that share no
-word pair with any notice meet none.
+Lines, blank-line separated paragraphs and whole texts are passages, and so is every
+run of words as long as a notice that begins with one of its word pairs, since notices
+also stand inside longer lines. Words are normalised, and a passage is compared with a
+notice by the Dice coefficient of their sets of word pairs. The coefficient can only
+reach the threshold when the two sets are of similar size, so each passage meets few
+notices, and passages that share no word pair with any notice meet none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,61 +57,117 @@ NOTICES: tuple[tuple[str, str], ...] = (
 
 
 class Notices:
-    """Word-pair sets of the notices, ordered by size."""
+    """Word-pair sets of the notices, ordered by size, and for each word pair the notices that have it."""
 
     def __init__(self, notices: tuple[tuple[str, str], ...], similarity: float) -> None:
         words = find_words([text for _, text in notices])
         grams, _, offsets = ngrams(words.hashes, words.offsets, 2)
-        sets = [(np.unique(grams[a:b]), name) for (name, _), a, b in zip(notices, offsets[:-1], offsets[1:])]
-        self.sets = sorted(((s, name) for s, name in sets if len(s)), key=lambda x: (len(x[0]), x[1]))
-        self.sizes = np.array([len(s) for s, _ in self.sets])
-        self.known = np.unique(np.concatenate([s for s, _ in self.sets])) if self.sets else np.zeros(0, np.uint64)
+        sets = [(np.unique(grams[a:b]), name, int(b - a)) for (name, _), a, b in zip(notices, offsets[:-1], offsets[1:])]
+        self.sets = sorted((x for x in sets if len(x[0])), key=lambda x: (len(x[0]), x[1]))
+        self.sizes = np.array([len(s) for s, _, _ in self.sets])
+        pairs = np.concatenate([np.zeros(0, np.uint64), *[s for s, _, _ in self.sets]])
+        order = np.argsort(pairs, kind="stable")
+        #: Which notice each entry of ``pairs`` belongs to.
+        self.pairs, self.owner = pairs[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+        self.longest = max([size for _, _, size in self.sets], default=0)
         self.similarity = similarity
         self.ratio = similarity / (2 - similarity)
 
-    def best(self, grams: np.ndarray) -> tuple[str, float] | None:
-        """The notice most like a passage with the word pairs ``grams``, if it is like enough."""
+    def alike(self, grams: np.ndarray) -> list[tuple[str, float, int]]:
+        """Name, similarity and size of both sets, for each notice like enough to a passage with the word pairs ``grams``."""
         own = np.unique(grams)
         low, high = np.searchsorted(self.sizes, [len(own) * self.ratio - 1e-9, len(own) / self.ratio + 1e-9])
-        found = None
-        for notice, name in self.sets[low:high]:
-            dice = 2 * len(np.intersect1d(own, notice, assume_unique=True)) / (len(own) + len(notice))
-            if dice >= self.similarity and (found is None or dice > found[1]):
-                found = (name, dice)
+        found = []
+        for notice, name, _ in self.sets[low:high]:
+            both = len(own) + len(notice)
+            dice = 2 * len(np.intersect1d(own, notice, assume_unique=True)) / both
+            if dice >= self.similarity:
+                found.append((name, dice, both))
         return found
 
 
 def _passages(words, text_ends: np.ndarray) -> list[np.ndarray]:
-    """Word offsets of the lines and of the paragraphs of several lines."""
+    """Word offsets of the lines, of the paragraphs of several lines and of the texts."""
     breaks = np.flatnonzero(words.codes == 10)
     blank = np.zeros(len(breaks), dtype=bool)
     blank[1:] = np.diff(np.searchsorted(words.starts, breaks)) == 0
     ends = breaks[blank | np.isin(breaks, text_ends)]
-    return [np.concatenate([[0], np.searchsorted(words.starts, x)]) for x in (breaks, ends)]
+    return [*[np.concatenate([[0], np.searchsorted(words.starts, x)]) for x in (breaks, ends)], words.offsets]
+
+
+def _distinct(at: np.ndarray, before: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Distinct word pairs among those at the places ``at``, in each window of ``size`` places.
+
+    ``before`` is the last earlier place of the same pair, or -1.
+    """
+    inside = np.searchsorted(at, starts + size) - np.searchsorted(at, starts)
+    again = before > at - size
+    return inside - np.searchsorted(at[again] - size, starts) + np.searchsorted(np.sort(before[again]), starts)
+
+
+def _windows(grams: np.ndarray, ends: np.ndarray, notices: Notices) -> Iterator[tuple[int, int, str, float, int]]:
+    """First and last word pair, name, similarity and size of both sets, for the windows that are like a notice of their length.
+
+    Every window that begins with a pair of the notice is compared, and the last one of each text.
+    """
+    low, high = (np.searchsorted(notices.pairs, grams, side) for side in ("left", "right"))
+    place = np.flatnonzero(high > low)
+    if not len(place):
+        return
+    count = (high - low)[place]
+    at = np.repeat(place, count)
+    owner = notices.owner[np.arange(len(at)) - np.repeat(np.cumsum(count) - count - low[place], count)]
+    order = np.argsort(owner, kind="stable")
+    at, bounds = at[order], np.searchsorted(owner[order], np.arange(len(notices.sets) + 1))
+    same = np.argsort(grams, kind="stable")
+    before = np.full(len(grams), -1)
+    before[same[1:]] = np.where(grams[same[1:]] == grams[same[:-1]], same[:-1], -1)
+    for i, (notice, name, size) in enumerate(notices.sets):
+        hits = at[bounds[i] : bounds[i + 1]]
+        text = np.searchsorted(ends, hits, "right")
+        starts = np.minimum(hits, ends[text] - size)
+        starts = np.unique(starts[starts >= ends[text - 1]])
+        shared = _distinct(hits, before[hits], starts, size)
+        enough = shared >= notices.ratio * len(notice) - 1e-9
+        starts, shared = starts[enough], shared[enough]
+        if len(starts):
+            both = _distinct(np.arange(len(grams)), before, starts, size) + len(notice)
+            dice = 2 * shared / both
+            for k in np.flatnonzero(dice >= notices.similarity).tolist():
+                yield int(starts[k]), int(starts[k]) + size - 1, name, float(dice[k]), int(both[k])
 
 
 def scan(texts: list[str | None], notices: Notices) -> list[list[dict]]:
-    """The licence notices in each text, in text order: name, similarity, and place in characters."""
+    """The licence notices in each text, in text order: name, similarity, and place in characters.
+
+    Where several notices fit, the one counts that exceeds the least similarity by most word pairs.
+    """
     words = find_words(texts)
     text_starts = np.concatenate([[0], np.cumsum([len(t or "") + 1 for t in texts])])
-    found: list[dict[tuple[int, int], dict]] = [{} for _ in texts]
-    if not len(notices.known):
-        return [[] for _ in texts]
+    found: list[list[dict]] = [[] for _ in texts]
+    grams, first, text_ends = ngrams(words.hashes, words.offsets, 2)
+    if not len(notices.sets) or not len(grams):
+        return found
+    fits = {(int(first[a]), int(first[b]) + 1, *rest) for a, b, *rest in _windows(grams, text_ends, notices)}
     for offsets in _passages(words, text_starts[1:] - 1):
         grams, _, ends = ngrams(words.hashes, offsets, 2)
-        if not len(grams):
-            continue
-        at = np.minimum(np.searchsorted(notices.known, grams), len(notices.known) - 1)
-        hits = np.concatenate([[0], np.cumsum(notices.known[at] == grams)])
+        at = np.minimum(np.searchsorted(notices.pairs, grams), len(notices.pairs) - 1)
+        hits = np.concatenate([[0], np.cumsum(notices.pairs[at] == grams)])
         shared, size = hits[ends[1:]] - hits[ends[:-1]], np.diff(ends)
-        for i in np.flatnonzero((shared > 0) & (shared >= notices.ratio * notices.sizes[0] / 2) & (size > 0)):
-            match = notices.best(grams[ends[i] : ends[i + 1]])
-            if match:
-                start, end = int(words.starts[offsets[i]]), int(words.ends[offsets[i + 1] - 1])
-                text = int(np.searchsorted(text_starts, start, "right")) - 1
-                place = (start - int(text_starts[text]), end - int(text_starts[text]))
-                found[text][place] = {"license": match[0], "similarity": match[1], "start": place[0], "end": place[1]}
-    return [[x[k] for k in sorted(x)] for x in found]
+        # whole texts only matter where they are too short for a window of the longest notice
+        short = size < notices.longest if offsets is words.offsets else size > 0
+        for i in np.flatnonzero((shared > 0) & (shared >= notices.ratio * notices.sizes[0] / 2) & short):
+            for match in notices.alike(grams[ends[i] : ends[i + 1]]):
+                fits.add((int(offsets[i]), int(offsets[i + 1]) - 1, *match))
+    taken = np.zeros(len(words.starts), dtype=bool)
+    for a, b, name, dice, both in sorted(fits, key=lambda x: (-x[4] * (x[3] - notices.similarity), -x[3], x)):
+        if not taken[a : b + 1].any():
+            taken[a : b + 1] = True
+            start, end = int(words.starts[a]), int(words.ends[b])
+            text = int(np.searchsorted(text_starts, start, "right")) - 1
+            shift = int(text_starts[text])
+            found[text].append({"license": name, "similarity": dice, "start": start - shift, "end": end - shift})
+    return [sorted(x, key=lambda match: match["start"]) for x in found]
 
 
 def find_licenses(
