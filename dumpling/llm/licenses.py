@@ -21,8 +21,7 @@ from dumpling.llm.texts import add_text_columns, find_words, ngrams
 
 SIMILARITY = 0.8
 
-#: Notices by which works name their licence, under the licence's SPDX identifier.
-NOTICES: tuple[tuple[str, str], ...] = (
+_COMMON: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -53,7 +52,129 @@ NOTICES: tuple[tuple[str, str], ...] = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+        "this file except in compliance with the License. You may obtain a copy of the License at https://www.mozilla.org/MPL/",
+    ),
+    (
+        "MIT-0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+)
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
 )
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
+#: Licences that are named in one sentence.
+_NAMES = (
+    ("Apache-1.1", "Apache License, Version 1.1"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("CDDL-1.0", "Common Development and Distribution License, version 1.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("ISC", "ISC License"),
+    ("MIT", "MIT License"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("OFL-1.1", "SIL Open Font License, Version 1.1"),
+    ("Zlib", "zlib License"),
+)
+_GNU = (
+    ("GPL-1.0", "General Public License", "1"),
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+    ("GFDL-1.1", "Free Documentation License", "1.1"),
+    ("GFDL-1.2", "Free Documentation License", "1.2"),
+    ("GFDL-1.3", "Free Documentation License", "1.3"),
+)
+#: Without a version, any version that was ever published may be chosen.
+_GNU_UNVERSIONED = (
+    ("GPL-1.0-or-later", "General Public License"),
+    ("LGPL-2.0-or-later", "Library General Public License"),
+    ("LGPL-2.1-or-later", "Lesser General Public License"),
+    ("AGPL-3.0-or-later", "Affero General Public License"),
+    ("GFDL-1.1-or-later", "Free Documentation License"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_CREATIVE_COMMONS_VERSIONS = (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+
+
+def _all_notices() -> Iterator[tuple[str, str]]:
+    """The common notices and those that only differ in the licence's name and version."""
+    yield from _COMMON
+    yield "BSD-2-Clause", _BSD
+    yield "BSD-3-Clause", f"{_BSD} 3. {_BSD_NAMES}"
+    yield "BSD-4-Clause", f"{_BSD} 3. {_BSD_ADVERTISING} 4. {_BSD_NAMES}"
+    for opening in ("Licensed", "Released", "Distributed"):
+        for license, name in _NAMES:
+            yield license, f"{opening} under the {name}."
+    for opening in ("Licensed", "Released", "Distributed", "This work is licensed"):
+        for license, name in _GNU_UNVERSIONED:
+            yield license, f"{opening} under the GNU {name}."
+        for license, name, version in _GNU:
+            yield f"{license}-only", f"{opening} under the GNU {name}, version {version}."
+            yield f"{license}-or-later", f"{opening} under the GNU {name}, version {version} or later."
+    for license, name, version in _GNU:
+        if license.startswith("GFDL"):
+            grant = f"Permission is granted to copy, distribute and/or modify this document under the terms of the GNU {name}, Version {version}"
+            yield f"{license}-only", f"{grant}."
+            yield f"{license}-or-later", f"{grant} or any later version published by the Free Software Foundation."
+        else:
+            grant = (
+                "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                f"GNU {name} as published by the Free Software Foundation,"
+            )
+            yield f"{license}-only", f"{grant} version {version} of the License."
+            yield f"{license}-or-later", f"{grant} either version {version} of the License, or (at your option) any later version."
+    for code, name in _CREATIVE_COMMONS:
+        for version, region in _CREATIVE_COMMONS_VERSIONS:
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} {region} License."
+
+
+#: Notices by which works name their licence, under the licence's SPDX identifier.
+NOTICES: tuple[tuple[str, str], ...] = tuple(dict.fromkeys(_all_notices()))
 
 
 class Notices:
