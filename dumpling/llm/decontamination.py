@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dumpling.llm.texts import find_words, free_name, ngrams, slices
+from dumpling.llm.storage import keyed
+from dumpling.llm.texts import find_words, ngrams, slices
 
 #: Words in the shortest tile.
 TILE_WORDS = 5
@@ -156,8 +157,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """The rows of ``docs`` that leak no benchmark item, with all their columns."""
-    leaking = find_leaks(docs, benchmark, coverage).select("doc_id").distinct()
-    key = free_name(docs, "leaking_id")
-    leaking = leaking.withColumnRenamed("doc_id", key)
-    return docs.join(leaking, docs["doc_id"] == F.col(key), "left_anti")
+    """The rows of ``docs`` that leak no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    rows, key = keyed(docs, "decontamination-rows")
+    leaking = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), benchmark, coverage)
+    return rows.join(leaking.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)

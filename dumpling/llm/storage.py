@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dumpling.llm.texts import free_name
 from dumpling.session import new_output_dir
 
 
@@ -16,3 +18,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` with a number of its own for each row, and the name of that column.
+
+    The rows are saved with their numbers, so these stay the same whenever they are read.
+    """
+    key = free_name(df, "row_key")
+    return saved(df.withColumn(key, F.monotonically_increasing_id()), name), key
