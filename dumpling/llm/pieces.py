@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ from dumpling.llm.texts import add_text_columns, code_points, hash_spans
 SPACE = "▁"
 #: Entries kept in a task's tables of words and of piece pairs before they start anew.
 MEMORY_ENTRIES = 400_000
+#: Fields of a model file, and the value of the second one for byte-pair models.
+_TRAINER_SPEC, _MODEL_TYPE, _BYTE_PAIR = 2, 3, 2
 
 
 class Vocabulary(NamedTuple):
@@ -41,11 +44,43 @@ class Vocabulary(NamedTuple):
     decoded: list[bytes]
 
 
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """Number and value of each field of a protocol buffer message."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        field, kind = divmod(number(), 8)
+        if kind == 0:
+            yield field, number()
+        else:
+            size = {1: 8, 5: 4}.get(kind) or number()
+            yield field, message[at : at + size]
+            at += size
+
+
+def is_byte_pair(model: bytes) -> bool:
+    """Whether a serialized SentencePiece model is of the byte-pair type; unigram is the format's default."""
+    trainer = b"".join(value for field, value in _fields(model) if field == _TRAINER_SPEC)
+    return dict(_fields(trainer)).get(_MODEL_TYPE) == _BYTE_PAIR
+
+
 def read_vocabulary(model_file: str) -> Vocabulary:
     """The pieces of a SentencePiece byte-pair model with byte fallback.
 
-    Raises ``ValueError`` for a model whose pieces cross a word's end or that has no
-    byte pieces, since words could then not be encoded one by one.
+    Raises ``ValueError`` for a model of another type, whose ids do not follow from
+    merges, and for one whose pieces cross a word's end or that has no byte pieces,
+    since words could then not be encoded one by one.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -61,7 +96,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             decoded.append(piece.replace(SPACE, " ").encode())
-    if not all(byte_ids) or any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in ids):
+    if not is_byte_pair(model.serialized_model_proto()) or not all(byte_ids) or any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in ids):
         raise ValueError(f"{model_file} is not a byte-pair model with byte fallback and pieces inside words")
     name = blake2b(repr(sorted(ids.items())).encode()).hexdigest()
     return Vocabulary(name, ids, scores, byte_ids, decoded)
