@@ -3,7 +3,7 @@
 Rules decide about the urls that they fit. For all other urls their host decides:
 personalised PageRank carries trust from hosts with allowed pages along links, and
 distrust from hosts with blocked pages against them, since a page answers for what
-it links to. A host whose distrust exceeds its trust is blocked.
+it links to. Blocked hosts spread distrust even if none of their pages is known. A host whose distrust exceeds its trust is blocked.
 """
 
 from __future__ import annotations
@@ -46,14 +46,19 @@ def _first_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column,
     return text, verdict
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """``src, dst, n``: how often pages of one host name another host that has pages too.
+def host_links(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``src, dst, n, verdict``: how often pages of one host name another host.
 
     ``pages`` has ``host`` and ``html``; both link targets and hosts named in the text count.
+    The other host has pages too, or a rule for the whole host fits it. ``verdict`` is that
+    rule's decision on hosts without pages, else null.
     """
     named = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_HOST_IN_PAGE), 0)).alias("dst"))
-    counts = named.withColumn("dst", F.translate("dst", _UPPER, _LOWER)).where("src <> '' and dst <> src").groupBy("src", "dst").count()
-    return counts.join(pages.select(F.col("host").alias("dst")).distinct(), "dst").select("src", "dst", F.col("count").alias("n"))
+    counts = named.withColumn("dst", F.translate("dst", _UPPER, _LOWER)).where("src <> '' and dst <> src").groupBy("src", "dst").agg(F.count("*").alias("n"))
+    crawled = pages.select(F.col("host").alias("dst"), F.lit(True).alias("crawled")).distinct()
+    _, decision = _first_rule([r for r in rules if r[2] in ("", "/")], F.col("dst"), F.lit("/"))
+    verdict = F.when(F.col("crawled").isNull(), decision)
+    return counts.join(crawled, "dst", "left").withColumn("verdict", verdict).where("crawled or verdict is not null").select("src", "dst", "n", "verdict")
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -91,11 +96,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         .withColumn("rule", rule)
         .withColumn("decision", decision)
     )
-    links = saved(host_links(pages.select(url_host(F.col("url")).alias("host"), "html")), "host-link-counts")
+    links = saved(host_links(pages.select(url_host(F.col("url")).alias("host"), "html"), rules), "host-link-counts")
     edges = links.select(F.lit("allow").alias("kind"), "src", "dst", "n").union(
         links.select(F.lit("block"), F.col("dst"), F.col("src"), "n")
     )
     known = judged.where("decision is not null and host <> ''").groupBy(F.col("decision").alias("kind"), "host").agg(F.count("*").alias("n"))
+    # a blocked host without pages counts as one page; an allowed one has no links to carry its trust on
+    known = known.union(links.where("verdict = 'block'").select("verdict", "dst", F.lit(1).cast("long")).distinct())
     totals = known.groupBy("kind").agg(F.sum("n").alias("total"))
     seeds = known.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("seed"))
     score = spread(edges, seeds).groupBy("host").agg(
