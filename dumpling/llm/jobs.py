@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.llm import decontamination, labels, language, licenses, near_duplicates, nearest, perplexity, pieces, quality, toxicity, url_filter
+from dumpling.llm import decontamination, labels, language, licenses, mixing, near_duplicates, nearest, perplexity, pieces, quality, toxicity, url_filter
 from dumpling.session import table_path
 
 #: Url rules of the crawl: verdict, host and beginning of the path.
@@ -100,3 +100,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one: ``query_id, rank, vec_id, score``."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn: ``doc_id, size, source_size, target, taken``."""
+    docs = _table(spark, data_dir, "documents")
+    mixed = mixing.mix_sources(docs, mixing.weights_in_turn(docs, [1, 2, 3]), ["doc_id"])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
