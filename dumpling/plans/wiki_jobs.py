@@ -15,6 +15,7 @@ from dumpling.operators import sketches, wiki
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
 from dumpling.sources.lines import read_lines
 from dumpling.sources.records import DEFAULT_CHUNK_BYTES
+from dumpling.sources.text_files import read_tagged_records
 from dumpling.sources.writers import pair_line, write_lines
 
 SIZE_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -46,6 +47,19 @@ def read_dump_records(spark: SparkSession, data_dir: str, *, chunk_bytes: int =
     return result
 
 
+def convert_dump_files(spark: SparkSession, paths: str | list[str], *, output_dir: str | None = None,
+                       num_files: int | None = None) -> DataFrame:
+    """Page records of dump files given by path, plain or compressed: ``file, pos, record, closed``.
+
+    Written as a table of ``num_files`` files, or as many as tasks read the dumps; reports the count.
+    """
+    out = output_folder(spark, output_dir, "dump_files")
+    records, obs = _counted(read_tagged_records(spark, paths, wiki.PAGE_START, wiki.PAGE_END), "dump_files")
+    result = save_table(records if num_files is None else records.repartition(num_files), f"{out}/records")
+    write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
+    return result
+
+
 def fold_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record folded to one line: ``file, pos, folded``."""
     return wiki.folded_records(_records(spark, data_dir))

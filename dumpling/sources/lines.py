@@ -8,11 +8,11 @@ explicit schema, so nothing is inferred and column pruning reaches the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from dumpling.session import table_path
+from dumpling.session import path_exists, table_path
+from dumpling.sources.text_files import load_text_files
 
 LINE_SCHEMA = T.StructType(
     [
@@ -48,36 +48,18 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the line table ``name`` from ``data_dir``."""
+    """Read the line table ``name`` from ``data_dir``.
+
+    Without such a table, the text files in the folder ``name`` are read instead.
+    """
     if name not in LINE_TABLES:
         raise ValueError(f"{name!r} is not a line table; expected one of {LINE_TABLES}")
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, table_path(data_dir, name)) and path_exists(spark, folder):
+        return load_text_files(spark, folder)
     return read_line_table(spark, table_path(data_dir, name))
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the access log: one row per delivered hit."""
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path(data_dir, "access_log"))
-
-
-
-def load_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of text files as ``file, offset, line``, with the byte offset of each line.
-
-    ``paths`` is a file, a folder or a list of them; a path that does not exist is an
-    error. Only LF ends a line. Large files are read in blocks by many tasks: offsets are
-    summed within each block and then over the few rows that describe the blocks, so
-    they do not depend on how the files were split.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        (F.octet_length("value") + 1).cast("long").alias("size"),
-        F.col("value").alias("line"),
-    )
-    blocks = lines.groupBy("file", "block").agg(F.sum("size").alias("block_size"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file", "block", F.coalesce(F.sum("block_size").over(before), F.lit(0)).alias("start"))
-    earlier = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("within", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-    return placed.join(blocks, ["file", "block"]).select("file", (F.col("start") + F.col("within")).alias("offset"), "line")

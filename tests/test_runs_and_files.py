@@ -12,7 +12,7 @@ from dumpling.plans import taxonomy_jobs, wiki_jobs
 from dumpling.plans.common import read_report
 from dumpling.session import fixed_partitioning, latest_path, materialize
 from dumpling.sources.graph_text import parse_ranked_graph
-from dumpling.sources.lines import load_text_files
+from dumpling.sources.text_files import load_text_files
 from tests.conftest import lines_df
 
 
