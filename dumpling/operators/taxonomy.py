@@ -109,6 +109,26 @@ def taxon_links(records: DataFrame) -> DataFrame:
     return named.select("file", "pos", "title", navigation_links(F.col("record")).alias("links"))
 
 
+# A link with the colon and space before it, if they are there.
+RANKED_LINK_PATTERN = r"(?s)(?:: )?\[\[.*?\]\]"
+
+
+def taxon_parents(records: DataFrame) -> DataFrame:
+    """Named records with the taxon that their navigation puts above them: ``file, pos, title, parent``.
+
+    That is the last link of the first Taxonavigation section that follows a rank, as in
+    ``Ordo: [[Aa]]``, up to any ``|`` and otherwise as written. NULL without such a link,
+    and if it is empty or names the page itself.
+    """
+    body = F.regexp_extract("record", NAVIGATION_SECTION_PATTERN, 1)
+    ranked = F.filter(F.regexp_extract_all(body, F.lit(RANKED_LINK_PATTERN), 0), lambda link: link.startswith(": [["))
+    parent = F.substring_index(F.regexp_extract(F.try_element_at(ranked, F.lit(-1)), TAXON_LINK_PATTERN, 1), "|", 1)
+    named = named_records(records).where(F.col("title") != "")
+    return named.select("file", "pos", "title", parent.alias("parent")).withColumn(
+        "parent", F.when((F.col("parent") != "") & (F.col("parent") != F.col("title")), F.col("parent"))
+    )
+
+
 def normalized_titles(page_links: DataFrame) -> DataFrame:
     """Titles written like links: every space and colon turned into ``_``.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.operators import pagerank as pr
-from dumpling.operators import search
+from dumpling.operators import reachability, search
 from dumpling.operators.ordering import with_positions
 from dumpling.plans.common import new_run, observe_counts, output_folder, save_table, write_report
+from dumpling.session import stored
 from dumpling.sources.graph_text import parse_ranked_graph, parse_search_state
 from dumpling.sources.lines import read_lines
 from dumpling.sources.writers import pair_line, write_lines, write_search_state
@@ -35,6 +36,13 @@ def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.out_degree(_nodes(spark, data_dir))
 
 
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected part of each title and link entry, named by its least node: ``node, component, n_nodes``."""
+    graph = stored(read_ranked_graph(spark, data_dir).select("title", "links"), "graph-lines")
+    links = graph.select(F.col("title").alias("a"), F.explode("links").alias("b"))
+    return reachability.components(links, graph.select("title"))
+
+
 def rank_contributions(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
     """Share of rank passed along each link entry: ``src, dst, contribution``."""
     return pr.rank_contributions(_nodes(spark, data_dir), damping=damping)

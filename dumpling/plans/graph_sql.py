@@ -139,3 +139,16 @@ FROM rows JOIN best USING (id) GROUP BY rows.id
 
 MERGE_SEARCH_STATE_SQL = _merged(STATE)
 SEARCH_STEP_SQL = _merged(_expand(STATE))
+
+GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+links AS MATERIALIZED (SELECT title AS a, unnest(links) AS b FROM ({READ_RANKED_GRAPH_SQL})),
+both_ways AS MATERIALIZED (SELECT a, b FROM links UNION SELECT b, a FROM links),
+parts(node, component) USING KEY (node) AS (
+  SELECT node, node FROM (SELECT title AS node FROM ({READ_RANKED_GRAPH_SQL}) UNION SELECT b FROM links)
+  UNION
+  SELECT b, min(moved.component)
+  FROM parts AS moved JOIN both_ways ON a = moved.node JOIN recurring.parts AS known ON known.node = b
+  WHERE moved.component < known.component GROUP BY b)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS n_nodes FROM parts
+"""

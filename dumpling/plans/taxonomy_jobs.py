@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpling.operators import pagerank as pr
-from dumpling.operators import search, taxonomy
+from dumpling.operators import reachability, search, taxonomy
 from dumpling.operators.ordering import with_positions
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
 from dumpling.sources.lines import read_lines
@@ -33,6 +33,12 @@ def taxon_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.taxon_links(_records(spark, data_dir))
 
 
+def taxon_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxa directly below each taxon, and on all levels below it: ``taxon, n_children, n_below``."""
+    parents = taxonomy.taxon_parents(_records(spark, data_dir))
+    return reachability.descendant_counts(parents).withColumnRenamed("node", "taxon")
+
+
 def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.build_graph(taxonomy.taxon_links(_records(spark, data_dir)))
 

@@ -40,6 +40,30 @@ SELECT file, pos, title,
 FROM ({NAMED}) WHERE title <> ''
 """
 
+TAXON_PARENTS = rf"""
+SELECT title, CASE WHEN parent <> '' AND parent <> title THEN parent END AS parent
+FROM (
+  SELECT title,
+         split_part(regexp_extract(list_extract(list_filter(
+           regexp_extract_all(regexp_extract(record, '(?:== Taxonavigation ==|==Taxonavigation==)([^()=]+)', 1),
+                              '(?s)(?:: )?\[\[.*?\]\]'),
+           lambda link: starts_with(link, ': [[')), -1), {LINK}, 1), '|', 1) AS parent
+  FROM ({NAMED}) WHERE title <> '')
+"""
+
+TAXON_SUBTREE_SIZES_SQL = f"""
+WITH RECURSIVE
+links AS MATERIALIZED (SELECT DISTINCT title, parent FROM ({TAXON_PARENTS})),
+below(title, taxon) AS (
+  SELECT title, parent FROM links WHERE parent IS NOT NULL
+  UNION
+  SELECT below.title, links.parent FROM below JOIN links ON links.title = below.taxon WHERE links.parent IS NOT NULL)
+SELECT taxon,
+       (SELECT count(*) FROM links WHERE parent = taxon) AS n_children,
+       (SELECT count(*) FROM below WHERE below.taxon = taxa.taxon AND below.title <> taxa.taxon) AS n_below
+FROM (SELECT title AS taxon FROM links UNION SELECT parent FROM links WHERE parent IS NOT NULL) AS taxa
+"""
+
 BUILD_TAXON_GRAPH_SQL = f"""
 SELECT title, 0.1::DOUBLE AS rank, list_sort(flatten(list(links))) AS links FROM ({TAXON_LINKS_SQL}) GROUP BY title
 """

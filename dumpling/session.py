@@ -84,6 +84,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/dumpling-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the work folder and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after executors were
+    lost, and Spark knows the table's size when it plans joins with it.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_path(spark: SparkSession, path: str) -> str:
     """``path`` when nothing is there yet, else an unused sibling ``path-<time>-<id>``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dumpling.functions.text import fold_whitespace
-from dumpling.session import new_output_dir
+from dumpling.session import stored
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _COMPRESSED = r"\.(bz2|gz|deflate|lz4|snappy|zst)$"
@@ -76,16 +76,6 @@ def _compressed_ends(spark: SparkSession, files: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "file string, marked boolean, ended boolean")
 
 
-def _stored(blocks: DataFrame) -> DataFrame:
-    """A table with a row for each block, written and read again.
-
-    Spark then knows its size and broadcasts it if that is small, else it sorts and merges.
-    """
-    path = new_output_dir(blocks.sparkSession, "text-blocks")
-    blocks.write.parquet(path)
-    return blocks.sparkSession.read.schema(blocks.schema).parquet(path)
-
-
 def text_pieces(spark: SparkSession, paths: str | list[str], separator: str, content: dict[str, Column], matters: Column) -> DataFrame:
     """The texts between separators: ``file, offset, ended`` and ``content``, expressions over the text ``value``.
 
@@ -102,7 +92,7 @@ def text_pieces(spark: SparkSession, paths: str | list[str], separator: str, con
     sizes = pieces.withColumn("place", F.monotonically_increasing_id()).groupBy("file", "file_size", "block").agg(
         F.sum("size").alias("block_size"), F.max_by(matters, "place").alias("matters")
     )
-    sizes = _stored(sizes)
+    sizes = stored(sizes, "text-blocks")
 
     files = sizes.groupBy("file", "file_size").agg(
         F.sum("block_size").alias("total"), F.max("block").alias("last_block"), F.max_by("matters", "block").alias("matters")
@@ -114,13 +104,14 @@ def text_pieces(spark: SparkSession, paths: str | list[str], separator: str, con
 
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0))).join(facts, "file")
-    starts = _stored(starts.select(
+    # Written too, so that Spark broadcasts the table while it is small and no text is shuffled for the join.
+    starts = stored(starts.select(
         "file",
         "block",
         (F.col("start") + F.when(F.col("marked"), len(BYTE_ORDER_MARK)).otherwise(0)).alias("start"),
         F.when((F.col("block") == F.col("last_block")) & ~F.col("ended"), F.col("block_size")).alias("open_end"),
         "marked",
-    ))
+    ), "text-blocks")
     kept = pieces.select(F.xxhash64("file", "block").alias("split"), "size", "file", "block", *[c.alias(n) for n, c in content.items()])
     placed = kept.mapInArrow(_add_places, StructType([*kept.schema.fields, StructField("within", LongType())]))
     ended = F.coalesce(F.col("within") + F.col("size") != F.col("open_end"), F.lit(True))
