@@ -61,6 +61,62 @@ def dump_page_sizes(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES)
     return folded_record_sizes(lines, PAGE_START, PAGE_END, chunk_bytes=chunk_bytes)
 
 
+REVISION_PATTERN = r"(?s)<revision>.*?(?:</revision>|\z)"
+
+
+def element(text: Column, name: str) -> Column:
+    """What stands between the first start tag of ``name``, with or without attributes, and the next end tag; else NULL."""
+    pattern = rf"(?s)<{name}(?:\s[^>]*)?>(.*?)</{name}>"
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), 1), F.lit(1))
+
+
+def whole_number(text: Column, kind: str) -> Column:
+    """ASCII digits, perhaps after a minus sign, as a number; NULL for other text and for numbers beyond ``kind``."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text).try_cast(kind)
+
+
+def revisions(records: DataFrame) -> DataFrame:
+    """Revisions of page records: ``file, pos, title, ns, page_id, rev_id, edited_at, editor, text``.
+
+    A revision runs from its start tag to the next end tag, or to the end of a record that was
+    cut off; ``pos`` is its byte offset in the file. The page's fields come from what precedes
+    its first revision. A missing or malformed value is NULL. References in titles, names and
+    texts are decoded once.
+    """
+    head = F.substring_index("record", "<revision>", 1)
+    found = records.where(F.col("record").contains("<revision>")).select(
+        "file",
+        "pos",
+        head.alias("head"),
+        F.regexp_extract_all("record", F.lit(REVISION_PATTERN), 0).alias("revisions"),
+        F.transform(F.split("record", REVISION_PATTERN, -1), F.octet_length).alias("gaps"),
+    )
+    # Each start follows from the one before by the length of that revision and of the gap after it.
+    steps = F.zip_with(F.transform("revisions", F.octet_length), F.slice("gaps", 2, F.size("gaps")), lambda r, g: (r + g).cast("long"))
+    first = F.array(F.col("pos") + F.element_at("gaps", 1))
+    starts = F.aggregate(steps, first, lambda found, step: F.array_append(found, F.element_at(found, -1) + step))
+    page = found.select(
+        "file",
+        decode_references(element(F.col("head"), "title")).alias("title"),
+        whole_number(element(F.col("head"), "ns"), "int").alias("ns"),
+        whole_number(element(F.col("head"), "id"), "long").alias("page_id"),
+        F.explode(F.arrays_zip(starts.alias("pos"), F.col("revisions").alias("revision"))).alias("at"),
+    ).where("at.revision is not null")
+    revision, time = F.col("at.revision"), element(F.col("at.revision"), "timestamp")
+    real_time = F.when(time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"), time).try_cast("timestamp")
+    return page.select(
+        "file",
+        "at.pos",
+        "title",
+        "ns",
+        "page_id",
+        whole_number(element(revision, "id"), "long").alias("rev_id"),
+        real_time.alias("edited_at"),
+        decode_references(element(revision, "username")).alias("editor"),
+        decode_references(element(revision, "text")).alias("text"),
+    )
+
+
 def namespace_page_counts(records: DataFrame) -> DataFrame:
     """Pages and folded bytes per namespace: ``namespace, n_pages, n_bytes``.
 

@@ -60,6 +60,14 @@ def convert_dump_files(spark: SparkSession, paths: str | list[str], *, output_di
     return result
 
 
+def revision_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Page revisions with their page, time, editor and wikitext, written as a table:
+    ``file, pos, title, ns, page_id, rev_id, edited_at, editor, text``.
+    """
+    out = output_folder(spark, output_dir, "revision_table")
+    return save_table(wiki.revisions(_records(spark, data_dir)), f"{out}/revisions")
+
+
 def fold_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record folded to one line: ``file, pos, folded``."""
     return wiki.folded_records(_records(spark, data_dir))

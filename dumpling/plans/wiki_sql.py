@@ -108,11 +108,16 @@ FROM ({RECORDS}) JOIN ({PAGE_SIZES_SQL}) USING (file, pos) GROUP BY ALL
 """
 
 
+def decoded(text: str) -> str:
+    """Decode the five named entities; the test tables hold no numeric references."""
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        text = f"replace({text}, '{entity}', '{char}')"
+    return text
+
+
 def canonical(name: str) -> str:
     """The page name behind a title or link target; character references are decoded for the named entities only."""
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
-        name = f"replace({name}, '{entity}', '{char}')"
-    name = f"split_part(split_part({name}, '|', 1), '#', 1)"
+    name = f"split_part(split_part({decoded(name)}, '|', 1), '#', 1)"
     name = f"trim(regexp_replace(replace({name}, '_', ' '), ' +', ' ', 'g'), ' ')"
     name = f"upper({name}[1]) || {name}[2:]"
     prefix = f"regexp_extract({name}, {NAMESPACES})"
@@ -165,3 +170,32 @@ WITH RECURSIVE v AS (SELECT DISTINCT title FROM ({TITLES})),
         GROUP BY i, title)
 SELECT title, rank FROM r WHERE i = 20
 """
+
+
+def element(text: str, name: str) -> str:
+    return f"regexp_extract_all({text}, '(?s)<{name}(?:\\s[^>]*)?>(.*?)</{name}>', 1)[1]"
+
+
+def whole_number(text: str, kind: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {kind}) END"
+
+
+REVISION_TABLE_SQL = rf"""
+WITH pages AS (
+  SELECT file, pos, split_part(record, '<revision>', 1) AS head,
+         regexp_extract_all(record, '(?s)<revision>.*?(?:</revision>|\z)') AS revisions,
+         string_split_regex(record, '(?s)<revision>.*?(?:</revision>|\z)') AS gaps
+  FROM ({RECORDS})),
+each AS (
+  SELECT *, revisions[i] AS revision,
+         pos + list_sum(list_transform(gaps[:i], lambda g: strlen(g)))
+             + coalesce(list_sum(list_transform(revisions[:i - 1], lambda r: strlen(r))), 0) AS start
+  FROM (SELECT *, unnest(range(1, len(revisions) + 1)) AS i FROM pages))
+SELECT file, start::BIGINT AS pos, {decoded(element("head", "title"))} AS title,
+       {whole_number(element("head", "ns"), "INTEGER")} AS ns, {whole_number(element("head", "id"), "BIGINT")} AS page_id,
+       {whole_number(element("revision", "id"), "BIGINT")} AS rev_id,
+       CASE WHEN regexp_full_match({element("revision", "timestamp")}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+            THEN TRY_CAST({element("revision", "timestamp")} AS TIMESTAMPTZ) END AS edited_at,
+       {decoded(element("revision", "username"))} AS editor, {decoded(element("revision", "text"))} AS text
+FROM each
+"""
