@@ -2,17 +2,16 @@
 
 Both jobs read access-log rows arriving as Parquet files in a landing folder,
 in arrival (``received_at``) order, and keep their progress and state under a
-run folder so that a stopped job restarts where it stopped:
+run folder so that a stopped job restarts where it stopped.
 
-* Spark's checkpoint holds the source offsets and the de-duplication state;
-* every micro-batch writes its output under its own ``batch_id`` folder; a
-  batch replayed after a failure finds its completed output and writes
-  nothing, so no row is added twice and nothing is ever overwritten.
+A hit delivered twice has one ``hit_id``. The ids seen so far are in Spark's state store, so a repeat
+is dropped and a hit that is delivered late is still counted, however late it
+lands. The store is RocksDB: it keeps state on disk and saves only what a batch changed, so a
+batch takes as long as its own rows need, however many came before.
 
-A hit delivered twice is one ``hit_id`` with identical rows (same arrival
-time). Each batch is compared with the hits that earlier batches accepted on
-the arrival days it touches, so a repeat is dropped and a hit that is
-delivered late is still counted, however late it lands.
+A micro-batch that is replayed after a failure finds the state of the batch before it and
+gives the same rows again. Outputs are such that equal rows written twice, or an attempt that was cut
+off while it was written, change no result.
 """
 
 from __future__ import annotations
@@ -28,11 +27,14 @@ from dumpling.session import fresh_path, list_dirs, materialize, path_exists, wo
 from dumpling.sources.lines import ACCESS_LOG_SCHEMA
 
 HOUR_MICROS = 3_600_000_000
-ACCEPTED_HIT = "hit_id bigint, received_at timestamp, ip string, rt_us bigint"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_hits(spark: SparkSession, landing_dir: str, *, files_per_batch: int = 1) -> DataFrame:
-    """The access log as a stream of delivered hits with their client address; repeats included."""
+    """The access log as a stream of hits with their client address, each ``hit_id`` once."""
     raw = (
         spark.readStream.schema(ACCESS_LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -43,26 +45,7 @@ def arriving_hits(spark: SparkSession, landing_dir: str, *, files_per_batch: int
         "received_at",
         client_address(F.col("line")).alias("ip"),
         F.unix_micros(request_time(F.col("line"))).alias("rt_us"),
-    )
-
-
-def first_deliveries(batch: DataFrame, run_dir: str, batch_id: int) -> DataFrame:
-    """The hits of ``batch`` that no earlier batch delivered, saved under ``run_dir/hits``.
-
-    Only accepted hits of the same arrival days are read, and a batch replayed
-    after a failure gets the rows it saved before.
-    """
-    spark, root = batch.sparkSession, f"{run_dir}/hits"
-    schema = f"{ACCEPTED_HIT}, received_day date, batch_id bigint, attempt string"
-    if not _batch_done(spark, root, batch_id):
-        hits = batch.dropDuplicates(["hit_id", "received_at"]).withColumn("received_day", F.to_date("received_at"))
-        if list_dirs(spark, root):
-            days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
-            earlier = spark.read.schema(schema).parquet(root).where(F.col("received_day").isin(days))
-            earlier = earlier.where(F.col("batch_id") < F.lit(batch_id)).select("hit_id", "received_at")
-            hits = hits.join(earlier, ["hit_id", "received_at"], "left_anti")
-        hits.write.mode("errorifexists").partitionBy("received_day").parquet(_attempt_path(root, batch_id))
-    return spark.read.schema(schema).parquet(root).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id", "attempt")
+    ).dropDuplicates(["hit_id"])
 
 
 # ---------------------------------------------------------------------------
@@ -73,19 +56,16 @@ def start_hits_per_ip(spark: SparkSession, landing_dir: str, run_dir: str, *, fi
                       available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the running count of hits per address.
 
-    After each batch the hits that it added (``ip, hits``) are written to
-    ``run_dir/totals/batch_id=N``; :func:`current_hits_per_ip` adds them up.
+    After each batch the new totals of the addresses in it (``ip, hits``) are written to
+    ``run_dir/totals/batch_id=N``; :func:`current_hits_per_ip` finds the latest ones.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if _batch_done(batch.sparkSession, f"{run_dir}/totals", batch_id):
-            return
-        hits = first_deliveries(batch, run_dir, batch_id).where(F.col("ip").isNotNull())
-        added = hits.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
-        added.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
+        batch.write.mode("errorifexists").parquet(_attempt_path(f"{run_dir}/totals", batch_id))
 
-    stream = arriving_hits(spark, landing_dir, files_per_batch=files_per_batch).writeStream
-    return _start_update(spark, stream, run_dir, write_batch, available_now, state_partitions)
+    hits = arriving_hits(spark, landing_dir, files_per_batch=files_per_batch).where("ip is not null")
+    totals = hits.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    return _start_update(spark, totals.writeStream.outputMode("update"), run_dir, write_batch, available_now, state_partitions)
 
 
 def _start_update(spark: SparkSession, stream, run_dir: str, handler, available_now: bool,
@@ -99,20 +79,23 @@ def _start_update(spark: SparkSession, stream, run_dir: str, handler, available_
     """
     writer = stream.foreachBatch(handler).option("checkpointLocation", f"{run_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    settings = dict(STATE_STORE)
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def current_hits_per_ip(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The latest total of every address: ``ip, hits``."""
+    """The latest total of every address: ``ip, hits``. Totals only grow, so that is the greatest one."""
     log = spark.read.parquet(f"{run_dir}/totals")
-    return log.groupBy("ip").agg(F.sum("hits").alias("hits"))
+    return log.groupBy("ip").agg(F.max("hits").alias("hits"))
 
 
 # ---------------------------------------------------------------------------
@@ -129,18 +112,10 @@ def _attempt_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 
 
-def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """Whether some attempt at the batch's output completed."""
+def _finished(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The folder of a completed attempt at the batch's output, if there is one."""
     folder = f"{root}/batch_id={batch_id}"
-    return any(path_exists(spark, f"{folder}/{a}/_SUCCESS") for a in list_dirs(spark, folder))
-
-
-def _latest_version(spark: SparkSession, root: str) -> int:
-    best = -1
-    for name in list_dirs(spark, root):
-        if name.startswith("batch_id=") and _batch_done(spark, root, int(name.split("=", 1)[1])):
-            best = max(best, int(name.split("=", 1)[1]))
-    return best
+    return next((f"{folder}/{a}" for a in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{a}/_SUCCESS")), None)
 
 
 def _running_max_before(rows: DataFrame, carried_us: int | None) -> DataFrame:
@@ -191,17 +166,16 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch belongs to the stream's own session, which carries its partition sizing.
         session = batch.sparkSession
-        if _batch_done(session, state_root, batch_id):
+        if _finished(session, state_root, batch_id):
             return
-        last = _latest_version(session, state_root)
         open_counts = None
         carried_us = None
-        if last >= 0:
-            prev = session.read.parquet(f"{state_root}/batch_id={last}")
+        if batch_id > 0:
+            prev = session.read.parquet(_finished(session, state_root, batch_id - 1))
             carried_us = prev.agg(F.max("seen_us")).first()[0]
             open_counts = prev.where(F.col("window_start").isNotNull()).select("window_start", "ip", "hits")
-        rows = first_deliveries(batch, run_dir, batch_id).where("ip is not null and rt_us is not null")
-        rows = rows.select("ip", "received_at", "rt_us")
+        # The batch is read several times below, so the state store is asked about its hits once.
+        rows = materialize(batch.where("ip is not null and rt_us is not null").select("ip", "received_at", "rt_us"))
         scored = _running_max_before(rows, carried_us)
         on_time = scored.where(F.col("m_us").isNull() | (F.col("rt_us") >= F.col("m_us") - F.lit(lateness)))
         hour = F.timestamp_micros(F.floor(F.col("rt_us") / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
@@ -215,10 +189,9 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
             closes = F.lit(False)
         else:
             closes = F.unix_micros("window_start") + F.lit(HOUR_MICROS) <= F.lit(seen - lateness)
-        if not _batch_done(session, f"{run_dir}/flagged", batch_id):
-            counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("errorifexists").parquet(
-                _attempt_path(f"{run_dir}/flagged", batch_id)
-            )
+        counts.where(closes & (F.col("hits") > F.lit(threshold))).write.mode("errorifexists").parquet(
+            _attempt_path(f"{run_dir}/flagged", batch_id)
+        )
         kept = counts.where(~closes).select(
             "window_start", "ip", "hits", F.lit(None).cast("long").alias("seen_us")
         )
@@ -233,10 +206,11 @@ def start_windowed_heavy_hitters(spark: SparkSession, landing_dir: str, run_dir:
 def flush_windows(spark: SparkSession, run_dir: str, *, threshold: int = 100) -> None:
     """Close every open window once the whole input has arrived, writing its heavy hitters."""
     state_root = f"{run_dir}/state"
-    last = _latest_version(spark, state_root)
-    if last < 0:
+    batches = sorted((int(name.removeprefix("batch_id=")) for name in list_dirs(spark, state_root)), reverse=True)
+    last = next(filter(None, (_finished(spark, state_root, b) for b in batches)), None)
+    if last is None:
         return
-    prev = spark.read.parquet(f"{state_root}/batch_id={last}")
+    prev = spark.read.parquet(last)
     prev.where(F.col("window_start").isNotNull() & (F.col("hits") > F.lit(threshold))).select(
         "window_start", "ip", "hits"
     ).write.mode("errorifexists").parquet(fresh_path(spark, f"{run_dir}/flagged_at_end"))
@@ -249,4 +223,4 @@ def flagged_windows(spark: SparkSession, run_dir: str) -> DataFrame:
         if name.startswith("flagged_at_end") and path_exists(spark, f"{run_dir}/{name}/_SUCCESS"):
             flagged = flagged.unionByName(spark.read.parquet(f"{run_dir}/{name}").select("window_start", "ip", "hits"))
             break
-    return flagged
+    return flagged.distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -98,6 +99,35 @@ def test_hits_per_ip_counts_each_hit_once_across_restarts(spark, tmp_path):
     assert got == dict(expected)
 
 
+def test_an_unfinished_or_repeated_attempt_changes_nothing(spark, tmp_path):
+    rows, landing = _rows(), str(tmp_path / "landing")
+    _deliver(spark, rows, landing, "part")
+    for run, start, result in (
+        ("hits", weblog_stream.start_hits_per_ip, weblog_stream.current_hits_per_ip),
+        ("windows", lambda *a: weblog_stream.start_windowed_heavy_hitters(*a, threshold=20), weblog_stream.flagged_windows),
+    ):
+        run_dir = str(tmp_path / run)
+        start(spark, landing, run_dir).awaitTermination()
+        before = sorted(result(spark, run_dir).collect())
+        for attempt in [p for p in (tmp_path / run).glob("*/batch_id=*/attempt=*")]:
+            shutil.copytree(attempt, attempt.with_name("attempt=0"), ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+        assert before and sorted(result(spark, run_dir).collect()) == before
+        _deliver(spark, [(999, BASE + dt.timedelta(hours=9), "02/Mar/2026:09:00:00 +0000", "10.0.0.3")], landing, run)
+        start(spark, landing, run_dir).awaitTermination()
+        after = sorted(result(spark, run_dir).collect())
+        assert set(before) <= set(after)
+
+
+def test_ids_are_kept_in_the_state_store(spark, tmp_path):
+    rows, landing = _rows(), str(tmp_path / "landing")
+    for i, part in enumerate((rows[:100], rows[50:])):
+        _deliver(spark, part, landing, f"part-{i}")
+        query = weblog_stream.start_hits_per_ip(spark, landing, str(tmp_path / "run"))
+        query.awaitTermination()
+    ids = next(s for s in query.lastProgress["stateOperators"] if s["operatorName"] == "dedupe")
+    assert ids["numRowsTotal"] == len(rows) and "rocksdbPutCount" in ids["customMetrics"]
+
+
 def test_hits_that_land_late_are_counted(spark, tmp_path):
     landing, run_dir = str(tmp_path / "landing"), str(tmp_path / "run")
     stamp = "02/Mar/2026:00:00:00 +0000"
