@@ -21,7 +21,14 @@ from dumpling.functions.text import (
 )
 from dumpling.operators.counts import keys_in_several_rows
 from dumpling.operators.ordering import with_positions
-from dumpling.sources.records import DEFAULT_CHUNK_BYTES, folded_record_sizes, tagged_records, tagged_values
+from dumpling.sources.records import (
+    DEFAULT_CHUNK_BYTES,
+    folded_record_sizes,
+    matches_in_records,
+    tagged_records,
+    tagged_spans,
+    tagged_values,
+)
 
 PAGE_START, PAGE_END = "<page>", "</page>"
 TITLE_START, TITLE_END = "<title>", "</title>"
@@ -171,6 +178,17 @@ def wiki_links(records: DataFrame) -> DataFrame:
     )
 
 
+def page_spans(lines: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Byte extents of the records of :func:`dump_records`, a row for each."""
+    return tagged_spans(lines, PAGE_START, PAGE_END, unterminated="keep", chunk_bytes=chunk_bytes)
+
+
+def dump_links(lines: DataFrame, spans: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """The links of :func:`wiki_links` straight from dump lines, without shuffling their text: ``file, pos, target``."""
+    found = matches_in_records(lines, spans, PAGE_START, PAGE_END, "[[", "]]", chunk_bytes=chunk_bytes)
+    return found.select("file", "pos", fold_whitespace(F.col("match")).alias("target"))
+
+
 def link_counts(links: DataFrame) -> DataFrame:
     """Occurrences of each target: ``target, n``. Hub targets are summed per task first."""
     return links.groupBy("target").agg(F.count(F.lit(1)).alias("n"))

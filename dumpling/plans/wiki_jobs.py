@@ -33,6 +33,11 @@ def _titles(spark: SparkSession, data_dir: str, chunk_bytes: int = DEFAULT_CHUNK
     return wiki.title_elements(_lines(spark, data_dir), chunk_bytes=chunk_bytes)
 
 
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return wiki.dump_links(lines, wiki.page_spans(lines))
+
+
 def _counted(records: DataFrame, name: str):
     return observe_counts(records, name, records=F.count(F.lit(1)))
 
@@ -117,7 +122,7 @@ def page_titles(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def wiki_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link occurrence of every page record: ``file, pos, target``."""
-    return wiki.wiki_links(_records(spark, data_dir)).drop("n")
+    return _links(spark, data_dir)
 
 
 def link_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -127,11 +132,12 @@ def link_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     that supersedes an earlier one, and reports the number of records read.
     """
     out = output_folder(spark, output_dir, "link_counts")
-    records, obs = _counted(_records(spark, data_dir), "link_records")
-    counts = save_table(wiki.link_counts(wiki.wiki_links(records)), f"{out}/table")
+    lines = _lines(spark, data_dir)
+    spans = wiki.page_spans(lines)
+    counts = save_table(wiki.link_counts(wiki.dump_links(lines, spans)), f"{out}/table")
     write_lines(counts.orderBy("target").select(pair_line(F.col("target"), F.col("n"))), f"{out}/text",
                 mode="new")
-    write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
+    write_report(spark, f"{out}/report", {"records": spans.count()})
     return counts
 
 
@@ -146,7 +152,7 @@ def dump_file_check(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 
 
 def _inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = wiki.link_counts(wiki.wiki_links(_records(spark, data_dir)))
+    counts = wiki.link_counts(_links(spark, data_dir))
     return wiki.title_inlinks(_titles(spark, data_dir), counts)
 
 
@@ -174,26 +180,26 @@ def most_linked_titles(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     out = output_folder(spark, output_dir, "most_linked_titles")
     lines = _lines(spark, data_dir)
-    records, obs = _counted(wiki.dump_records(lines), "most_linked_records")
-    inlinks = wiki.title_inlinks(wiki.title_elements(lines), wiki.link_counts(wiki.wiki_links(records)))
+    spans = wiki.page_spans(lines)
+    inlinks = wiki.title_inlinks(wiki.title_elements(lines), wiki.link_counts(wiki.dump_links(lines, spans)))
     ranked = save_table(wiki.most_linked_titles(inlinks), f"{out}/table")
     text, written = observe_counts(ranked.orderBy("pos").select(pair_line(F.col("n"), F.col("title"))),
                                    "most_linked_rows", rows=F.count(F.lit(1)))
     write_lines(text, f"{out}/text", mode="new")
     write_report(spark, f"{out}/report",
-                 {"records": obs.get.get("records", 0), "rows_written": written.get.get("rows", 0)})
+                 {"records": spans.count(), "rows_written": written.get.get("rows", 0)})
     return ranked
 
 
 def red_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link targets that no title equals, with their counts: ``target, n``."""
-    counts = wiki.link_counts(wiki.wiki_links(_records(spark, data_dir)))
+    counts = wiki.link_counts(_links(spark, data_dir))
     return wiki.red_links(counts, _titles(spark, data_dir))
 
 
 def canonical_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links per page, however its name is spelled in them, and whether it exists: ``target, n, exists``."""
-    counts = wiki.link_counts(wiki.wiki_links(_records(spark, data_dir)))
+    counts = wiki.link_counts(_links(spark, data_dir))
     return wiki.canonical_link_counts(counts, _titles(spark, data_dir))
 
 
@@ -238,7 +244,7 @@ def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact link occurrences and an estimate of distinct targets: ``n_links, n_targets``."""
-    links = wiki.wiki_links(_records(spark, data_dir))
+    links = _links(spark, data_dir)
     return links.agg(
         F.count(F.lit(1)).alias("n_links"),
         sketches.distinct_estimate("target").alias("n_targets"),
@@ -247,5 +253,5 @@ def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets with more than 0.1% of all link occurrences, with estimates: ``target, est_n``."""
-    links = wiki.wiki_links(_records(spark, data_dir))
+    links = _links(spark, data_dir)
     return sketches.frequent_items(links, "target").withColumnRenamed("est", "est_n")

@@ -32,9 +32,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpling.functions.text import bytes_len, fold_inside, fold_whitespace
-from dumpling.session import materialize, work_dir
+from dumpling.session import materialize, stored, work_dir
 
 DEFAULT_CHUNK_BYTES = 32 * 1024 * 1024
+# Lines around a record that has to be put together are found by cells of this size.
+CELL_BYTES = 64 * 1024
 
 
 def _alternation(*markers: str) -> str:
@@ -52,10 +54,10 @@ def _line_text() -> Column:
 
 
 def marker_events(lines: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per occurrence of either marker: ``file, pos, is_start, line_end``.
+    """One row per occurrence of either marker: ``file, pos, is_start, line_start, line_end``.
 
-    ``pos`` is the byte offset of the marker's first byte in its file and
-    ``line_end`` the offset just past its line's LF. Only lines that contain a
+    ``pos`` is the byte offset of the marker's first byte in its file, ``line_start`` that
+    of its line and ``line_end`` the offset just past its line's LF. Only lines that contain a
     marker reach the positional work.
     """
     pattern = _alternation(start, end)
@@ -76,6 +78,7 @@ def marker_events(lines: DataFrame, start: str, end: str) -> DataFrame:
         " + aggregate(slice(_pieces, 1, i + 1), 0L, (a, p) -> a + octet_length(p))"
         " + aggregate(slice(_marks, 1, i), 0L, (a, x) -> a + octet_length(x)),"
         "'is_start', m = _start,"
+        "'line_start', offset,"
         "'line_end', offset + octet_length(line) + 1))"
     )
     return found.select("file", F.inline(positions))
@@ -89,11 +92,11 @@ def tagged_spans(
     unterminated: str = "keep",
     chunk_bytes: int = DEFAULT_CHUNK_BYTES,
 ) -> DataFrame:
-    """Byte extents of the records: ``file, start, end, start_line_end``.
+    """Byte extents of the records: ``file, start, end, start_line, start_line_end``.
 
     ``end`` is the exclusive byte end of the end marker, or NULL for a record
     whose end marker never comes (it then runs to the end of its file);
-    ``start_line_end`` is where the line of the start marker ends, so a record
+    ``start_line`` and ``start_line_end`` are where the line of the start marker begins and ends, so a record
     lies on one line when ``end <= start_line_end``. With
     ``unterminated="drop"`` such records are left out.
     """
@@ -110,6 +113,7 @@ def tagged_spans(
         "chunk",
         "pos",
         "is_start",
+        "line_start",
         "line_end",
         F.lag("is_start").over(in_chunk).alias("prev_is_start"),
         F.min(F.when(~F.col("is_start"), F.col("pos")))
@@ -136,6 +140,7 @@ def tagged_spans(
             "file",
             F.col("pos").alias("start"),
             (F.coalesce(F.col("next_end"), F.col("carried_end")) + F.lit(len(end.encode("utf-8")))).alias("end"),
+            F.col("line_start").alias("start_line"),
             F.col("line_end").alias("start_line_end"),
         )
     )
@@ -173,34 +178,26 @@ def _segments(lines: DataFrame, start: str, end: str, chunk_bytes: int) -> DataF
     return segs.where(F.col("text") != "").withColumn("chunk", _chunk(F.col("pos"), chunk_bytes))
 
 
+def _with_last_chunk(lines: DataFrame, spans: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add to record extents the ``last_chunk`` that each reaches into.
+
+    An open record runs to its file's last chunk. There is at most one per file, so only
+    those few rows meet the per-file table (which reads just file and offset).
+    """
+    closed = spans.where(F.col("end").isNotNull()).withColumn("last_chunk", _chunk(F.col("end") - 1, chunk_bytes))
+    file_last = lines.groupBy("file").agg(_chunk(F.max("offset"), chunk_bytes).alias("last_chunk"))
+    return closed.unionByName(spans.where(F.col("end").isNull()).join(file_last, "file"))
+
+
 def _record_segments(
-    lines: DataFrame,
-    start: str,
-    end: str,
-    content: Column,
-    *,
-    unterminated: str,
-    chunk_bytes: int,
-    sparse: bool = False,
+    lines: DataFrame, spans: DataFrame, start: str, end: str, content: Column, *, chunk_bytes: int, sparse: bool = False
 ) -> DataFrame:
     """The segments inside records: ``file, chunk, pos, content, rec``.
 
-    ``content`` is what the caller needs of a segment, an expression over the columns of
-    :func:`_segments`; nothing else of the text is shuffled. ``rec`` holds the record's
-    ``start``, ``end`` and ``last_chunk``.
+    ``spans`` are the records' extents with their last chunk. ``content`` is what the caller needs of
+    a segment, an expression over the columns of :func:`_segments`; nothing else of the text is shuffled, and
+    segments for which it is NULL are left out. ``rec`` holds the record's ``start``, ``end`` and ``last_chunk``.
     """
-    spans = tagged_spans(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
-    last_byte_chunk = _chunk(F.col("end") - 1, chunk_bytes)
-    spans = spans.withColumn("last_chunk", last_byte_chunk)
-    if unterminated == "keep":
-        # An open record runs to its file's last chunk. There is at most one per file, so only
-        # those few rows meet the per-file table (which reads just file and offset).
-        file_last = lines.groupBy("file").agg(_chunk(F.max("offset"), chunk_bytes).alias("file_last_chunk"))
-        open_spans = spans.where(F.col("end").isNull()).drop("last_chunk").join(file_last, "file").select(
-            "file", "start", "end", "start_line_end", F.col("file_last_chunk").alias("last_chunk")
-        )
-        spans = spans.where(F.col("end").isNotNull()).unionByName(open_spans)
-
     rec = F.struct("start", "end", "last_chunk")
     anchors = spans.select(
         "file",
@@ -232,7 +229,7 @@ def _record_segments(
         F.lit(1).alias("kind"),
         F.lit(None).cast(anchors.schema["rec"].dataType).alias("rec"),
         content.alias("content"),
-    )
+    ).where("content is not null")
     anchors = anchors.withColumn("content", F.lit(None).cast(segs.schema["content"].dataType))
     # Each segment belongs to the latest record anchor at or before it in its chunk.
     upto_here = (
@@ -272,9 +269,13 @@ def tagged_records(
     record spanning several lines covers, take part in the text assembly,
     instead of every line. The rows are the same either way.
     """
-    owned = _record_segments(
-        lines, start, end, F.col("text"), unterminated=unterminated, chunk_bytes=chunk_bytes, sparse=sparse
-    )
+    spans = tagged_spans(lines, start, end, unterminated=unterminated, chunk_bytes=chunk_bytes)
+    return _whole_records(lines, _with_last_chunk(lines, spans, chunk_bytes), start, end, chunk_bytes=chunk_bytes, sparse=sparse)
+
+
+def _whole_records(lines: DataFrame, spans: DataFrame, start: str, end: str, *, chunk_bytes: int, sparse: bool = False) -> DataFrame:
+    """Put together the text of the records in ``spans``: ``file, pos, record, closed``."""
+    owned = _record_segments(lines, spans, start, end, F.col("text"), chunk_bytes=chunk_bytes, sparse=sparse)
     # Join each record's segments within a chunk; the grouping keeps the (file, chunk) partitioning.
     pieces = owned.groupBy("file", "chunk", "rec").agg(
         F.array_sort(F.collect_list(F.struct("pos", "content"))).alias("parts")
@@ -317,7 +318,8 @@ def folded_record_sizes(
         bytes_len(fold_inside(F.when(at_line_start, F.ltrim(text)).otherwise(text))).alias("n_bytes"),
         F.when(at_line_start, 0).otherwise(spaces).alias("spaces"),
     )
-    segments = _record_segments(lines, start, end, size, unterminated="keep", chunk_bytes=chunk_bytes)
+    spans = _with_last_chunk(lines, tagged_spans(lines, start, end, chunk_bytes=chunk_bytes), chunk_bytes)
+    segments = _record_segments(lines, spans, start, end, size, chunk_bytes=chunk_bytes)
     after_marker = F.col("pos") == F.col("rec.start") + F.lit(len(start.encode("utf-8")))
     saved = F.when(after_marker, F.greatest(F.col("content.spaces") - 1, F.lit(0))).otherwise(0)
     return segments.groupBy("file", F.col("rec.start").alias("pos")).agg(
@@ -325,6 +327,40 @@ def folded_record_sizes(
     )
 
 
+def matches_in_records(
+    lines: DataFrame, spans: DataFrame, start: str, end: str, opening: str, closing: str, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """Texts from each ``opening`` to the first ``closing`` after it within a record: ``file, pos, match``.
+
+    ``spans`` are the records' extents by :func:`tagged_spans`, and ``pos`` is the record's start. The scan of a
+    record resumes after each match; one left open at the record's end gives nothing.
+
+    Matches are taken line by line where the text is read, so only they are shuffled. That is
+    exact unless a line leaves a match open: only records with such a line are put together
+    whole, from the lines in the small cells of their files that they cover.
+    """
+    spans = _with_last_chunk(lines, spans, chunk_bytes)
+    text, pattern = F.col("text"), f"(?s){re.escape(opening)}(.*?){re.escape(closing)}"
+    left_open = F.substring_index(text, closing, -1).contains(opening)
+    content = F.when(
+        text.contains(opening),
+        F.struct(F.regexp_extract_all(text, F.lit(pattern), 1).alias("matches"), left_open.alias("left_open")),
+    )
+    owned = _record_segments(lines, spans, start, end, content, chunk_bytes=chunk_bytes)
+    owned = stored(owned.select("file", F.col("rec.start").alias("pos"), "content.*"), "matches-in-lines")
+    open_records = stored(owned.where("left_open").select("file", "pos").distinct(), "open-records")
+    by_line = owned.join(open_records, ["file", "pos"], "left_anti").select("file", "pos", F.explode("matches").alias("match"))
+
+    several_lines = spans.withColumnRenamed("start", "pos").join(open_records, ["file", "pos"], "left_semi").withColumnRenamed("pos", "start")
+    last_byte = F.coalesce(F.col("end"), (F.col("last_chunk") + 1) * chunk_bytes)
+    cells = F.sequence(_chunk(F.col("start_line"), CELL_BYTES), _chunk(last_byte, CELL_BYTES))
+    covered = stored(several_lines.select("file", F.explode(cells).alias("cell")).distinct(), "open-cells")
+    inside = lines.withColumn("cell", _chunk(F.col("offset"), CELL_BYTES)).join(covered, ["file", "cell"], "left_semi").drop("cell")
+    whole = _whole_records(inside, several_lines, start, end, chunk_bytes=chunk_bytes)
+    across = whole.select("file", "pos", F.explode(F.regexp_extract_all("record", F.lit(pattern), 1)).alias("match"))
+    return by_line.unionByName(across)
+
+
 def tagged_values(
     lines: DataFrame,
     start: str,
