@@ -10,18 +10,22 @@ with ``c = d / n`` for the project's own rule (``formula="reference"``) and
 self-links count. A link target outside V gets a score but no teleport term
 and a NULL link list, and passes nothing on in later rounds.
 
-:func:`run_pagerank` iterates the rule on a static edge table: the edges are
-exploded, salted and checkpointed once, and each round only shuffles the
-ranks (one row per node and salt) and the summed contributions.
+:func:`run_pagerank` iterates the rule on static tables in the run's folder: the edges are
+exploded, salted and stored in buckets once, and each round only shuffles the
+ranks (one row per node and salt) and the summed contributions. A run that was
+stopped continues from these tables and its last saved round.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpling.session import fresh_path, list_dirs, materialize, partitions_for, path_exists, work_dir
-from dumpling.sources.graph_text import parse_snapshot_lines
+from dumpling.session import fresh_path, latest_path, list_dirs, partitions_for, path_exists, work_dir
 from dumpling.sources.writers import write_ranked_graph
 
 FORMULAS = ("reference", "standard")
@@ -88,47 +92,108 @@ def pagerank_step(nodes: DataFrame, *, damping: float = 0.85, n: int | None = No
     return _combine(nodes, sums, (1.0 - damping) / n)
 
 
-def snapshot_path(run_dir: str, round_no: int) -> str:
-    return f"{run_dir}/snapshots/round-{round_no:04d}"
-
+def _latest_round(spark: SparkSession, run_dir: str) -> int:
+    """Number of the latest round whose ranks are complete (0 when there is none).
 
-def complete_snapshot(spark: SparkSession, run_dir: str, round_no: int) -> str:
-    """The complete snapshot folder of a round (a retried round may sit in a sibling folder)."""
-    for name in list_dirs(spark, f"{run_dir}/snapshots"):
-        if name.startswith(f"round-{round_no:04d}") and path_exists(spark, f"{run_dir}/snapshots/{name}/_SUCCESS"):
-            return f"{run_dir}/snapshots/{name}"
-    raise ValueError(f"round {round_no} has no complete snapshot under {run_dir}")
+    Spark writes the ``_SUCCESS`` marker last, so a round that failed half-way is ignored.
+    """
+    root = f"{run_dir}/ranks"
+    complete = [name for name in list_dirs(spark, root) if path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    return max((int(name.split("-")[1]) for name in complete), default=0)
 
 
-def latest_snapshot(spark: SparkSession, run_dir: str) -> int:
-    """Number of the latest complete snapshot under ``run_dir`` (0 when there is none).
+def _save_static_tables(graph: DataFrame, run_dir: str, n: int | None, edges_per_salt: int) -> None:
+    """Store what stays the same in all rounds under ``run_dir``.
 
-    A snapshot is complete when its folder holds Spark's ``_SUCCESS`` marker,
-    which the write commits last, so a round that failed half-way is ignored.
+    ``nodes`` has ``title, links``; ``sources`` the ``n_salts`` that each title's links are cut into, so
+    that rounds need not read the links for it; ``edges`` one row per link, in buckets by source and salt;
+    ``sizes``, written last, the page count ``n`` and the number of buckets.
     """
-    best, where = 0, None
-    for name in list_dirs(spark, f"{run_dir}/snapshots"):
-        if name.startswith("round-") and path_exists(spark, f"{run_dir}/snapshots/{name}/_SUCCESS"):
-            number = int(name.split("-")[1])
-            if number > best:
-                best, where = number, f"{run_dir}/snapshots/{name}"
-    return best
+    spark = graph.sparkSession
 
+    def save(df: DataFrame, name: str) -> DataFrame:
+        path = fresh_path(spark, f"{run_dir}/{name}")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
-def _static_edges(nodes: DataFrame, edges_per_salt: int, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """The salted edge table ``src, salt, dst, inv_degree`` and each source's salt count."""
+    nodes = save(graph.select("title", "links"), "nodes")
+    n_salts = F.ceil(F.size("links") / F.lit(edges_per_salt)).cast("int").alias("n_salts")
+    save(nodes.select("title", n_salts), "sources")
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.coalesce(F.sum(F.size("links")), F.lit(0))).first()
+    buckets = partitions_for(n_edges, EDGES_PER_PARTITION)
     exploded = nodes.select(
         F.col("title").alias("src"),
         F.posexplode("links").alias("i", "dst"),
         (F.lit(1.0) / F.size("links")).alias("inv_degree"),
     )
     edges = exploded.select("src", (F.col("i") / F.lit(edges_per_salt)).cast("int").alias("salt"), "dst", "inv_degree")
-    edges = materialize(edges.repartition(partitions, "src", "salt"), partitioned=True)
-    salts = nodes.where(F.size("links") > 0).select(
-        F.col("title").alias("src"),
-        F.ceil(F.size("links") / F.lit(edges_per_salt)).cast("int").alias("n_salts"),
+    name, path = f"dumpling_edges_{uuid.uuid4().hex}", fresh_path(spark, f"{run_dir}/edges")
+    written = edges.repartition(buckets, "src", "salt").write.format("parquet").bucketBy(buckets, "src", "salt")
+    written.option("path", path).saveAsTable(name)
+    spark.sql(f"DROP TABLE {name}")
+    save(spark.createDataFrame([(n_nodes if n is None else n, buckets)], "n long, buckets int"), "sizes")
+
+
+@contextmanager
+def _stored_edges(spark: SparkSession, run_dir: str, buckets: int) -> Iterator[DataFrame]:
+    """The stored edges as a table that Spark knows to be in buckets, so that joins do not shuffle it.
+
+    Its name in the catalogue lasts as long as the rounds run; the files stay.
+    """
+    name, path = f"dumpling_edges_{uuid.uuid4().hex}", latest_path(spark, f"{run_dir}/edges")
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} (src STRING, salt INT, dst STRING, inv_degree DOUBLE) USING parquet "
+        f"CLUSTERED BY (src, salt) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
-    return edges, salts
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _contributions(edges: DataFrame, ranks: DataFrame, sources: DataFrame, buckets: int, coef: float) -> DataFrame:
+    """What each link passes on in a round: ``dst, c``. Only the ranks are shuffled, one row for each salt."""
+    salted = ranks.join(sources.where("n_salts > 0"), "title").select(
+        F.col("title").alias("src"), F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"), "rank"
+    )
+    return edges.join(salted.repartition(buckets, "src", "salt"), ["src", "salt"]).select(
+        "dst", (F.lit(coef) * F.col("rank") * F.col("inv_degree")).alias("c")
+    )
+
+
+def _run_rounds(
+    spark: SparkSession, run_dir: str, ranks: DataFrame, first_round: int, rounds: int, damping: float, formula: str, snapshots: str
+) -> DataFrame:
+    """Run the rounds on the stored tables, starting from ``title, rank``; returns the last round."""
+    nodes, sources, sizes = (spark.read.parquet(latest_path(spark, f"{run_dir}/{name}")) for name in ("nodes", "sources", "sizes"))
+    n, buckets = sizes.first()
+    coef, teleport = _coefficient(damping, n, formula), (1.0 - damping) / n
+    result = None
+    with _stored_edges(spark, run_dir, buckets) as edges:
+        for r in range(first_round, rounds + 1):
+            sums = _contributions(edges, ranks, sources, buckets, coef).groupBy("dst").agg(F.sum("c").alias("s"))
+            scored = sources.join(sums, sources["title"] == sums["dst"], "full_outer").select(
+                F.coalesce(F.col("title"), F.col("dst")).alias("title"),
+                F.when(F.col("title").isNotNull(), F.lit(teleport) + F.coalesce(F.col("s"), F.lit(0.0)))
+                .otherwise(F.col("s"))
+                .alias("rank"),
+                F.col("title").isNotNull().alias("is_node"),
+            )
+            round_path = fresh_path(spark, f"{run_dir}/ranks/round-{r:04d}")
+            scored.write.mode("errorifexists").parquet(round_path)
+            scored = spark.read.parquet(round_path)
+            result = _with_links(scored, nodes)
+            if snapshots == "adjacency":
+                write_ranked_graph(result, fresh_path(spark, f"{run_dir}/snapshots/round-{r:04d}"))
+            ranks = scored.where("is_node").select("title", "rank")
+    if result is None:
+        raise ValueError("no rounds to run")
+    return result
+
+
+def _with_links(scored: DataFrame, nodes: DataFrame) -> DataFrame:
+    return scored.join(nodes, "title", "left").select("title", "rank", "links")
 
 
 def run_pagerank(
@@ -139,11 +204,10 @@ def run_pagerank(
     damping: float = 0.85,
     n: int | None = None,
     formula: str = "reference",
-    first_round: int = 1,
     snapshots: str = "adjacency",
     edges_per_salt: int = DEFAULT_EDGES_PER_SALT,
 ) -> DataFrame:
-    """Run rounds ``first_round`` to ``rounds`` of the rule on ``graph`` and return the last round.
+    """Run ``rounds`` rounds of the rule on ``graph`` and return the last one.
 
     ``graph`` has one row per node (``title, rank, links``); rows with NULL
     links are ignored, as targets without a line never pass rank on. Each
@@ -153,74 +217,25 @@ def run_pagerank(
     """
     spark = graph.sparkSession
     work_dir(spark)
-    if first_round == 1 and list_dirs(spark, f"{run_dir}/ranks"):
+    if list_dirs(spark, f"{run_dir}/ranks"):
         raise ValueError(f"{run_dir} holds another run; resume it or give this one its own folder")
-    nodes = graph.where(F.col("links").isNotNull()).select("title", "rank", "links")
-    nodes = materialize(nodes.repartition(partitions_for(nodes.count(), EDGES_PER_PARTITION), "title"), partitioned=True)
-    if n is None:
-        n = nodes.count()
-    coef = _coefficient(damping, n, formula)
-    teleport = (1.0 - damping) / n
-    n_edges = nodes.agg(F.sum(F.size("links"))).first()[0] or 0
-    partitions = partitions_for(n_edges, EDGES_PER_PARTITION)
-    edges, salts = _static_edges(nodes, edges_per_salt, partitions)
-    titles = nodes.select("title")
-    ranks = nodes.select("title", "rank")
-    result = None
-    for r in range(first_round, rounds + 1):
-        salted = ranks.join(salts, ranks["title"] == salts["src"]).select(
-            "src", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"), "rank"
-        ).repartition(partitions, "src", "salt")
-        sums = (
-            edges.join(salted, ["src", "salt"])
-            .select("dst", (F.lit(coef) * F.col("rank") * F.col("inv_degree")).alias("c"))
-            .groupBy("dst")
-            .agg(F.sum("c").alias("s"))
-        )
-        scored = titles.join(sums, titles["title"] == sums["dst"], "full_outer").select(
-            F.coalesce(F.col("title"), F.col("dst")).alias("title"),
-            F.when(F.col("title").isNotNull(), F.lit(teleport) + F.coalesce(F.col("s"), F.lit(0.0)))
-            .otherwise(F.col("s"))
-            .alias("rank"),
-            F.col("title").isNotNull().alias("is_node"),
-        )
-        round_path = fresh_path(spark, f"{run_dir}/ranks/round-{r:04d}")
-        scored.write.mode("errorifexists").parquet(round_path)
-        scored = spark.read.parquet(round_path)
-        result = scored.join(nodes.select("title", "links"), "title", "left").select("title", "rank", "links")
-        if snapshots == "adjacency":
-            write_ranked_graph(result, fresh_path(spark, snapshot_path(run_dir, r)))
-        ranks = scored.where("is_node").select("title", "rank")
-    if result is None:
-        raise ValueError("no rounds to run")
-    return result
+    graph = graph.where(F.col("links").isNotNull())
+    _save_static_tables(graph, run_dir, n, edges_per_salt)
+    return _run_rounds(spark, run_dir, graph.select("title", "rank"), 1, rounds, damping, formula, snapshots)
 
 
 def resume_pagerank(
-    spark: SparkSession,
-    run_dir: str,
-    *,
-    rounds: int = 20,
-    damping: float = 0.85,
-    formula: str = "reference",
-    edges_per_salt: int = DEFAULT_EDGES_PER_SALT,
+    spark: SparkSession, run_dir: str, *, rounds: int = 20, damping: float = 0.85, formula: str = "reference", snapshots: str = "adjacency"
 ) -> DataFrame:
-    """Finish a run from its latest complete adjacency snapshot alone.
+    """Finish a run from what it saved: its static tables and its latest complete round.
 
-    The node set and ``n`` come from the snapshot's lines with a colon (every
-    node of the original graph); rounds continue from the snapshot's number.
+    The edges are not shuffled again, ``n`` stays that of the original node set, and rounds
+    continue from the saved one's number. The result is that of an uninterrupted run, whatever the names.
     """
-    last = latest_snapshot(spark, run_dir)
+    last = _latest_round(spark, run_dir)
     if last == 0:
-        raise ValueError(f"no complete snapshot under {run_dir}")
-    text = spark.read.text(complete_snapshot(spark, run_dir, last)).select(
-        F.input_file_name().alias("file"), F.lit(0).cast("long").alias("offset"), F.col("value").alias("line")
-    )
-    graph = parse_snapshot_lines(text)
-    nodes = graph.where(F.col("links").isNotNull())
+        raise ValueError(f"no complete round under {run_dir}")
+    scored = spark.read.parquet(latest_path(spark, f"{run_dir}/ranks/round-{last:04d}"))
     if last >= rounds:
-        return graph
-    n = nodes.count()
-    return run_pagerank(nodes, run_dir, rounds=rounds, damping=damping, n=n, formula=formula,
-                        first_round=last + 1, edges_per_salt=edges_per_salt)
-
+        return _with_links(scored, spark.read.parquet(latest_path(spark, f"{run_dir}/nodes")))
+    return _run_rounds(spark, run_dir, scored.where("is_node").select("title", "rank"), last + 1, rounds, damping, formula, snapshots)

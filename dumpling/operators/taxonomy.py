@@ -152,15 +152,20 @@ def build_graph(page_links: DataFrame, initial_rank: float = 0.1, *, normalize_t
     ).select("title", F.lit(float(initial_rank)).alias("rank"), "links")
 
 
-def build_graph_weighted(page_links: DataFrame, rank_per_line: float = 0.1, *,
-                         normalize_titles: bool = False) -> DataFrame:
-    """Like :func:`build_graph`, with starting rank ``rank_per_line`` times the title's number of lines."""
+def build_graph_weighted(page_links: DataFrame, rank_per_line: float = 0.1, *, normalize_titles: bool = False,
+                         count_col: str | None = None) -> DataFrame:
+    """Like :func:`build_graph`, with starting rank ``rank_per_line`` times the title's number of lines.
+
+    That number is returned too, as ``count_col``, if this is given.
+    """
     if normalize_titles:
         page_links = normalized_titles(page_links)
-    return page_links.groupBy("title").agg(
+    merged = page_links.groupBy("title").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.array_sort(F.flatten(F.collect_list("links"))).alias("links"),
-    ).select("title", (F.lit(float(rank_per_line)) * F.col("_lines")).alias("rank"), "links")
+    )
+    counted = [] if count_col is None else [F.col("_lines").alias(count_col)]
+    return merged.select("title", (F.lit(float(rank_per_line)) * F.col("_lines")).alias("rank"), "links", *counted)
 
 
 def line_page_titles(lines: DataFrame) -> DataFrame:

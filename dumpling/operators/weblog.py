@@ -150,8 +150,10 @@ def hourly_status_counts(log: DataFrame) -> DataFrame:
     a request time or a status are left out; ``share`` is the class's part of its hour.
     """
     status = F.regexp_extract("line", r'" ([1-5])[0-9]{2}(?: |\z)', 1)
+    hour_us = F.lit(3_600_000_000)
+    hour = F.timestamp_micros(F.floor(F.unix_micros(request_time(F.col("line"))) / hour_us) * hour_us)
     hits = (
-        log.select("hit_id", F.date_trunc("hour", request_time(F.col("line"))).alias("hour"), status.alias("digit"))
+        log.select("hit_id", hour.alias("hour"), status.alias("digit"))
         .where("hour is not null and digit <> ''")
         .distinct()
     )

@@ -68,7 +68,7 @@ def pagerank_standard(spark: SparkSession, data_dir: str, *, rounds: int = 20, d
 
 def pagerank_resume(spark: SparkSession, data_dir: str, *, stop_after: int = 10, rounds: int = 20,
                     damping: float = 0.85, output_dir: str | None = None) -> DataFrame:
-    """A run interrupted after ``stop_after`` rounds and finished from its last snapshot alone."""
+    """A run interrupted after ``stop_after`` rounds and finished from what it had saved."""
     run_dir = output_folder(spark, output_dir, "pagerank-resume")
     pr.run_pagerank(_nodes(spark, data_dir), run_dir, rounds=stop_after, damping=damping)
     return pr.resume_pagerank(spark, run_dir, rounds=rounds, damping=damping)

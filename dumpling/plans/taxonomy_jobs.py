@@ -11,7 +11,7 @@ from dumpling.operators import reachability, search, taxonomy
 from dumpling.operators.ordering import with_positions
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
 from dumpling.sources.lines import read_lines
-from dumpling.sources.writers import fits_adjacency_line, pair_line, write_lines, write_ranked_graph
+from dumpling.sources.writers import pair_line, write_lines, write_ranked_graph
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,9 @@ def build_taxon_graph(spark: SparkSession, data_dir: str, *, output_dir: str | N
     Rows that no adjacency line can hold are only in the table; the report counts them.
     """
     out = output_folder(spark, output_dir, "taxon_graph")
-    fits = fits_adjacency_line(F.col("title"), F.col("links"))
-    graph, obs = observe_counts(_graph(spark, data_dir), "taxon_graph", rows=F.count(F.lit(1)),
-                                not_in_text=F.count(F.when(~fits, F.lit(1))))
-    graph = save_table(graph, f"{out}/table")
-    write_ranked_graph(graph.where(fits), f"{out}/text")
-    write_report(spark, f"{out}/report", dict(obs.get))
+    graph = save_table(_graph(spark, data_dir), f"{out}/table")
+    left_out = write_ranked_graph(graph, f"{out}/text")
+    write_report(spark, f"{out}/report", {"rows": graph.count(), "not_in_text": left_out})
     return graph
 
 
@@ -95,21 +92,16 @@ def line_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weighted_graph_with_counts(spark: SparkSession, data_dir: str, out: str):
-    """Build, write and count the weighted graph in one pass over the lines."""
-    lines, read_obs = observe_counts(read_lines(spark, data_dir, "taxon_lines"), "taxon_lines_read",
-                                     n_lines=F.count(F.lit(1)))
-    links, kept_obs = observe_counts(taxonomy.line_page_links(lines), "taxon_lines_kept",
-                                     n_kept=F.count(F.lit(1)))
-    graph, pages_obs = observe_counts(taxonomy.build_graph_weighted(links), "taxon_pages",
-                                      n_pages=F.count(F.lit(1)))
-    graph = save_table(graph, f"{out}/table")
-    counts = {
-        "n_lines": read_obs.get.get("n_lines", 0),
-        "n_kept": kept_obs.get.get("n_kept", 0),
-        "n_pages": pages_obs.get.get("n_pages", 0),
-    }
-    write_ranked_graph(graph, f"{out}/text")
-    write_report(spark, f"{out}/report", counts)
+    """Build, write and count the weighted graph of the one-line pages.
+
+    The counts come from tables: metrics of a stage that runs again after a loss would count twice.
+    """
+    lines = read_lines(spark, data_dir, "taxon_lines")
+    built = save_table(taxonomy.build_graph_weighted(taxonomy.line_page_links(lines), count_col="n_kept"), f"{out}/table")
+    n_pages, n_kept = built.agg(F.count("*"), F.coalesce(F.sum("n_kept"), F.lit(0))).first()
+    graph = built.select("title", "rank", "links")
+    counts = {"n_lines": lines.count(), "n_kept": n_kept, "n_pages": n_pages}
+    write_report(spark, f"{out}/report", counts | {"not_in_text": write_ranked_graph(graph, f"{out}/text")})
     return graph, counts
 
 
@@ -129,10 +121,11 @@ def taxon_page_count(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 
 def _listing(graph_rows: DataFrame, out: str) -> DataFrame:
-    """Graph titles by rank (``pos, title, rank``), written as ``rank TAB title`` lines in order."""
+    """Graph titles by rank (``pos, title, rank``), written as ``rank TAB title`` lines in order, but for titles with LF."""
     titles = graph_rows.where(F.col("links").isNotNull()).select("title", "rank")
     listed = save_table(with_positions(titles, F.col("rank").desc(), F.col("title").asc()), f"{out}/listing")
-    write_lines(listed.orderBy("pos").select(pair_line(F.col("rank"), F.col("title"))), f"{out}/listing-text")
+    in_lines = listed.where(~F.col("title").contains("\n")).orderBy("pos")
+    write_lines(in_lines.select(pair_line(F.col("rank"), F.col("title"))), f"{out}/listing-text")
     return listed.select("pos", "title", "rank")
 
 

@@ -101,11 +101,10 @@ def page_size_histogram(spark: SparkSession, data_dir: str, *, output_dir: str |
     number of records read.
     """
     out = output_folder(spark, output_dir, "page_size_histogram")
-    sizes, obs = _counted(wiki.dump_page_sizes(_lines(spark, data_dir)), "page_size_records")
-    hist = save_table(wiki.page_size_histogram(sizes), f"{out}/table")
+    hist = save_table(wiki.page_size_histogram(wiki.dump_page_sizes(_lines(spark, data_dir))), f"{out}/table")
     write_lines(hist.orderBy("n_bytes").select(pair_line(F.col("n_bytes"), F.col("n_pages"))), f"{out}/text",
                 mode="new")
-    write_report(spark, f"{out}/report", {"records": obs.get.get("records", 0)})
+    write_report(spark, f"{out}/report", {"records": hist.agg(F.coalesce(F.sum("n_pages"), F.lit(0))).first()[0]})
     return hist
 
 

@@ -39,22 +39,6 @@ def parse_ranked_graph(lines: DataFrame, default_rank: float = 0.5) -> DataFrame
     )
 
 
-def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Adjacency lines of a saved round, including lines without a colon.
-
-    Lines with a colon are nodes (``links`` a list, maybe empty); lines with a
-    tab but no colon are link targets without a line of their own (``links``
-    NULL). Returns ``title, rank, links``.
-    """
-    nodes = parse_ranked_graph(lines, default_rank=0.0).select("title", "rank", "links")
-    bare = lines.where(~F.col("line").rlike(ADJACENCY_PATTERN) & F.col("line").contains("\t")).select(
-        F.substring_index(F.col("line"), "\t", 1).alias("title"),
-        java_trim(F.regexp_extract(F.col("line"), r"(?s)^[^\t]*\t(.*)\z", 1)).try_cast("double").alias("rank"),
-        F.lit(None).cast("array<string>").alias("links"),
-    )
-    return nodes.unionByName(bare)
-
-
 def parse_search_state(lines: DataFrame) -> DataFrame:
     """Search state lines to ``file, offset, id, neighbors, distance, color, parent``.
 

@@ -7,15 +7,19 @@ reading the parts in name order gives the lines in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dumpling.session import fresh_path
 
 
-def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", compression: str | None = None) -> str:
+def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", compression: str | None = None,
+                num_files: int | None = None) -> str:
     """Write a one-column string DataFrame as text lines; returns the folder written.
 
+    With ``num_files`` neighbouring partitions are joined until there are at most so many files,
+    which keeps lines in order.
+
     ``mode="errorifexists"`` fails when the folder exists. ``mode="new"``
     writes a replacement: to ``path`` when it is free, else to an unused
     sibling, so an earlier output is superseded without being removed;
@@ -24,7 +28,7 @@ def write_lines(lines: DataFrame, path: str, *, mode: str = "errorifexists", com
     if len(lines.columns) != 1:
         raise ValueError("write_lines takes exactly one string column")
     target = fresh_path(lines.sparkSession, path) if mode == "new" else path
-    writer = lines.write.mode("errorifexists")
+    writer = (lines if num_files is None else lines.coalesce(num_files)).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(target)
@@ -45,15 +49,6 @@ def pair_line(key: Column, value: Column) -> Column:
     return F.concat_ws("\t", key.cast("string"), value.cast("string")).alias("value")
 
 
-def write_pairs(df: DataFrame, key: str, value: str, path: str, *, order_by: list | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write ``key TAB value`` lines, sorted by ``order_by`` when given."""
-    out = df
-    if order_by is not None:
-        out = out.orderBy(*order_by)
-    write_lines(out.select(pair_line(F.col(key), F.col(value))), path, mode=mode)
-
-
 def rank_text(rank: Column) -> Column:
     """A rank as text that reads back to the same double (Java's shortest round-trip form)."""
     return rank.cast("string")
@@ -73,12 +68,20 @@ def adjacency_line(title: Column, rank: Column, links: Column) -> Column:
 
 def fits_adjacency_line(title: Column, links: Column) -> Column:
     """Whether a line can hold the row: no tab or LF in the title, no space, LF or empty text among the links."""
-    return ~title.rlike(r"[\t\n]") & ~F.exists(links, lambda x: (x == "") | x.rlike(r"[ \n]"))
+    broken = F.exists(links, lambda x: (x == "") | x.rlike(r"[ \n]"))
+    return ~title.rlike(r"[\t\n]") & ~F.coalesce(broken, F.lit(False))
 
 
-def write_ranked_graph(graph: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
-    """Write ``title, rank, links`` rows as adjacency lines."""
+def write_ranked_graph(graph: DataFrame, path: str, *, mode: str = "errorifexists") -> int:
+    """Write ``title, rank, links`` rows as adjacency lines.
+
+    Rows that no line can hold are left out; returns how many, counted while the others are written.
+    """
+    fits = fits_adjacency_line(F.col("title"), F.col("links"))
+    left_out = Observation()
+    graph = graph.observe(left_out, F.count_if(~fits).alias("rows")).where(fits)
     write_lines(graph.select(adjacency_line(F.col("title"), F.col("rank"), F.col("links"))), path, mode=mode)
+    return left_out.get.get("rows", 0)
 
 
 def search_state_line() -> Column:

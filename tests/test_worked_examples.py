@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,6 +220,36 @@ def test_pagerank_resume_equals_uninterrupted(spark, tmp_path):
     assert all(math.isclose(full[k], resumed[k], rel_tol=1e-12) for k in full)
 
 
+def test_a_resumed_run_keeps_any_name(spark, tmp_path):
+    rows = [("a\r", 0.1, ["b\n", "c d", "", "no node\r"]), ("b\n", 0.1, ["a\r", "a\tb"]), ("c d", 0.1, []), ("a\tb", 0.1, ["c d"] * 5)]
+    graph = spark.createDataFrame(rows, "title string, rank double, links array<string>")
+    full = pr.run_pagerank(graph, str(tmp_path / "a"), rounds=4, edges_per_salt=2)
+    pr.run_pagerank(graph, str(tmp_path / "b"), rounds=2, edges_per_salt=2)
+    resumed = pr.resume_pagerank(spark, str(tmp_path / "b"), rounds=4)
+    want = {r.title: (r.rank, r.links) for r in full.collect()}
+    got = {r.title: (r.rank, r.links) for r in resumed.collect()}
+    assert set(got) == set(want) == {"a\r", "b\n", "c d", "", "no node\r", "a\tb"}
+    assert all(math.isclose(got[k][0], want[k][0], rel_tol=1e-12) and got[k][1] == want[k][1] for k in want)
+
+
+def test_rounds_do_not_shuffle_the_stored_edges(spark, tmp_path):
+    run, threshold = str(tmp_path / "run"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    graph = spark.createDataFrame([(str(i), 0.1, [str(i // 2), "0"]) for i in range(50)], "title string, rank double, links array<string>")
+    pr._save_static_tables(graph, run, None, 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pr._stored_edges(spark, run, 1) as edges:
+            sources = spark.read.parquet(f"{run}/sources")
+            passed = pr._contributions(edges, graph.select("title", "rank"), sources, 1, 0.85)
+            assert passed.count() == 100
+            mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+            plan = passed._jdf.queryExecution().explainString(mode)
+            exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+            assert exchanged and not any("dst" in columns for columns in exchanged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_pagerank_salting_gives_the_same_ranks(spark, tmp_path):
     nodes = pr.first_line_per_title(parse_ranked_graph(lines_df(spark, GRAPH)))
     plain = {r.title: r.rank for r in pr.run_pagerank(nodes, str(tmp_path / "p"), rounds=3).collect()}
