@@ -19,7 +19,8 @@ ROUNDS = 16
 #: Rounds after which the scores are saved, so that plans stay short.
 ROUNDS_PER_SAVE = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_HOST_IN_PAGE = r"(?i)(?:[a-z0-9](?:[a-z0-9-]*[a-z0-9])?\.)+[a-z]{2,}"
+#: The host of a url in an attribute or in text, also one that takes its scheme from the page.
+_LINKED_HOST = r"""(?<=[:"'=])//([^/?#\s"'<>]{1,255})"""
 
 #: ``(verdict, host, beginning of the path)``; a host stands for its subdomains too.
 Rule = tuple[str, str, str]
@@ -37,7 +38,7 @@ def url_path(url: Column) -> Column:
 
 
 def _first_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column, Column]:
-    """Text and verdict of the longest rule that fits."""
+    """Text and verdict of the longest rule that fits; of equally long ones, the last in the list."""
     text = verdict = F.lit(None).cast("string")
     for decision, rule_host, rule_path in sorted(rules, key=lambda r: len(r[1]) + len(r[2])):
         fits = ((host == rule_host) | host.endswith(f".{rule_host}")) & path.startswith(rule_path)
@@ -47,13 +48,13 @@ def _first_rule(rules: list[Rule], host: Column, path: Column) -> tuple[Column,
 
 
 def host_links(pages: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``src, dst, n, verdict``: how often pages of one host name another host.
+    """``src, dst, n, verdict``: how often pages of one host link to another host.
 
-    ``pages`` has ``host`` and ``html``; both link targets and hosts named in the text count.
+    ``pages`` has ``host`` and ``html``. All urls in a page count as links, names without ``//`` before them don't.
     The other host has pages too, or a rule for the whole host fits it. ``verdict`` is that
     rule's decision on hosts without pages, else null.
     """
-    named = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_HOST_IN_PAGE), 0)).alias("dst"))
+    named = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)).alias("dst"))
     counts = named.withColumn("dst", F.translate("dst", _UPPER, _LOWER)).where("src <> '' and dst <> src").groupBy("src", "dst").agg(F.count("*").alias("n"))
     crawled = pages.select(F.col("host").alias("dst"), F.lit(True).alias("crawled")).distinct()
     _, decision = _first_rule([r for r in rules if r[2] in ("", "/")], F.col("dst"), F.lit("/"))
@@ -87,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``rule`` is the longest rule that fits, or null; then the host's trust and distrust
     decide. Hosts that neither reaches are allowed, also the empty host of null and
-    malformed urls.
+    malformed urls. Each repeated row gives a row and counts as a page.
     """
     host, path = F.col("host"), F.col("path")
     rule, decision = _first_rule(rules, host, path)
