@@ -29,8 +29,6 @@ from dumpling.llm.texts import Words, add_text_columns, find_words, free_name, m
 LABELLED_PER_CLASS = 9_000
 #: Words count in full and by their first letters, so that inflected forms are caught.
 STEM_LETTERS = 5
-#: At most this many lexicon entries, those with the most support first.
-LEXICON_SIZE = 5_000
 #: An entry stands after this many different words in toxic texts, and this many times as often as in clean ones.
 LEXICON_SUPPORT, LEXICON_RATIO = 8, 12
 #: Words between an abusive word and a pronoun that still count as near.
@@ -53,6 +51,7 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
 
     Support is the number of different preceding words, not of texts, so a text
     that was copied many times does not put its whole vocabulary into the lexicon.
+    The sample is bounded, and so are the entries that reach the Spark driver.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +71,6 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
         .groupBy("key")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where((F.col("toxic") >= LEXICON_SUPPORT) & (F.col("toxic") >= LEXICON_RATIO * F.col("clean")))
-        .orderBy(F.desc("toxic"), "key")
-        .limit(LEXICON_SIZE)
     )
     return np.sort(np.array([r["key"] for r in found.collect()], dtype=np.int64).view(np.uint64))
 
