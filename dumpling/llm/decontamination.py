@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dumpling.llm.storage import keyed
-from dumpling.llm.texts import find_words, ngrams, slices
+from dumpling.llm.texts import Words, find_words, ngrams, slices
 
 #: Words in the shortest tile.
 TILE_WORDS = 5
@@ -29,8 +29,9 @@ _FILTER_BITS = 20
 
 
 class Seeds(NamedTuple):
-    """Windows of a block of benchmark items, sorted by hash, and a small filter to rule most windows out."""
+    """Windows of ``tile`` words of benchmark items, sorted by hash, and a small filter to rule most windows out."""
 
+    tile: int
     ids: list
     sizes: np.ndarray
     hashes: np.ndarray
@@ -59,7 +60,14 @@ def seeds(ids: list, texts: list[str], tile: int = TILE_WORDS) -> Seeds:
     order = np.argsort(hashes, kind="stable")
     present = np.zeros(1 << _FILTER_BITS, dtype=bool)
     present[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-    return Seeds(ids, np.diff(words.offsets), hashes[order], item[order], (first - words.offsets[item])[order], present)
+    return Seeds(tile, ids, np.diff(words.offsets), hashes[order], item[order], (first - words.offsets[item])[order], present)
+
+
+def seeds_by_length(ids: list, texts: list[str]) -> list[Seeds]:
+    """Seeds of all items. Those too short for a tile are taken whole, one group for each number of words."""
+    sizes = np.minimum(np.diff(find_words(texts).offsets), TILE_WORDS)
+    groups = [(int(size), np.flatnonzero(sizes == size)) for size in np.unique(sizes[sizes > 0])]
+    return [seeds([ids[i] for i in items], [texts[i] for i in items], size) for size, items in groups]
 
 
 def tiles(text_at: np.ndarray, item_at: np.ndarray, item_words: int, tile: int = TILE_WORDS) -> list[tuple[int, int, int]]:
@@ -92,9 +100,9 @@ def _outside(run: tuple[int, int, int], mark: tuple[int, int, int]) -> list[tupl
     return [(run[0] + x, run[1] + x, y - x) for x, y in dict.fromkeys(parts)]
 
 
-def matches(texts: list[str | None], known: Seeds, coverage: float, tile: int = TILE_WORDS) -> list[tuple[int, int, int, int]]:
+def matches(words: Words, known: Seeds, coverage: float) -> list[tuple[int, int, int, int]]:
     """``(text index, item index, tiles, covered words)`` of each item that a text covers enough."""
-    words = find_words(texts)
+    tile = known.tile
     hashes, first, offsets = ngrams(words.hashes, words.offsets, tile)
     maybe = np.flatnonzero(known.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
     low, high = (np.searchsorted(known.hashes, hashes[maybe], side) for side in ("left", "right"))
@@ -123,8 +131,8 @@ def matches(texts: list[str | None], known: Seeds, coverage: float, tile: int =
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``doc_id, item_id, n_tiles, covered_words, coverage`` for every benchmark item that a document leaks.
 
-    Whole texts are compared with all items. Items of fewer than :data:`TILE_WORDS`
-    words cannot be recognised and match nothing, like null and empty texts. The
+    Whole texts are compared with all items. An item of fewer than :data:`TILE_WORDS`
+    words is found where all of it stands in a text. Null and empty texts match nothing. The
     benchmark goes to the tasks in blocks of bounded size, with one pass over the
     documents for each.
     """
@@ -132,25 +140,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, n_tiles int, covered_words int, coverage double"
     found = spark.createDataFrame([], schema)
     for block in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast(seeds([r["item_id"] for r in block], [r["text"] for r in block]))
+        shared = spark.sparkContext.broadcast(seeds_by_length([r["item_id"] for r in block], [r["text"] for r in block]))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known = shared.value
             for batch in batches:
                 for part, texts in slices(batch, "text"):
-                    rows = matches(texts, known, coverage)
-                    if rows:
-                        text, item, n_tiles, covered = map(list, zip(*rows))
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                part.column("doc_id").take(pa.array(text)),
-                                pa.array([known.ids[i] for i in item]),
-                                pa.array(n_tiles, pa.int32()),
-                                pa.array(covered, pa.int32()),
-                                pa.array(covered / known.sizes[item], pa.float64()),
-                            ],
-                            names=["doc_id", "item_id", "n_tiles", "covered_words", "coverage"],
-                        )
+                    words = find_words(texts)
+                    for known in shared.value:
+                        rows = matches(words, known, coverage)
+                        if rows:
+                            text, item, n_tiles, covered = map(list, zip(*rows))
+                            yield pa.RecordBatch.from_arrays(
+                                [
+                                    part.column("doc_id").take(pa.array(text)),
+                                    pa.array([known.ids[i] for i in item]),
+                                    pa.array(n_tiles, pa.int32()),
+                                    pa.array(covered, pa.int32()),
+                                    pa.array(covered / known.sizes[item], pa.float64()),
+                                ],
+                                names=["doc_id", "item_id", "n_tiles", "covered_words", "coverage"],
+                            )
 
         found = found.union(docs.select("doc_id", "text").mapInArrow(run, schema))
     return found
