@@ -51,12 +51,15 @@ def test_a_used_run_folder_is_refused(spark, tmp_path):
         pr.run_pagerank(nodes, str(tmp_path / "run"), rounds=1)
 
 
-def test_rounds_do_not_shuffle_the_links(spark):
-    nodes = spark.createDataFrame([("A", 0.1, ["B"]), ("B", 0.1, ["A"])], "title string, rank double, links array<string>")
-    edges, _ = pr._static_edges(nodes, 10, 3)
-    ranks = spark.createDataFrame([("A", 0, 0.1)], "src string, salt int, rank double").repartition(3, "src", "salt")
-    plan = edges.hint("merge").join(ranks, ["src", "salt"])._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_rounds_do_not_shuffle_the_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pr, "EDGES_PER_PARTITION", 1)
+    nodes = spark.createDataFrame([("A", 0.1, ["B", "A"]), ("B", 0.1, ["A"])], "title string, rank double, links array<string>")
+    pr._save_static_tables(nodes, str(tmp_path), None, 10)
+    ranks = spark.createDataFrame([("A", 0, 0.1), ("B", 0, 0.1)], "src string, salt int, rank double").repartition(3, "src", "salt")
+    with pr._stored_edges(spark, str(tmp_path), 3) as edges:
+        joined = edges.hint("merge").join(ranks, ["src", "salt"])
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(r.dst for r in joined.collect()) == ["A", "A", "B"]
 
 
 def test_levels_shuffle_only_proposals(spark):

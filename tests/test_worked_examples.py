@@ -232,15 +232,16 @@ def test_a_resumed_run_keeps_any_name(spark, tmp_path):
     assert all(math.isclose(got[k][0], want[k][0], rel_tol=1e-12) and got[k][1] == want[k][1] for k in want)
 
 
-def test_rounds_do_not_shuffle_the_stored_edges(spark, tmp_path):
+def test_rounds_do_not_shuffle_the_stored_edges(spark, tmp_path, monkeypatch):
     run, threshold = str(tmp_path / "run"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     graph = spark.createDataFrame([(str(i), 0.1, [str(i // 2), "0"]) for i in range(50)], "title string, rank double, links array<string>")
+    monkeypatch.setattr(pr, "EDGES_PER_PARTITION", 20)
     pr._save_static_tables(graph, run, None, 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        with pr._stored_edges(spark, run, 1) as edges:
+        with pr._stored_edges(spark, run, 5) as edges:
             sources = spark.read.parquet(f"{run}/sources")
-            passed = pr._contributions(edges, graph.select("title", "rank"), sources, 1, 0.85)
+            passed = pr._contributions(edges, graph.select("title", "rank"), sources, 5, 0.85)
             assert passed.count() == 100
             mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
             plan = passed._jdf.queryExecution().explainString(mode)
