@@ -15,6 +15,11 @@ from dumpling.functions.text import client_address, is_blank, request_time
 from dumpling.operators.ordering import with_positions
 
 
+def utc_day(at: Column) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("int"))
+
+
 def hits_with_address(log: DataFrame) -> DataFrame:
     """Every distinct hit with all its columns and its address (NULL when the line has none).
 
@@ -117,6 +122,36 @@ def merge_totals(totals: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def client_summaries(log: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One sketch of the distinct addresses for each UTC day of arrival: ``day, clients``.
+
+    A sketch has at most ``2**lg_k`` bytes or little more, however many clients a day has,
+    and repeated hits don't change it.
+    """
+    ip = client_address(F.col("line"))
+    hits = log.select(utc_day(F.col("received_at")).alias("day"), ip.alias("ip")).where("ip is not null")
+    return hits.groupBy("day").agg(F.hll_sketch_agg("ip", lg_k).alias("clients"))
+
+
+def distinct_clients(summaries: DataFrame) -> DataFrame:
+    """Distinct addresses by day, in the seven days ending with it and up to it: ``day, day_clients, week_clients, total_clients``.
+
+    Takes the :func:`client_summaries` of all days. There is one small row for each day,
+    so a single task puts them in order.
+    """
+    by_day = Window.orderBy(F.unix_date("day"))
+
+    def estimate(sketch: Column) -> Column:
+        return F.hll_sketch_estimate(sketch).cast("bigint")
+
+    return summaries.select(
+        "day",
+        estimate(F.col("clients")).alias("day_clients"),
+        estimate(F.hll_union_agg("clients").over(by_day.rangeBetween(-6, 0))).alias("week_clients"),
+        estimate(F.hll_union_agg("clients").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).alias("total_clients"),
+    )
+
+
 def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits of each address: ``ip, started_at, ended_at, hits``.
 

@@ -8,6 +8,9 @@ its result as a DataFrame.
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
+from time import time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,11 +93,6 @@ def log_line_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str |
 TOTALS_SCHEMA = "ip string, hits bigint, first_seen timestamp, last_seen timestamp"
 
 
-def _utc_day(ts_col):
-    """UTC calendar day of a timestamp as a date, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / F.lit(86_400_000_000)).cast("int"))
-
-
 COMMIT_SCHEMA = "day string, version int, changed boolean, totals string, ids string"
 
 
@@ -178,7 +176,7 @@ def ip_hit_totals_upsert(spark: SparkSession, data_dir: str, *, output_dir: str
     root = output_folder(spark, output_dir, "ip_hit_totals")
     hits = weblog.client_ips_with_time(read_access_log(spark, data_dir))
     if days is None:
-        days = [r[0] for r in hits.select(_utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()]
+        days = [r[0] for r in hits.select(weblog.utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()]
     for day in days:
         merge_day(spark, hits, day, root)
     return current_totals(spark, root)
@@ -209,6 +207,43 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUMMARY_SCHEMA = "day date, clients binary, saved_at bigint"
+
+
+def save_client_summaries(spark: SparkSession, data_dir: str, output_dir: str, *, days: list[date] | None = None) -> None:
+    """Save a summary of the clients of each UTC day, or of the given ``days`` only, under ``output_dir``.
+
+    Each call writes a folder of its own. A day's newest summary counts, so doing a day
+    again replaces it; a given day without hits is saved as empty.
+    """
+    log, saved_at = read_access_log(spark, data_dir), time_ns()
+    if days is None:
+        summaries = weblog.client_summaries(log)
+    else:
+        starts = [datetime.combine(day, time.min, UTC) for day in days]
+        at = F.col("received_at")
+        own = [(at >= F.lit(start)) & (at < F.lit(start + timedelta(days=1))) for start in starts]
+        asked = spark.createDataFrame([(day,) for day in days], "day date").distinct()
+        summaries = asked.join(weblog.client_summaries(log.where(reduce(or_, own, F.lit(False)))), "day", "left")
+    save_table(summaries.withColumn("saved_at", F.lit(saved_at)), f"{output_dir}/summaries/{saved_at:020d}")
+
+
+def clients_from_summaries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Daily, weekly and total distinct clients from the saved summaries alone: ``day, day_clients, week_clients, total_clients``."""
+    folder = f"{output_dir}/summaries"
+    done = [f"{folder}/{name}" for name in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+    saved = spark.read.schema(SUMMARY_SCHEMA).parquet(*done)
+    newest = saved.groupBy("day").agg(F.max_by(F.struct("clients"), "saved_at").alias("newest"))
+    return weblog.distinct_clients(newest.select("day", "newest.clients").where("clients is not null"))
+
+
+def daily_weekly_clients(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Estimates of the distinct clients of each day, its week and all days so far: ``day, day_clients, week_clients, total_clients``."""
+    out = output_folder(spark, output_dir, "daily_weekly_clients")
+    save_client_summaries(spark, data_dir, out)
+    return clients_from_summaries(spark, out)
+
+
 def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per UTC hour and HTTP status class with the class's share: ``hour, status_class, hits, share``."""
     return weblog.hourly_status_counts(read_access_log(spark, data_dir))
