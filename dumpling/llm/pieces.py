@@ -5,10 +5,11 @@ distinct words of a slice are sorted, which is the depth-first order of their
 trie, and a forward pass fills one state for each prefix. Words that share a prefix
 share its states, so only the new letters of each word are worked on.
 
-For byte-pair models the state of a prefix is its last piece. Exactly one piece
-continues a shorter prefix in the way the model's merges would, and whether two
-pieces may stand side by side depends on those two alone. The ids therefore equal
-those of the model's own encoder, which the highest sum of scores would not give.
+For unigram models the state of a prefix is its highest sum of piece scores (Viterbi)
+and the last piece of that sum. For byte-pair models, whose ids the highest sum would
+not give, it is the last piece alone: exactly one piece continues a shorter prefix in
+the way the model's merges would, and whether two pieces may stand side by side
+depends on those two. Either way the ids equal those of the model's own encoder.
 """
 
 from __future__ import annotations
@@ -30,8 +31,14 @@ from dumpling.llm.texts import add_text_columns, code_points, hash_spans
 SPACE = "▁"
 #: Entries kept in a task's tables of words and of piece pairs before they start anew.
 MEMORY_ENTRIES = 400_000
-#: Fields of a model file, and the value of the second one for byte-pair models.
-_TRAINER_SPEC, _MODEL_TYPE, _BYTE_PAIR = 2, 3, 2
+#: Fields of a model file: its pieces, and how it was trained and prepares texts.
+_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_MODEL_TYPE, _SPACE_LAST = 3, 24
+_UNIGRAM, _BYTE_PAIR = 1, 2
+_CHARACTER_MAP, _SPACE_FIRST, _DROP_SPACES, _MARK_SPACES = 2, 3, 4, 5
+_PIECE_TYPE, _USER_DEFINED, _UNUSED = 3, 4, 5
+#: How far an unknown letter scores below the worst piece of a unigram model.
+UNKNOWN_PENALTY = 10.0
 
 
 class Vocabulary(NamedTuple):
@@ -42,6 +49,7 @@ class Vocabulary(NamedTuple):
     scores: dict[str, float]
     byte_ids: list[int]
     decoded: list[bytes]
+    unigram: bool
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -69,18 +77,35 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
-def is_byte_pair(model: bytes) -> bool:
-    """Whether a serialized SentencePiece model is of the byte-pair type; unigram is the format's default."""
-    trainer = b"".join(value for field, value in _fields(model) if field == _TRAINER_SPEC)
-    return dict(_fields(trainer)).get(_MODEL_TYPE) == _BYTE_PAIR
+def _settings(model: bytes, part: int) -> dict[int, int | bytes]:
+    """The fields that a serialized model sets in one of its parts."""
+    return dict(_fields(b"".join(value for field, value in _fields(model) if field == part)))
+
+
+def is_unigram(model: bytes) -> bool:
+    """Whether a serialized SentencePiece model is of the unigram type, which is the format's default.
+
+    Raises ``ValueError`` for types other than unigram and byte-pair, for models that
+    change texts other than by marking spaces, and for those with user-defined or unused pieces.
+    """
+    trainer, normalizer = _settings(model, _TRAINER), _settings(model, _NORMALIZER)
+    kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
+    if kind not in (_UNIGRAM, _BYTE_PAIR):
+        raise ValueError("the model is neither a unigram nor a byte-pair model")
+    marks_spaces = normalizer.get(_SPACE_FIRST, 1) and normalizer.get(_MARK_SPACES, 1) and not trainer.get(_SPACE_LAST, 0)
+    if normalizer.get(_CHARACTER_MAP) or normalizer.get(_DROP_SPACES, 1) or not marks_spaces:
+        raise ValueError("the model's normalizer changes texts")
+    if any(dict(_fields(value)).get(_PIECE_TYPE) in (_USER_DEFINED, _UNUSED) for field, value in _fields(model) if field == _PIECE):
+        raise ValueError("the model has user-defined or unused pieces")
+    return kind == _UNIGRAM
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
-    """The pieces of a SentencePiece byte-pair model with byte fallback.
+    """The pieces of a SentencePiece model, unigram or byte-pair, with byte fallback.
 
-    Raises ``ValueError`` for a model of another type, whose ids do not follow from
-    merges, and for one whose pieces cross a word's end or that has no byte pieces,
-    since words could then not be encoded one by one.
+    Raises ``ValueError`` for models that :func:`is_unigram` refuses, and for one whose
+    pieces cross a word's end or that has no byte pieces, since words could then not be
+    encoded one by one.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -96,10 +121,11 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             decoded.append(piece.replace(SPACE, " ").encode())
-    if not is_byte_pair(model.serialized_model_proto()) or not all(byte_ids) or any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in ids):
-        raise ValueError(f"{model_file} is not a byte-pair model with byte fallback and pieces inside words")
-    name = blake2b(repr(sorted(ids.items())).encode()).hexdigest()
-    return Vocabulary(name, ids, scores, byte_ids, decoded)
+    serialized = model.serialized_model_proto()
+    unigram = is_unigram(serialized)
+    if not all(byte_ids) or any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in ids):
+        raise ValueError(f"{model_file} lacks byte fallback or has pieces that cross a word's end")
+    return Vocabulary(blake2b(serialized).hexdigest(), ids, scores, byte_ids, decoded, unigram)
 
 
 def default_model() -> str:
@@ -126,6 +152,7 @@ class Encoder:
         #: Every beginning of a piece, with the piece's id or -1 where more letters must follow.
         self.beginnings = {p[:n]: -1 for p in vocabulary.ids for n in range(1, len(p))} | vocabulary.ids
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
         self._forget_words()
 
     def _forget_words(self) -> None:
@@ -141,29 +168,56 @@ class Encoder:
             known = self.pairs[pair] = merge(left + right, self.vocabulary.scores) == [left, right]
         return known
 
+    def _merged_pieces(self, word: str, known: int, last: list[str], open_starts: list[list[int]], best: list[float]) -> None:
+        """Fill the states of the prefixes longer than ``known`` as a byte-pair model merges them."""
+        begins, may_follow = self.beginnings.get, self._may_follow
+        for end in range(known + 1, len(word) + 1):
+            state, going_on = "", []
+            for start in open_starts[-1]:
+                piece = word[start:end]
+                own = begins(piece)
+                if own is not None:
+                    going_on.append(start)
+                    if own >= 0 and not state and (start == 0 or may_follow(last[start], piece)):
+                        state = piece
+            going_on.append(end - 1)
+            last.append(state or word[end - 1])
+            open_starts.append(going_on)
+
+    def _best_pieces(self, word: str, known: int, last: list[str], open_starts: list[list[int]], best: list[float]) -> None:
+        """Fill the states of the prefixes longer than ``known`` with their highest sums of scores.
+
+        Of equal sums the one with the longest last piece counts.
+        """
+        begins, scores = self.beginnings.get, self.vocabulary.scores
+        for end in range(known + 1, len(word) + 1):
+            letter = word[end - 1]
+            state, top, going_on = letter, float("-inf"), []
+            for start in (*open_starts[-1], end - 1):
+                piece = word[start:end]
+                own = begins(piece)
+                if own is not None:
+                    going_on.append(start)
+                    if own >= 0 and best[start] + scores[piece] > top:
+                        state, top = piece, best[start] + scores[piece]
+            if letter not in scores and best[end - 1] + self.unknown > top:
+                state, top = letter, best[end - 1] + self.unknown
+            last.append(state)
+            best.append(top)
+            open_starts.append(going_on)
+
     def _learn(self, words: dict[str, int]) -> None:
         """Encode new words, given with their hashes, in sorted order, keeping the states of the prefix shared with the one before."""
         ids, byte_ids = self.vocabulary.ids, self.vocabulary.byte_ids
-        begins, may_follow = self.beginnings.get, self._may_follow
-        # for each prefix: its last piece, and where pieces start that may still go on
-        last, open_starts, before = [""], [[]], ""
+        fill = self._best_pieces if self.vocabulary.unigram else self._merged_pieces
+        # for each prefix: its last piece, where pieces start that may still go on, and its score
+        last, open_starts, best, before = [""], [[]], [0.0], ""
         for word in sorted(words):
             shared, limit = 0, min(len(word), len(before))
             while shared < limit and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1 :], open_starts[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                state, going_on = "", []
-                for start in open_starts[-1]:
-                    piece = word[start:end]
-                    known = begins(piece)
-                    if known is not None:
-                        going_on.append(start)
-                        if known >= 0 and not state and (start == 0 or may_follow(last[start], piece)):
-                            state = piece
-                going_on.append(end - 1)
-                last.append(state or word[end - 1])
-                open_starts.append(going_on)
+            del last[shared + 1 :], open_starts[shared + 1 :], best[shared + 1 :]
+            fill(word, shared, last, open_starts, best)
             before, end, found = word, len(word), []
             while end:
                 piece = last[end]
