@@ -109,24 +109,58 @@ def taxon_links(records: DataFrame) -> DataFrame:
     return named.select("file", "pos", "title", navigation_links(F.col("record")).alias("links"))
 
 
-# A link with the colon and space before it, if they are there.
+# A link with what marks it as a parent (a rank's colon and space) or a child (two apostrophes), if that is there.
 RANKED_LINK_PATTERN = r"(?s)(?:: )?\[\[.*?\]\]"
+CHILD_LINK_PATTERN = r"(?s)(?:'')?\[\[.*?\]\]"
 
 
-def taxon_parents(records: DataFrame) -> DataFrame:
-    """Named records with the taxon that their navigation puts above them: ``file, pos, title, parent``.
+def taxon_relatives(records: DataFrame) -> DataFrame:
+    """Named records with the taxa that their navigation puts above and below them: ``file, pos, title, parent, children``.
 
-    That is the last link of the first Taxonavigation section that follows a rank, as in
-    ``Ordo: [[Aa]]``, up to any ``|`` and otherwise as written. NULL without such a link,
-    and if it is empty or names the page itself.
+    Both come from the first Taxonavigation section. The parent is the last link that
+    follows a rank, as in ``Ordo: [[Aa]]``, and children are the links in italics, as in
+    ``''[[Aa bus]]''``, up to any ``|`` and otherwise as written. Empty names and the
+    page itself are neither; ``parent`` is NULL if there is none.
     """
     body = F.regexp_extract("record", NAVIGATION_SECTION_PATTERN, 1)
-    ranked = F.filter(F.regexp_extract_all(body, F.lit(RANKED_LINK_PATTERN), 0), lambda link: link.startswith(": [["))
-    parent = F.substring_index(F.regexp_extract(F.try_element_at(ranked, F.lit(-1)), TAXON_LINK_PATTERN, 1), "|", 1)
+
+    def names(pattern: str, mark: str) -> Column:
+        marked = F.filter(F.regexp_extract_all(body, F.lit(pattern), 0), lambda link: link.startswith(f"{mark}[["))
+        return F.transform(marked, lambda link: F.substring_index(F.regexp_extract(link, TAXON_LINK_PATTERN, 1), "|", 1))
+
+    def is_other(name: Column) -> Column:
+        return (name != "") & (name != F.col("title"))
+
     named = named_records(records).where(F.col("title") != "")
-    return named.select("file", "pos", "title", parent.alias("parent")).withColumn(
-        "parent", F.when((F.col("parent") != "") & (F.col("parent") != F.col("title")), F.col("parent"))
+    found = named.select(
+        "file", "pos", "title", F.try_element_at(names(RANKED_LINK_PATTERN, ": "), F.lit(-1)).alias("parent"), names(CHILD_LINK_PATTERN, "''").alias("children")
+    )
+    return found.withColumns({"parent": F.when(is_other(F.col("parent")), F.col("parent")), "children": F.filter("children", is_other)})
+
+
+def taxon_parents(records: DataFrame) -> DataFrame:
+    """Named records with the taxon above them, as in :func:`taxon_relatives`: ``file, pos, title, parent``."""
+    return taxon_relatives(records).select("file", "pos", "title", "parent")
+
+
+def taxon_mismatches(relatives: DataFrame) -> DataFrame:
+    """Pairs of taxa with pages of which only one names the other: ``parent, child, missing``.
+
+    ``missing`` is ``child_entry`` where the parent does not list the child and
+    ``parent_entry`` where the child does not name the parent.
+    """
+    upward = relatives.where("parent is not null").select("parent", F.col("title").alias("child"), F.lit(True).alias("by_child"))
+    downward = relatives.select(F.col("title").alias("parent"), F.explode("children").alias("child"), F.lit(False).alias("by_child"))
+    one_sided = (
+        upward.unionByName(downward)
+        .groupBy("parent", "child")
+        .agg(F.bool_or("by_child").alias("by_child"), F.bool_and("by_child").alias("only_child"))
+        .where("by_child = only_child")
     )
+    titles = relatives.select("title").distinct()
+    for side in ("parent", "child"):
+        one_sided = one_sided.join(titles.withColumnRenamed("title", side), side, "left_semi")
+    return one_sided.select("parent", "child", F.when(F.col("by_child"), "child_entry").otherwise("parent_entry").alias("missing"))
 
 
 def normalized_titles(page_links: DataFrame) -> DataFrame:

@@ -229,11 +229,10 @@ def _upper_first(col: Column) -> Column:
     return F.when(F.length(upper) == 1, F.concat(upper, col.substr(F.lit(2), F.length(col)))).otherwise(col)
 
 
-def canonical_title(title: Column) -> Column:
-    """The page name that a title or link target stands for.
+def page_name(name: Column) -> Column:
+    """``name`` as the wiki spells it.
 
-    References are decoded, the label after ``|`` and the anchor after ``#`` cut off,
-    underscores are spaces, runs of spaces count as one and outer ones not at all, and
+    Underscores are spaces, runs of spaces count as one and outer ones not at all, and
     the first letter is in upper case, as is the one after a namespace's colon.
     """
 
@@ -241,12 +240,16 @@ def canonical_title(title: Column) -> Column:
         prefix = F.regexp_extract(name, NAMESPACE_PATTERN, 0)
         return F.concat(prefix, _upper_first(name.substr(F.length(prefix) + 1, F.length(name))))
 
-    name = F.substring_index(F.substring_index(decode_references(title), "|", 1), "#", 1)
     name = F.trim(F.regexp_replace(F.translate(name, "_", " "), " +", " "))
     # the lambdas keep Spark from repeating the whole expression wherever a step uses its input twice
     return F.transform(F.transform(F.array(name), _upper_first), after_namespace)[0]
 
 
+def canonical_title(title: Column) -> Column:
+    """The :func:`page_name` that a title or link target stands for: references decoded, without label and anchor."""
+    return page_name(F.substring_index(F.substring_index(decode_references(title), "|", 1), "#", 1))
+
+
 def canonical_link_counts(counts: DataFrame, titles: DataFrame) -> DataFrame:
     """Links per page name and whether the page exists: ``target, n, exists``.
 
@@ -260,17 +263,20 @@ def canonical_link_counts(counts: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def page_links(records: DataFrame) -> DataFrame:
+    """Distinct links between page names: ``src, title``; ``src`` is null for pages without a title."""
+    found = F.regexp_extract_all(F.col("record"), F.lit(LINK_PATTERN), 1)
+    links = records.select(record_title(F.col("record")).alias("src"), F.explode(found).alias("raw")).distinct()
+    return links.select(canonical_title(F.col("src")).alias("src"), canonical_title(fold_whitespace(F.col("raw"))).alias("title")).distinct()
+
+
 def orphan_pages(records: DataFrame, titles: DataFrame) -> DataFrame:
     """Page names that no other page links to: ``title``.
 
     Titles and links are compared as :func:`canonical_title` gives them. Links from a
     page to itself do not count; those of a page without a title do.
     """
-    found = F.regexp_extract_all(F.col("record"), F.lit(LINK_PATTERN), 1)
-    links = records.select(record_title(F.col("record")).alias("src"), F.explode(found).alias("raw")).distinct()
-    linked = links.select(
-        canonical_title(F.col("src")).alias("src"), canonical_title(fold_whitespace(F.col("raw"))).alias("title")
-    ).where("src is null or src <> title")
+    linked = page_links(records).where("src is null or src <> title")
     names = titles.select(canonical_title(F.col("title")).alias("title")).where("title <> ''").distinct()
     return names.join(linked.select("title").distinct(), "title", "left_anti")
 
@@ -292,6 +298,31 @@ def link_graph(records: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def current_pages(revisions: DataFrame) -> DataFrame:
+    """The newest revision of each page: ``page_id, rev_id, title``; of equal ones the greatest title by bytes."""
+    newest = F.max(F.struct("rev_id", "title")).alias("newest")
+    return revisions.where("page_id is not null").groupBy("page_id").agg(newest).select("page_id", "newest.*")
+
+
+def page_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pages that differ between two states of :func:`current_pages`:
+    ``page_id, change, old_rev_id, old_title, new_rev_id, new_title``.
+
+    ``change`` is ``added``, ``removed`` or ``changed``.
+    """
+    before = old.select("page_id", F.struct("rev_id", "title").alias("old"))
+    after = new.select("page_id", F.struct("rev_id", "title").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return before.join(after, "page_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "page_id",
+        change.alias("change"),
+        F.col("old.rev_id").alias("old_rev_id"),
+        F.col("old.title").alias("old_title"),
+        F.col("new.rev_id").alias("new_rev_id"),
+        F.col("new.title").alias("new_title"),
+    )
+
+
 def dump_file_check(lines: DataFrame, records: DataFrame) -> DataFrame:
     """One row per dump file: ``file, n_lines, n_records, n_unclosed, n_untitled, complete``.
 

@@ -39,6 +39,13 @@ def taxon_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reachability.descendant_counts(parents).withColumnRenamed("node", "taxon")
 
 
+def taxon_mismatches(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Taxa whose page names a parent that does not list them, or the reverse: ``parent, child, missing``."""
+    out = output_folder(spark, output_dir, "taxon_mismatches")
+    relatives = save_table(taxonomy.taxon_relatives(_records(spark, data_dir)), f"{out}/relatives")
+    return taxonomy.taxon_mismatches(relatives)
+
+
 def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.build_graph(taxonomy.taxon_links(_records(spark, data_dir)))
 

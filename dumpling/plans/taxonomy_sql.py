@@ -64,6 +64,23 @@ SELECT taxon,
 FROM (SELECT title AS taxon FROM links UNION SELECT parent FROM links WHERE parent IS NOT NULL) AS taxa
 """
 
+TAXON_MISMATCHES_SQL = rf"""
+WITH parents AS MATERIALIZED (SELECT DISTINCT title, parent FROM ({TAXON_PARENTS})),
+entries AS (
+  SELECT title, unnest(regexp_extract_all(regexp_extract(record, '(?:== Taxonavigation ==|==Taxonavigation==)([^()=]+)', 1),
+                                          '(?s)(?:'''')?\[\[.*?\]\]')) AS link
+  FROM ({NAMED}) WHERE title <> ''),
+upward AS (SELECT parent, title AS child FROM parents WHERE parent IS NOT NULL),
+downward AS (
+  SELECT DISTINCT title AS parent, split_part(regexp_extract(link, {LINK}, 1), '|', 1) AS child
+  FROM entries WHERE starts_with(link, '''''[[')),
+mismatches AS (
+  SELECT parent, child, 'child_entry' AS missing FROM (FROM upward EXCEPT FROM downward)
+  UNION ALL SELECT parent, child, 'parent_entry' FROM (FROM downward EXCEPT FROM upward))
+SELECT * FROM mismatches
+WHERE parent <> child AND parent IN (SELECT title FROM parents) AND child IN (SELECT title FROM parents)
+"""
+
 BUILD_TAXON_GRAPH_SQL = f"""
 SELECT title, 0.1::DOUBLE AS rank, list_sort(flatten(list(links))) AS links FROM ({TAXON_LINKS_SQL}) GROUP BY title
 """

@@ -48,18 +48,23 @@ counted AS (
 SELECT hour, status_class, hits, hits / sum(hits) OVER (PARTITION BY hour) AS share FROM counted
 """
 
-CLIENT_SESSIONS_SQL = rf"""
-WITH parsed AS (
-  SELECT ip,
+REQUESTS = rf"""
+SELECT hit_id, ip, line, local - to_minutes(CAST(zone[1] || '1' AS INT) * (60 * CAST(zone[2:3] AS INT) + CAST(zone[4:5] AS INT))) AS asked
+FROM (
+  SELECT hit_id, ip, line,
          try_strptime(regexp_extract(line, '\[([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) [+-][0-9]{{4}}\]', 1), '%d/%b/%Y:%H:%M:%S') AS local,
          regexp_extract(line, '\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} ([+-][0-9]{{4}})\]', 1) AS zone
-  FROM ({HITS_WITH_ADDRESS}) WHERE ip IS NOT NULL),
-hits AS (
-  SELECT ip, local - to_minutes(CAST(zone[1] || '1' AS INT) * (60 * CAST(zone[2:3] AS INT) + CAST(zone[4:5] AS INT))) AS asked
-  FROM parsed WHERE local IS NOT NULL),
-paused AS (
-  SELECT ip, asked, coalesce(asked - lag(asked) OVER (PARTITION BY ip ORDER BY asked) > INTERVAL 30 MINUTE, true) AS new FROM hits),
-numbered AS (
-  SELECT ip, asked, sum(new::INT) OVER (PARTITION BY ip ORDER BY asked RANGE UNBOUNDED PRECEDING) AS session FROM paused)
-SELECT ip, min(asked) AS started_at, max(asked) AS ended_at, count(*) AS hits FROM numbered GROUP BY ip, session
+  FROM ({HITS_WITH_ADDRESS}) WHERE ip IS NOT NULL)
+WHERE local IS NOT NULL
+"""
+
+IN_SESSIONS = f"""
+SELECT *, sum(new::INT) OVER (PARTITION BY ip ORDER BY asked, hit_id ROWS UNBOUNDED PRECEDING) AS session
+FROM (
+  SELECT *, coalesce(asked - lag(asked) OVER (PARTITION BY ip ORDER BY asked, hit_id) > INTERVAL 30 MINUTE, true) AS new
+  FROM ({REQUESTS}))
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+SELECT ip, min(asked) AS started_at, max(asked) AS ended_at, count(*) AS hits FROM ({IN_SESSIONS}) GROUP BY ip, session
 """

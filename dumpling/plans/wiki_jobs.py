@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dumpling.operators import clickstream as clicks
 from dumpling.operators import pagerank as pr
 from dumpling.operators import sketches, wiki
 from dumpling.plans.common import observe_counts, output_folder, save_table, write_report
-from dumpling.sources.lines import read_lines
+from dumpling.session import latest_path, path_exists
+from dumpling.sources.lines import read_access_log, read_lines
 from dumpling.sources.records import DEFAULT_CHUNK_BYTES
 from dumpling.sources.text_files import read_tagged_records
 from dumpling.sources.writers import pair_line, write_lines
@@ -73,6 +75,21 @@ def revision_table(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return save_table(wiki.revisions(_records(spark, data_dir)), f"{out}/revisions")
 
 
+def load_pages(spark: SparkSession, revisions: DataFrame, output_dir: str) -> DataFrame:
+    """Bring the stored table of current pages to the state of a new dump and return what changed.
+
+    ``revisions`` are those of the dump (``page_id, rev_id, title`` and more). The pages are
+    kept under ``output_dir``, where the first load finds none and so adds all. The changes
+    are written before the new pages: a load that fails half-way can be done again.
+    """
+    pages = f"{output_dir}/pages"
+    now = save_table(wiki.current_pages(revisions), f"{output_dir}/read")
+    before = spark.read.parquet(latest_path(spark, pages)) if path_exists(spark, pages) else now.limit(0)
+    changes = save_table(wiki.page_changes(before, now), f"{output_dir}/changes")
+    save_table(now, pages)
+    return changes
+
+
 def fold_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record folded to one line: ``file, pos, folded``."""
     return wiki.folded_records(_records(spark, data_dir))
@@ -207,6 +224,13 @@ def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.orphan_pages(_records(spark, data_dir), _titles(spark, data_dir))
 
 
+def clickstream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Which page readers open after which, and whether a link leads there, written as a table: ``prev, title, n, linked``."""
+    out = output_folder(spark, output_dir, "clickstream")
+    views = clicks.page_views(read_access_log(spark, data_dir))
+    return save_table(clicks.clickstream(views, wiki.page_links(_records(spark, data_dir))), f"{out}/table")
+
+
 def wiki_link_graph(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """One edge per link occurrence from the linking page's title, written as a table: ``src, dst, exists``."""
     out = output_folder(spark, output_dir, "wiki_link_graph")

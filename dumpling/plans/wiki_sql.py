@@ -6,6 +6,8 @@ are exactly the records of the marker scan. Positions are byte counts of the
 text before each match.
 """
 
+from dumpling.plans.weblog_sql import IN_SESSIONS
+
 FOLD = r"'^ +|[\r\n] *|\t'"
 
 
@@ -115,9 +117,7 @@ def decoded(text: str) -> str:
     return text
 
 
-def canonical(name: str) -> str:
-    """The page name behind a title or link target; character references are decoded for the named entities only."""
-    name = f"split_part(split_part({decoded(name)}, '|', 1), '#', 1)"
+def page_name(name: str) -> str:
     name = f"trim(regexp_replace(replace({name}, '_', ' '), ' +', ' ', 'g'), ' ')"
     name = f"upper({name}[1]) || {name}[2:]"
     prefix = f"regexp_extract({name}, {NAMESPACES})"
@@ -125,22 +125,41 @@ def canonical(name: str) -> str:
     return f"{prefix} || CASE WHEN {prefix} = '' THEN {rest} ELSE upper({rest}[1]) || {rest}[2:] END"
 
 
+def canonical(name: str) -> str:
+    """The page name behind a title or link target; character references are decoded for the named entities only."""
+    return page_name(f"split_part(split_part({decoded(name)}, '|', 1), '#', 1)")
+
+
 CANONICAL_LINK_COUNTS_SQL = f"""
 SELECT name AS target, sum(n)::BIGINT AS n, name IN (SELECT {canonical("title")} FROM ({TITLES})) AS exists
 FROM (SELECT {canonical("target")} AS name, n FROM ({LINK_COUNTS_SQL})) WHERE name <> '' GROUP BY name
 """
 
-ORPHAN_PAGES_SQL = rf"""
+PAGE_LINKS = rf"""
 WITH pages AS (
   SELECT record, CASE WHEN regexp_matches(record, '(?s)<title>.*?</title>') THEN
            regexp_replace(regexp_extract(record, '(?s)<title>(.*?)</title>', 1), {FOLD}, ' ', 'g') END AS title
   FROM ({RECORDS})),
 links AS (
   SELECT title AS src, regexp_replace(unnest(regexp_extract_all(record, '(?s)\[\[(.*?)\]\]', 1)), {FOLD}, ' ', 'g') AS dst
-  FROM pages),
-named AS (SELECT {canonical("src")} AS src, {canonical("dst")} AS dst FROM links)
+  FROM pages)
+SELECT {canonical("src")} AS src, {canonical("dst")} AS dst FROM links
+"""
+
+ORPHAN_PAGES_SQL = f"""
 SELECT DISTINCT name AS title FROM (SELECT {canonical("title")} AS name FROM ({TITLES}))
-WHERE name <> '' AND name NOT IN (SELECT dst FROM named WHERE src IS NULL OR src <> dst)
+WHERE name <> '' AND name NOT IN (SELECT dst FROM ({PAGE_LINKS}) WHERE src IS NULL OR src <> dst)
+"""
+
+CLICKSTREAM_SQL = rf"""
+WITH requests AS (
+  SELECT *, url_decode(split_part(regexp_extract(line, '"GET /wiki/([^ ]*) ', 1), '?', 1)) AS page FROM ({IN_SESSIONS})),
+named AS (SELECT *, {page_name("page")} AS title FROM requests),
+views AS (
+  SELECT title, coalesce(lag(title) OVER (PARTITION BY ip, session ORDER BY asked, hit_id), '') AS prev FROM named WHERE title <> ''),
+links AS (SELECT DISTINCT src AS prev, dst AS title, true AS linked FROM ({PAGE_LINKS}) WHERE src <> '')
+SELECT prev, title, n, coalesce(linked, false) AS linked
+FROM (SELECT prev, title, count(*) AS n FROM views GROUP BY ALL) LEFT JOIN links USING (prev, title)
 """
 
 WIKI_LINK_GRAPH_SQL = rf"""
