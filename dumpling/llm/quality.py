@@ -2,8 +2,8 @@
 
 Each pair of a good and a bad training document is a preference. The model gives a
 document the worth ``w . features`` and fits ``w`` by logistic loss on the feature
-differences of the pairs. A quantile of the training worths, taken at the share of
-bad documents, becomes the threshold, and worths map to scores in 0 to 1 so that
+differences of the pairs, in which every labelled document takes part. A quantile of
+all training worths, taken at the share of bad documents, becomes the threshold, and worths map to scores in 0 to 1 so that
 this threshold lies at :data:`KEEP_SCORE`.
 """
 
@@ -13,15 +13,21 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
-from dumpling.llm.labels import labelled_texts
+from dumpling.llm.storage import saved
 from dumpling.llm.texts import add_text_columns, code_points, find_words, ngrams
+from dumpling.operators.ordering import with_positions
 
 KEEP_SCORE = 0.7
-LABELLED_PER_CLASS = 10_000
-PAIRS = 200_000
+#: Pairs in which each training document of the more frequent kind takes part.
+MEETINGS = 8
+#: The threshold's rank among the training worths is off by at most one in so many.
+QUANTILE_ACCURACY = 100_000
 #: Rates are taken over this many characters more, so that one symbol does not decide about a short text.
 SHORT_TEXT_CHARS = 40
 FEATURES = 16
@@ -96,43 +102,65 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.worth(x) - self.threshold + shift, -500, 500)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, bad_share: float, steps: int = 300) -> QualityModel:
-    """Fit the ranking to feature rows ``x`` and the mask ``good``.
+def _labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label, features, place`` of every labelled text; ``place`` looks random but depends only on the row.
 
-    Without rows of both kinds there are no preferences: every text then gets the threshold score.
+    Rows with a null id, text or label are left out; an id whose label rows disagree counts
+    once for each label. Only the features are shuffled, not the texts.
     """
-    width = x.shape[1]
-    if not good.any() or good.all():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = x.mean(0), x.std(0) + 1e-3
-    z = np.clip((x - mean) / scale, -6, 6)
-    rng = np.random.default_rng(7)
-    better, worse = (rng.choice(np.flatnonzero(m), PAIRS) for m in (good, ~good))
-    difference = (z[better] - z[worse]).astype(np.float32)
-    weights, step, velocity = np.zeros(width), 0.5, np.zeros(width)
-    for _ in range(steps):
-        loss_slope = 1 / (1 + np.exp(np.clip(difference @ weights.astype(np.float32), -50, 50)))
-        velocity = 0.9 * velocity + difference.T @ loss_slope / PAIRS - 1e-4 * weights
-        weights = weights + step * velocity
-    worths = z @ weights
-    # the sample holds both kinds in other shares than the labels do, so rows are weighted back
-    weight = np.where(good, (1 - bad_share) / good.sum(), bad_share / (~good).sum())
-    order = np.argsort(worths)
-    at = np.searchsorted(np.cumsum(weight[order]), bad_share)
-    return QualityModel(mean, scale, weights, float(worths[order][min(at, len(order) - 1)]))
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> QualityModel:
-    """Learn the ranking from ``labels.quality`` of ``docs``, on a bounded sample of labelled rows."""
-    counts = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect() if r["quality"] in (0, 1)}
+    marked = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)").distinct()
     rows = add_text_columns(
-        labelled_texts(docs, labels, "quality", per_class),
+        docs.where("text is not null"),
         [StructField("features", ArrayType(DoubleType()))],
         lambda texts: [features(texts).tolist()],
-        keep=["label"],
-    ).toPandas()
-    x = np.array(rows["features"].tolist(), dtype=np.float64).reshape(len(rows), FEATURES)
-    return fit_ranking(x, rows["label"].to_numpy() == 1, counts.get(0, 0) / max(1, sum(counts.values())))
+        keep=["doc_id"],
+    )
+    return saved(rows.join(marked, "doc_id").select("label", "features", F.xxhash64("doc_id", "features").alias("place")), "quality-features")
+
+
+def preferences(good: DataFrame, bad: DataFrame) -> DataFrame:
+    """Pairs of a good and a bad row: ``better, worse``, the features of both.
+
+    Every row of the larger side meets :data:`MEETINGS` rows of the other one, which are dealt
+    evenly: no row is left out, and the pairs grow with the rows and not with their square.
+    """
+    n_good, n_bad = good.count(), bad.count()
+    many, few, n_few, names = (good, bad, n_bad, ["better", "worse"]) if n_good >= n_bad else (bad, good, n_good, ["worse", "better"])
+    steps = F.explode(F.sequence(F.lit(0), F.lit(MEETINGS - 1))).alias("step")
+    dealt = with_positions(many.select("features", "place"), "place", "features").select(F.col("features").alias(names[0]), "pos", steps)
+    other = with_positions(few.select("features", "place"), "place", "features").select(F.col("features").alias(names[1]), (F.col("pos") - 1).alias("met"))
+    met = (F.col("pos") + F.col("step") * max(1, n_few // MEETINGS)) % max(1, n_few)
+    return dealt.withColumn("met", met).join(other, "met").select("better", "worse")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn the ranking from ``labels.quality`` of all labelled ``docs``.
+
+    Without texts of both kinds there are no preferences: every text then gets the threshold score.
+    """
+    rows = _labelled_features(docs, labels)
+    each = [F.col("features")[i] for i in range(FEATURES)]
+    n, n_bad, *moments = rows.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 0), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    if n_bad in (0, n):
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
+    mean, scale = np.array(moments[:FEATURES]), np.array(moments[FEATURES:]) + 1e-3
+
+    centre, width = (F.array(*map(F.lit, x.tolist())) for x in (mean, scale))
+    scaled = F.zip_with(F.zip_with("features", centre, lambda x, m: x - m), width, lambda x, s: F.greatest(F.lit(-6.0), F.least(F.lit(6.0), x / s)))
+    rows = rows.withColumn("features", scaled)
+    pairs = preferences(rows.where("label = 1"), rows.where("label = 0"))
+    # half of the pairs are turned round, since the regression expects both outcomes
+    won = F.pmod(F.xxhash64("better", "worse"), F.lit(2)).cast("double")
+    difference = F.zip_with("better", "worse", lambda x, y: x - y)
+    outcomes = pairs.select(won.alias("label"), difference.alias("difference")).select(
+        "label", array_to_vector(F.transform("difference", lambda x: x * (2 * F.col("label") - 1))).alias("features")
+    )
+    fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-4, maxIter=50, tol=1e-4).fit(outcomes)
+    weights = fitted.coefficients.toArray()
+
+    worth = F.aggregate(F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x)
+    threshold = rows.agg(F.percentile_approx(worth, n_bad / n, QUANTILE_ACCURACY)).first()[0]
+    return QualityModel(mean, scale, weights, threshold)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], score_col: str = "score") -> DataFrame:

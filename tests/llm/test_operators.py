@@ -297,6 +297,24 @@ def test_classifiers_hold_on_unseen_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # texts of known words, more of each kind than a bounded sample would hold; all made up for the test
+    n = 24_000
+    docs = spark.range(n).selectExpr("id AS doc_id", "CASE WHEN id % 2 = 0 THEN repeat('calm words ', 1 + id DIV 1000) ELSE repeat('BUY!! ', 1 + id DIV 1000) END AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 = 0 AS int) AS quality")
+    model = quality.fit_quality(docs, labels)
+    expected = quality.features([r.text for r in docs.orderBy("doc_id").collect()])
+    assert model.mean == pytest.approx(expected.mean(0), abs=1e-9)
+    worths = np.sort(model.worth(expected))
+    assert worths[n // 2 - 1] - 1e-6 <= model.threshold <= worths[n // 2] + 1e-6
+
+
+def test_each_labelled_text_takes_part_in_a_preference(spark):
+    rows = {k: spark.range(a, b).selectExpr("array(double(id)) AS features", "xxhash64(id) AS place") for k, (a, b) in {"good": (0, 50), "bad": (50, 57)}.items()}
+    pairs = quality.preferences(rows["good"], rows["bad"]).collect()
+    assert {r.better[0] for r in pairs} == set(range(50)) and {r.worse[0] for r in pairs} == set(range(50, 57))
+
+
 def test_classifiers_take_odd_and_unlabelled_rows(spark):
     docs = spark.createDataFrame([(*r, None) for r in odd_rows(1)], f"{DOCS}, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
