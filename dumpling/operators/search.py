@@ -26,8 +26,8 @@ from dumpling.sources.graph_text import parse_search_state
 from dumpling.sources.writers import fits_search_state_line, write_search_state
 
 STATE_COLUMNS = ["id", "neighbors", "distance", "color", "parent"]
-# State rows per partition between levels.
-ROWS_PER_PARTITION = 2_000_000
+# State rows per partition between levels: few enough that large graphs occupy all cores.
+ROWS_PER_PARTITION = 100_000
 
 
 def color_rank(color: Column) -> Column:

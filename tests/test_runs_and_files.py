@@ -10,7 +10,7 @@ from dumpling.operators import counts, search, weblog, wiki
 from dumpling.operators import pagerank as pr
 from dumpling.plans import taxonomy_jobs, wiki_jobs
 from dumpling.plans.common import read_report
-from dumpling.session import fixed_partitioning, latest_path, materialize
+from dumpling.session import fixed_partitioning, latest_path, materialize, partitions_for
 from dumpling.sources.graph_text import parse_ranked_graph
 from dumpling.sources.text_files import load_text_files
 from tests.conftest import lines_df
@@ -145,3 +145,7 @@ def test_sessions_end_after_a_pause(spark):
     got = weblog.client_sessions(spark.createDataFrame(rows, "hit_id long, line string"))
     found = sorted((f"{r.started_at:%H:%M:%S}", f"{r.ended_at:%H:%M:%S}", r.hits) for r in got.collect())
     assert found == [("00:00:00", "00:30:00", 2), ("01:00:01", "01:00:01", 2), ("23:59:00", "23:59:00", 1)]
+
+
+def test_large_searches_occupy_many_cores():
+    assert partitions_for(3_000_000, search.ROWS_PER_PARTITION) >= 24
