@@ -74,3 +74,15 @@ def test_weeks_and_totals_come_from_saved_days(spark, tmp_path):
     _write_log(spark, f"{tmp_path}/new", {again: days[again], empty: days[empty]})
     weblog_jobs.save_client_summaries(spark, f"{tmp_path}/new", out, days=[again, empty])
     check()
+
+
+def test_phrases_that_share_their_rarest_pair_share_its_places(spark):
+    # made-up text: "a b" is rarer than any pair after it, and many phrases begin with it
+    endings = [f"c{i}" for i in range(40)]
+    text = "\n".join(f"a b {c}" for c in endings) + "\n" + "\n".join(f"b {c} b {c}" for c in endings for _ in range(30))
+    places = phrases.word_places(lines_df(spark, text))
+    wanted = spark.createDataFrame([(f"a b {c}",) for c in endings], "text string")
+    found = phrases.find_phrases(places, wanted).collect()
+    assert sorted((r.phrase, r.word_no) for r in found) == sorted((f"a b {c}", 3 * i) for i, c in enumerate(endings))
+    pairs = wanted.selectExpr("text AS phrase", "transform(array(0, 1), i -> struct(i, split(text, ' ')[i] AS word, split(text, ' ')[i + 1] AS next)) AS pairs")
+    assert phrases.phrase_spots(places, pairs).count() == len(endings)
