@@ -263,20 +263,30 @@ def canonical_link_counts(counts: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def page_links(records: DataFrame) -> DataFrame:
-    """Distinct links between page names: ``src, title``; ``src`` is null for pages without a title."""
-    found = F.regexp_extract_all(F.col("record"), F.lit(LINK_PATTERN), 1)
-    links = records.select(record_title(F.col("record")).alias("src"), F.explode(found).alias("raw")).distinct()
-    return links.select(canonical_title(F.col("src")).alias("src"), canonical_title(fold_whitespace(F.col("raw"))).alias("title")).distinct()
+def dump_record_titles(lines: DataFrame, spans: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """The :func:`record_title` of each page record that has one, straight from dump lines: ``file, pos, title``."""
+    found = matches_in_records(lines, spans, PAGE_START, PAGE_END, TITLE_START, TITLE_END, chunk_bytes=chunk_bytes)
+    first = found.groupBy("file", "pos").agg(F.min_by("match", "place").alias("match"))
+    return first.select("file", "pos", fold_whitespace(F.col("match")).alias("title"))
+
+
+def page_links(lines: DataFrame, spans: DataFrame, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Distinct links between page names: ``src, title``; ``src`` is null for pages without a title.
+
+    Links meet the titles of their records by the records' places, so the pages' texts are not shuffled.
+    """
+    titles = dump_record_titles(lines, spans, chunk_bytes=chunk_bytes).select("file", "pos", canonical_title(F.col("title")).alias("src"))
+    links = dump_links(lines, spans, chunk_bytes=chunk_bytes).join(titles, ["file", "pos"], "left").select("src", "target").distinct()
+    return links.select("src", canonical_title(F.col("target")).alias("title")).distinct()
 
 
-def orphan_pages(records: DataFrame, titles: DataFrame) -> DataFrame:
+def orphan_pages(links: DataFrame, titles: DataFrame) -> DataFrame:
     """Page names that no other page links to: ``title``.
 
-    Titles and links are compared as :func:`canonical_title` gives them. Links from a
-    page to itself do not count; those of a page without a title do.
+    ``links`` are those of :func:`page_links`, and titles are compared as :func:`canonical_title`
+    gives them. Links from a page to itself do not count; those of a page without a title do.
     """
-    linked = page_links(records).where("src is null or src <> title")
+    linked = links.where("src is null or src <> title")
     names = titles.select(canonical_title(F.col("title")).alias("title")).where("title <> ''").distinct()
     return names.join(linked.select("title").distinct(), "title", "left_anti")
 

@@ -221,14 +221,16 @@ def canonical_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that no other page links to: ``title``."""
-    return wiki.orphan_pages(_records(spark, data_dir), _titles(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    return wiki.orphan_pages(wiki.page_links(lines, wiki.page_spans(lines)), wiki.title_elements(lines))
 
 
 def clickstream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Which page readers open after which, and whether a link leads there, written as a table: ``prev, title, n, linked``."""
     out = output_folder(spark, output_dir, "clickstream")
     views = clicks.page_views(read_access_log(spark, data_dir))
-    return save_table(clicks.clickstream(views, wiki.page_links(_records(spark, data_dir))), f"{out}/table")
+    lines = _lines(spark, data_dir)
+    return save_table(clicks.clickstream(views, wiki.page_links(lines, wiki.page_spans(lines))), f"{out}/table")
 
 
 def wiki_link_graph(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

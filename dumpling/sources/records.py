@@ -330,10 +330,10 @@ def folded_record_sizes(
 def matches_in_records(
     lines: DataFrame, spans: DataFrame, start: str, end: str, opening: str, closing: str, *, chunk_bytes: int = DEFAULT_CHUNK_BYTES
 ) -> DataFrame:
-    """Texts from each ``opening`` to the first ``closing`` after it within a record: ``file, pos, match``.
+    """Texts from each ``opening`` to the first ``closing`` after it within a record: ``file, pos, place, match``.
 
     ``spans`` are the records' extents by :func:`tagged_spans`, and ``pos`` is the record's start. The scan of a
-    record resumes after each match; one left open at the record's end gives nothing.
+    record resumes after each match; one left open at the record's end gives nothing. ``place`` sorts a record's matches.
 
     Matches are taken line by line where the text is read, so only they are shuffled. That is
     exact unless a line leaves a match open: only records with such a line are put together
@@ -347,9 +347,9 @@ def matches_in_records(
         F.struct(F.regexp_extract_all(text, F.lit(pattern), 1).alias("matches"), left_open.alias("left_open")),
     )
     owned = _record_segments(lines, spans, start, end, content, chunk_bytes=chunk_bytes)
-    owned = stored(owned.select("file", F.col("rec.start").alias("pos"), "content.*"), "matches-in-lines")
+    owned = stored(owned.select("file", F.col("rec.start").alias("pos"), F.col("pos").alias("segment"), "content.*"), "matches-in-lines")
     open_records = stored(owned.where("left_open").select("file", "pos").distinct(), "open-records")
-    by_line = owned.join(open_records, ["file", "pos"], "left_anti").select("file", "pos", F.explode("matches").alias("match"))
+    by_line = owned.join(open_records, ["file", "pos"], "left_anti").select("file", "pos", "segment", F.posexplode("matches").alias("i", "match"))
 
     several_lines = spans.withColumnRenamed("start", "pos").join(open_records, ["file", "pos"], "left_semi").withColumnRenamed("pos", "start")
     last_byte = F.coalesce(F.col("end"), (F.col("last_chunk") + 1) * chunk_bytes)
@@ -357,8 +357,9 @@ def matches_in_records(
     covered = stored(several_lines.select("file", F.explode(cells).alias("cell")).distinct(), "open-cells")
     inside = lines.withColumn("cell", _chunk(F.col("offset"), CELL_BYTES)).join(covered, ["file", "cell"], "left_semi").drop("cell")
     whole = _whole_records(inside, several_lines, start, end, chunk_bytes=chunk_bytes)
-    across = whole.select("file", "pos", F.explode(F.regexp_extract_all("record", F.lit(pattern), 1)).alias("match"))
-    return by_line.unionByName(across)
+    found = F.posexplode(F.regexp_extract_all("record", F.lit(pattern), 1)).alias("i", "match")
+    across = whole.select("file", "pos", F.col("pos").alias("segment"), found)
+    return by_line.unionByName(across).select("file", "pos", F.struct("segment", "i").alias("place"), "match")
 
 
 def tagged_values(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from dumpling.operators import wiki
 from dumpling.sources import records
 from dumpling.sources.lines import read_lines
@@ -32,3 +34,16 @@ def test_only_matches_are_shuffled(spark, sf_small, monkeypatch):
     plan = written["matches-in-lines"]._jdf.queryExecution().explainString(mode)
     exchanged = re.findall(r"\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", plan)
     assert exchanged and not any(re.search("text|line|record", columns) for columns in exchanged)
+
+
+def test_page_titles_come_from_lines(spark):
+    text = (
+        "<page><title>One</title>\n<title>other</title> [[two]]</page>\n<page>\n<title>T\n  wo</title>[[one]] [[Two]]</page>\n"
+        "<title>outside</title>\n<page>[[three]]\n</page>\n<page><title>open [[one]]\n</page>"
+    )
+    lines = lines_df(spark, text)
+    whole = wiki.dump_records(lines).select("file", "pos", wiki.record_title(F.col("record")).alias("title")).where("title is not null")
+    spans = wiki.page_spans(lines)
+    assert sorted(wiki.dump_record_titles(lines, spans).collect()) == sorted(whole.collect())
+    links = {tuple(r) for r in wiki.page_links(lines, spans).collect()}
+    assert links == {("One", "Two"), ("T wo", "One"), ("T wo", "Two"), (None, "Three"), (None, "One")}
