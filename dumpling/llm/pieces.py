@@ -1,9 +1,13 @@
 """Encoding texts as SentencePiece ids and decoding them again.
 
-A text is cut into marked words: a word with the space marks before it. The
-distinct words of a slice are sorted, which is the depth-first order of their
-trie, and a forward pass fills one state for each prefix. Words that share a prefix
-share its states, so only the new letters of each word are worked on.
+A text is cut between letters that no piece holds side by side, since no piece can
+then cross the cut. This parts words, with the space marks before them, from each
+other and mostly from the signs around them. The distinct words of a slice are
+sorted, which is the depth-first order of their trie, and a forward pass fills one
+state for each prefix. Words that share a prefix share its states, so only the new
+letters of each word are worked on. A prefix also keeps the longest beginning of a
+piece at its end: all pieces that can end at the next letter lie within it, so they
+are looked up once for each such ending, not at every word.
 
 For unigram models the state of a prefix is its highest sum of piece scores (Viterbi)
 and the last piece of that sum. For byte-pair models, whose ids the highest sum would
@@ -17,7 +21,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -31,6 +35,8 @@ from dumpling.llm.texts import add_text_columns, code_points, hash_spans
 SPACE = "▁"
 #: Entries kept in a task's tables of words and of piece pairs before they start anew.
 MEMORY_ENTRIES = 400_000
+#: Size of the table of letters that stand side by side in a piece.
+NEIGHBOUR_BITS = 22
 #: Fields of a model file: its pieces, and how it was trained and prepares texts.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
 _MODEL_TYPE, _SPACE_LAST = 3, 24
@@ -135,23 +141,42 @@ def default_model() -> str:
 
 def merge(text: str, scores: dict[str, float]) -> list[str]:
     """Pieces of ``text`` by merging the best-scored neighbours, leftmost first, until none fit."""
-    parts = list(text)
-    while True:
-        options = [(-scores[p], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in scores]
-        if not options:
-            return parts
-        at = min(options)[1]
+    parts, none = list(text), float("-inf")
+    gains = [scores.get(x + y, none) for x, y in zip(parts, parts[1:])]
+    while gains and (best := max(gains)) > none:
+        at = gains.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del gains[at]
+        for i in range(max(0, at - 1), min(at + 1, len(gains))):
+            gains[i] = scores.get(parts[i] + parts[i + 1], none)
+    return parts
+
+
+def _pair_cells(codes: np.ndarray) -> np.ndarray:
+    """A cell of the table of neighbours for each letter and the one after it."""
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - NEIGHBOUR_BITS)
+
+
+def neighbours(pieces: Iterable[str]) -> np.ndarray:
+    """The cells of all letters that stand side by side in a piece.
+
+    Different pairs of letters may share a cell, so a few that no piece holds count as neighbours, too.
+    """
+    table = np.zeros(1 << NEIGHBOUR_BITS, dtype=bool)
+    for piece in pieces:
+        table[_pair_cells(code_points(piece))] = True
+    return table
 
 
 class Encoder:
-    """Encodes slices of texts; remembers words and piece pairs up to a fixed number."""
+    """Encodes slices of texts; remembers words, piece pairs and endings up to a fixed number."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        #: Every beginning of a piece, with the piece's id or -1 where more letters must follow.
-        self.beginnings = {p[:n]: -1 for p in vocabulary.ids for n in range(1, len(p))} | vocabulary.ids
+        self.beginnings = {p[:n] for p in vocabulary.ids for n in range(1, len(p) + 1)}
+        self.neighbours = neighbours(vocabulary.ids)
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.endings: dict[str, tuple[str, tuple[str, ...]]] = {}
         self.unknown = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
         self._forget_words()
 
@@ -159,65 +184,74 @@ class Encoder:
         self.index: dict[int, int] = {}
         self.flat, self.ends = array("i"), array("q", [0])
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        known = self.pairs.get(pair)
-        if known is None:
-            if len(self.pairs) >= MEMORY_ENTRIES:
-                self.pairs.clear()
-            known = self.pairs[pair] = merge(left + right, self.vocabulary.scores) == [left, right]
+    def _may_follow(self, pair: tuple[str, str]) -> bool:
+        """Whether merging leaves two pieces side by side as they are; remembered in ``pairs``."""
+        if len(self.pairs) >= MEMORY_ENTRIES:
+            self.pairs.clear()
+        known = self.pairs[pair] = merge("".join(pair), self.vocabulary.scores) == [*pair]
+        return known
+
+    def _ending(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest beginning of a piece at the end of ``text``, and the pieces there, longest first; remembered in ``endings``."""
+        if len(self.endings) >= MEMORY_ENTRIES:
+            self.endings.clear()
+        start = next((i for i in range(len(text)) if text[i:] in self.beginnings), len(text))
+        pieces = tuple(text[i:] for i in range(start, len(text)) if text[i:] in self.vocabulary.ids)
+        known = self.endings[text] = text[start:], pieces
         return known
 
-    def _merged_pieces(self, word: str, known: int, last: list[str], open_starts: list[list[int]], best: list[float]) -> None:
+    def _merged_pieces(self, word: str, known: int, last: list[str], begun: list[str], best: list[float]) -> None:
         """Fill the states of the prefixes longer than ``known`` as a byte-pair model merges them."""
-        begins, may_follow = self.beginnings.get, self._may_follow
-        for end in range(known + 1, len(word) + 1):
-            state, going_on = "", []
-            for start in open_starts[-1]:
-                piece = word[start:end]
-                own = begins(piece)
-                if own is not None:
-                    going_on.append(start)
-                    if own >= 0 and not state and (start == 0 or may_follow(last[start], piece)):
-                        state = piece
-            going_on.append(end - 1)
-            last.append(state or word[end - 1])
-            open_starts.append(going_on)
-
-    def _best_pieces(self, word: str, known: int, last: list[str], open_starts: list[list[int]], best: list[float]) -> None:
+        endings, pairs, going_on = self.endings, self.pairs, begun[-1]
+        for end, letter in enumerate(word[known:], known + 1):
+            text = going_on + letter
+            going_on, pieces = endings.get(text) or self._ending(text)
+            state = letter
+            for piece in pieces:
+                start = end - len(piece)
+                if start == 0 or start == end - 1:
+                    state = piece
+                    break
+                pair = (last[start], piece)
+                fits = pairs.get(pair)
+                if fits or (fits is None and self._may_follow(pair)):
+                    state = piece
+                    break
+            last.append(state)
+            begun.append(going_on)
+
+    def _best_pieces(self, word: str, known: int, last: list[str], begun: list[str], best: list[float]) -> None:
         """Fill the states of the prefixes longer than ``known`` with their highest sums of scores.
 
         Of equal sums the one with the longest last piece counts.
         """
-        begins, scores = self.beginnings.get, self.vocabulary.scores
-        for end in range(known + 1, len(word) + 1):
-            letter = word[end - 1]
-            state, top, going_on = letter, float("-inf"), []
-            for start in (*open_starts[-1], end - 1):
-                piece = word[start:end]
-                own = begins(piece)
-                if own is not None:
-                    going_on.append(start)
-                    if own >= 0 and best[start] + scores[piece] > top:
-                        state, top = piece, best[start] + scores[piece]
+        endings, scores, going_on = self.endings, self.vocabulary.scores, begun[-1]
+        for end, letter in enumerate(word[known:], known + 1):
+            text = going_on + letter
+            going_on, pieces = endings.get(text) or self._ending(text)
+            state, top = letter, float("-inf")
+            for piece in pieces:
+                total = best[end - len(piece)] + scores[piece]
+                if total > top:
+                    state, top = piece, total
             if letter not in scores and best[end - 1] + self.unknown > top:
                 state, top = letter, best[end - 1] + self.unknown
             last.append(state)
             best.append(top)
-            open_starts.append(going_on)
+            begun.append(going_on)
 
     def _learn(self, words: dict[str, int]) -> None:
         """Encode new words, given with their hashes, in sorted order, keeping the states of the prefix shared with the one before."""
         ids, byte_ids = self.vocabulary.ids, self.vocabulary.byte_ids
         fill = self._best_pieces if self.vocabulary.unigram else self._merged_pieces
-        # for each prefix: its last piece, where pieces start that may still go on, and its score
-        last, open_starts, best, before = [""], [[]], [0.0], ""
+        # for each prefix: its last piece, the longest beginning of a piece at its end, and its score
+        last, begun, best, before = [""], [""], [0.0], ""
         for word in sorted(words):
             shared, limit = 0, min(len(word), len(before))
             while shared < limit and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1 :], open_starts[shared + 1 :], best[shared + 1 :]
-            fill(word, shared, last, open_starts, best)
+            del last[shared + 1 :], begun[shared + 1 :], best[shared + 1 :]
+            fill(word, shared, last, begun, best)
             before, end, found = word, len(word), []
             while end:
                 piece = last[end]
@@ -233,9 +267,8 @@ class Encoder:
         joined = "".join([SPACE + t.replace(" ", SPACE) for t in texts if t])
         codes = code_points(joined)
         text_ends = np.cumsum([len(t) + 1 if t else 0 for t in texts])
-        mark, line = codes == ord(SPACE), codes == 10
         cut = np.ones(len(codes) + 1, dtype=bool)
-        cut[1:-1] = (mark[1:] & ~mark[:-1]) | line[1:] | line[:-1]
+        cut[1:-1] = ~self.neighbours[_pair_cells(codes)]
         cut[text_ends] = True
         bounds = np.flatnonzero(cut) if len(codes) else np.zeros(1, dtype=np.int64)
         hashes, first, word = np.unique(hash_spans(codes, bounds[:-1], bounds[1:]), return_index=True, return_inverse=True)

@@ -96,6 +96,17 @@ def test_pieces_equal_the_models_own_encoder(spark, tmp_path, settings):
         assert decoded[i].text == text.replace("▁", " ")
 
 
+def test_known_words_are_not_encoded_again_beside_other_signs():
+    vocabulary = pieces.read_vocabulary(pieces.default_model())
+    model = SentencePieceProcessor(model_file=pieces.default_model())
+    encoder = pieces.Encoder(vocabulary)
+    encoder.encode(["The house — a garden", "—", "\u2603"])
+    known = len(encoder.index)
+    texts = ["The house\u2603 a garden\u2603", "The\u2603 house a\u2603 garden"]
+    assert encoder.encode(texts).to_pylist() == [model.encode(t) for t in texts]
+    assert len(encoder.index) == known
+
+
 @pytest.mark.parametrize(
     ("settings", "reason"),
     [
