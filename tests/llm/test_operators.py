@@ -268,6 +268,27 @@ def test_texts_with_one_common_pair_are_spread(spark, monkeypatch):
     assert max(together) < 100
 
 
+def test_blocks_ask_once_for_each_ngram(spark):
+    docs = spark.createDataFrame([(i, "the same few words " * 50) for i in range(500)], DOCS).coalesce(1)
+    blocks = perplexity.text_blocks(docs)
+    for size in (1, 2, 3):
+        asked = perplexity.asked_ngrams(blocks, size, 2)
+        moved = asked.agg(F.sum(F.length("grams") + F.length("n") + F.length("followed"))).first()[0]
+        assert moved < 1_000, "100,000 words hold few different n-grams"
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([*enumerate(random_texts(7, 60, 40)), (90, None), (91, ""), (3, "a second part")], DOCS)
+    scores = []
+    for block_words, range_ngrams in ((1_000_000, 2_000_000), (50, 300)):
+        monkeypatch.setattr(perplexity, "BLOCK_WORDS", block_words)
+        monkeypatch.setattr(perplexity, "RANGE_NGRAMS", range_ngrams)
+        scores.append({r.doc_id: (r.n_words, r.log10_prob) for r in perplexity.score_documents(docs).collect()})
+    assert scores[0].keys() == scores[1].keys() and len(scores[0]) == 62
+    for doc_id, (n_words, log10_prob) in scores[0].items():
+        assert scores[1][doc_id] == (n_words, pytest.approx(log10_prob))
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(3_000, 32))
