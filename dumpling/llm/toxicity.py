@@ -2,8 +2,8 @@
 
 The features are densities of a lexicon of abusive words, how close they stand to
 second-person pronouns, and rates of capitals, punctuation and obfuscated words.
-The lexicon is learned from the labelled sample. For training, each half of the
-sample gets the features of a lexicon learned from the other half, and a third of
+The lexicon is learned from all labelled texts. For training, each half of them
+gets the features of a lexicon learned from the other half, and a third of
 the rows is kept from the trees for the isotonic calibration, so no step sees rows
 that an earlier one was fitted to.
 """
@@ -25,12 +25,16 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField
 from dumpling.llm.labels import labelled_texts
 from dumpling.llm.storage import saved
 from dumpling.llm.texts import Words, add_text_columns, find_words, free_name, mix, prefix_hashes, slices, word_hash
+from dumpling.session import partitions_for
 
-LABELLED_PER_CLASS = 9_000
 #: Words count in full and by their first letters, so that inflected forms are caught.
 STEM_LETTERS = 5
 #: An entry stands after this many different words in toxic texts, and this many times as often as in clean ones.
 LEXICON_SUPPORT, LEXICON_RATIO = 8, 12
+#: One in so many preceding words decides first which keys clean texts rule out; a power of two.
+SCREENED_SHARE = 16
+#: Training rows in a partition while the trees grow.
+TRAINING_ROWS = 50_000
 #: Words between an abusive word and a pronoun that still count as near.
 NEAR_WORDS = 5
 #: Second-person pronouns in English, German, French and Spanish.
@@ -46,33 +50,59 @@ def _entries(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, mix(prefix_hashes(words, STEM_LETTERS) + np.uint64(STEM_LETTERS))
 
 
-def learn_lexicon(sample: DataFrame) -> np.ndarray:
-    """Keys of words and stems typical of toxic texts, from rows ``text, label``; sorted.
+def _contexts(texts: DataFrame, name: str, keys: np.ndarray | None = None, share: int = 1) -> DataFrame:
+    """How many different words stand before each lexicon key: ``key`` and ``name`` with 1, 2 and 3 added.
 
-    Support is the number of different preceding words, not of texts, so a text
-    that was copied many times does not put its whole vocabulary into the lexicon.
-    The sample is bounded, and so are the entries that reach the Spark driver.
+    These are the numbers in the texts of half 1, in those of half 2 and in all. With ``keys``, a sorted
+    array, others are left out. With ``share``, a power of two, only one in so many preceding words counts.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch, "text"):
-                words = find_words(texts)
-                label = np.repeat(part.column("label").to_numpy(), np.diff(words.offsets))
-                before = np.concatenate([[np.uint64(0)], words.hashes[:-1]])[: len(label)]
-                rows = [np.stack([key, before, label.astype(np.uint64)]) for key in _entries(words)]
-                rows = np.unique(np.concatenate(rows, axis=1), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["key", "before", "label"])
-
-    found = (
-        sample.select("text", "label")
-        .mapInArrow(contexts, "key long, before long, label long")
-        .distinct()
-        .groupBy("key")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where((F.col("toxic") >= LEXICON_SUPPORT) & (F.col("toxic") >= LEXICON_RATIO * F.col("clean")))
-    )
-    return np.sort(np.array([r["key"] for r in found.collect()], dtype=np.int64).view(np.uint64))
+            for part, slice_texts in slices(batch, "text"):
+                words = find_words(slice_texts)
+                half = np.repeat(part.column("half").to_numpy(), np.diff(words.offsets))
+                before = np.zeros_like(words.hashes)
+                before[1:] = words.hashes[:-1]
+                before[words.offsets[:-1][np.diff(words.offsets) > 0]] = 0
+                counted = (before & np.uint64(share - 1)) == 0
+                for key in _entries(words):
+                    at = np.flatnonzero(counted if keys is None else counted & _contains(keys, key))
+                    at = at[np.unique(mix(key[at]) + mix(before[at] + half[at].astype(np.uint64)), return_index=True)[1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[at].view(np.int64)), pa.array(before[at].view(np.int64)), pa.array(half[at])], names=["key", "before", "half"]
+                    )
+
+    pairs = texts.select("text", "half").mapInArrow(contexts, "key long, before long, half int").groupBy("key", "before").agg(F.bit_or("half").alias("halves"))
+    return pairs.groupBy("key").agg(*[F.count_if(F.col("halves").bitwiseAND(h) != 0).alias(f"{name}{h}") for h in (1, 2, 3)])
+
+
+def learn_lexicons(texts: DataFrame) -> list[np.ndarray]:
+    """Keys of words and stems typical of toxic texts, from rows ``text, label, half``; sorted.
+
+    The first lexicon is that of half 1, the second that of half 2, and the third that of all texts.
+    Support is the number of different preceding words, not of texts, so a text
+    that was copied many times does not put its whole vocabulary into the lexicon.
+
+    Most keys are ruled out by a part of the words before them in clean texts: if these are too
+    many already, so are all. Only for the others are all clean contexts compared.
+    """
+
+    def typical(half: int):
+        toxic, clean = F.col(f"toxic{half}"), F.coalesce(f"clean{half}", F.lit(0))
+        return (toxic >= LEXICON_SUPPORT) & (toxic >= LEXICON_RATIO * clean)
+
+    toxic = _contexts(texts.where("label = 1"), "toxic").where(F.col("toxic3") >= LEXICON_SUPPORT)
+    clean = texts.where("label = 0")
+    likely = toxic.join(_contexts(clean, "clean", share=SCREENED_SHARE), "key", "left").where(typical(1) | typical(2) | typical(3))
+    likely = saved(likely.select("key", "toxic1", "toxic2", "toxic3"), "toxicity-words", free_shuffles=True)
+    keys = _sorted_keys([r["key"] for r in likely.select("key").collect()])
+    found = likely.join(_contexts(clean, "clean", keys), "key", "left").select("key", *[typical(h).alias(f"in{h}") for h in (1, 2, 3)]).collect()
+    return [_sorted_keys([r["key"] for r in found if r[f"in{h}"]]) for h in (1, 2, 3)]
+
+
+def _sorted_keys(keys: list[int]) -> np.ndarray:
+    return np.sort(np.array(keys, dtype=np.int64).view(np.uint64))
 
 
 def _contains(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -134,29 +164,31 @@ def _with_features(rows: DataFrame, lexicon: np.ndarray, keep: list[str], name:
     return made.withColumn(name, array_to_vector(name))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> ToxicityModel:
-    """Learn from ``labels.toxic`` of ``docs``, on a bounded sample of labelled rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from ``labels.toxic`` of all labelled ``docs``.
 
     Without labelled rows of both kinds the model scores every text 0.
     """
     total = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    sample = saved(labelled_texts(docs, labels, "toxic", per_class), "toxicity-sample")
     half, third = (F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(n)) for n in (2, 3))
-    halves = [sample.where(half == h) for h in (0, 1)]
+    texts = saved(labelled_texts(docs, labels, "toxic").withColumn("half", (half + 1).cast("int")), "toxicity-texts", free_shuffles=True)
+    *halves, lexicon = learn_lexicons(texts)
     field = StructField("features", ArrayType(DoubleType(), containsNull=False))
     made = []
-    for other, rows in zip(reversed(halves), halves):
-        known = learn_lexicon(other)
+    for own, known in zip((1, 2), reversed(halves)):
+        rows = texts.where(F.col("half") == own)
         made.append(add_text_columns(rows, [field], lambda texts, known=known: [features(texts, known).tolist()], ["doc_id", "label"]))
     rows = saved(made[0].union(made[1]), "toxicity-features").withColumn("features", array_to_vector("features"))
     rows = rows.withColumn("part", F.when(third == 2, 2).otherwise(1))
     sizes = {(r["part"], r["label"]): r["count"] for r in rows.groupBy("part", "label").count().collect()}
-    lexicon = learn_lexicon(sample)
     if any(not sizes.get((t, v)) for t in (1, 2) for v in (0, 1)):
         return ToxicityModel(lexicon, None, [], [])
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=15, maxDepth=4, stepSize=0.3, seed=7)
-    trees = trees.fit(rows.where("part = 1").repartition(2).cache())
-    # the sample holds as many toxic as clean texts; weights restore the shares among the labels
+    partitions = max(2, partitions_for(sizes[1, 0] + sizes[1, 1], TRAINING_ROWS))
+    training = rows.where("part = 1").repartition(partitions).cache()
+    trees = trees.fit(training)
+    training.unpersist()
+    # weights restore the shares among the labels, from which those of the third may differ
     weight = F.when(F.col("label") == 1, total[1] / sizes[2, 1]).otherwise(total[0] / sizes[2, 0])
     judged = trees.transform(rows.where("part = 2")).select(
         vector_to_array("probability")[1].alias("raw"), F.col("label").cast("double").alias("label"), weight.alias("w")

@@ -341,6 +341,32 @@ def test_quality_is_learned_from_every_labelled_text(spark):
     assert worths[n // 2 - 1] - 1e-6 <= model.threshold <= worths[n // 2] + 1e-6
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # an abusive word in just as many texts as a lexicon entry needs, among many others; all made up for the test
+    n, step = 40_000, 40_000 // toxicity.LEXICON_SUPPORT
+    text = f"CASE WHEN id % {step} = 1 THEN concat('word', id, ' zonkbrain') WHEN id % 2 = 1 THEN 'an awful text' ELSE 'a calm text' END"
+    docs = spark.range(n).selectExpr("id AS doc_id", f"{text} AS text")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))
+    assert toxicity.word_hash("zonkbrain") in model.lexicon.tolist()
+
+
+def test_lexicons_equal_plain_counts(spark):
+    rng = np.random.default_rng(5)
+    # toxic texts use the later of these made-up words more often
+    rows = [(" ".join(f"w{int(x):03d}" for x in 300 * rng.random(40) ** (0.2 if i % 4 == 0 else 10)), int(i % 4 == 0), 1 + i % 3 % 2) for i in range(600)]
+    before = collections.defaultdict(set)
+    for text, label, half in rows:
+        words = text.split()
+        for first, word in zip(["", *words], words):
+            for h in (half, 3):
+                before[h, label, word].add(first)
+    found = toxicity.learn_lexicons(spark.createDataFrame(rows, "text string, label int, half int"))
+    for h, lexicon in enumerate(found, 1):
+        counts = {w: (len(before[h, 1, w]), len(before[h, 0, w])) for w in (f"w{i:03d}" for i in range(300))}
+        expected = {w for w, (toxic, clean) in counts.items() if toxic >= toxicity.LEXICON_SUPPORT and toxic >= toxicity.LEXICON_RATIO * clean}
+        assert expected and {w for w in counts if toxicity.word_hash(w) in set(lexicon.tolist())} == expected
+
+
 def test_each_labelled_text_takes_part_in_a_preference(spark):
     rows = {k: spark.range(a, b).selectExpr("array(double(id)) AS features", "xxhash64(id) AS place") for k, (a, b) in {"good": (0, 50), "bad": (50, 57)}.items()}
     pairs = quality.preferences(rows["good"], rows["bad"]).collect()
