@@ -30,13 +30,15 @@ def page_views(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Sessions end where an address pauses for over ``gap_minutes``. All its hits in one slot
     of the clock of that length share a session, so views are ordered within slots, and a
     row for each slot carries session and last page on. No task gets all hits of a busy address.
+    The log is parsed and shuffled once, by address and slot; both uses of the hits share that shuffle.
     """
     line, gap = F.col("line"), gap_minutes * 60_000_000
     hits = (
         log.select("hit_id", client_address(line).alias("ip"), request_time(line).alias("at"), viewed_page(line).alias("title"))
-        .where("ip is not null and at is not null")
-        .distinct()
         .withColumn("slot", F.floor(F.unix_micros("at") / F.lit(gap)))
+        .where("ip is not null and slot is not null")
+        .repartition("ip", "slot")
+        .distinct()
     )
     when = F.when(F.col("title").isNotNull(), F.struct("at", "hit_id"))
     slots = hits.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max_by("title", when).alias("page"))
@@ -45,8 +47,9 @@ def page_views(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     sessions = slots.withColumn("session", F.sum(F.when(pause <= gap, 0).otherwise(1)).over(by_slot))
     earlier = Window.partitionBy("ip", "session").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = sessions.select("ip", "slot", F.last("page", ignorenulls=True).over(earlier).alias("carried"))
-    before = F.lag("title").over(Window.partitionBy("ip", "slot").orderBy("at", "hit_id"))
-    views = hits.where("title is not null").withColumn("before", before).join(carried, ["ip", "slot"])
+    earlier_hits = Window.partitionBy("ip", "slot").orderBy("at", "hit_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("title", ignorenulls=True).over(earlier_hits)
+    views = hits.withColumn("before", before).where("title is not null").join(carried, ["ip", "slot"])
     return views.select(F.coalesce("before", "carried", F.lit("")).alias("prev"), "title")
 
 

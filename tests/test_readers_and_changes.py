@@ -33,6 +33,20 @@ def test_views_follow_each_other_within_sessions(spark):
     ]
 
 
+def test_page_views_read_the_log_once(spark):
+    # log lines made up for the test
+    log = spark.range(200).selectExpr("id AS hit_id", """concat('10.0.0.', id % 9, ' - - [01/Jan/2024:10:', lpad(id % 60, 2, '0'), ':00 +0000] "GET /wiki/P', id % 7, ' HTTP/1.1" 200 1') AS line""")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert len(clickstream.page_views(log.mapInArrow(counted, log.schema)).collect()) == 200
+    assert read.value == 200
+
+
 def test_each_dump_brings_the_pages_up_to_date(spark, tmp_path):
     def load(rows):
         revisions = spark.createDataFrame(rows, "page_id long, rev_id long, title string")
